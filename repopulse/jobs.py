@@ -225,8 +225,8 @@ def flatten_events(spark, folder):
 
 
 def dedup_content(spark, folder):
-    kept = events.dedup_content(events.flatten_lines(_lines(spark, folder)))
-    return kept.select("file_name", "line_no", "event_id")
+    flat = events.flatten_lines(_lines(spark, folder)).select("content_key", *events.ARCHIVE_ORDER, "event_id")
+    return events.dedup_content(flat).select("file_name", "line_no", "event_id")
 
 
 def duplicate_audit(spark, folder):

@@ -126,7 +126,9 @@ def status_of(reason: Column) -> Column:
 def classify_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add ``_v`` (the parsed line), ``reason`` and ``status`` to each raw line."""
     t = F.col(text)
-    parsed = lines.withColumn("_v", parse_line(t))
+    # The parse is the output of a one-row generator: filters on the status are then kept
+    # above it, instead of being pushed down with the parse inlined into every check.
+    parsed = lines.select("*", F.explode(F.array(parse_line(t))).alias("_v"))
     top_is_object = t.rlike(r"^\s*\{")
     return parsed.withColumn("reason", rejection_reason(F.col("_v"), top_is_object)).withColumn(
         "status", status_of(F.col("reason"))
