@@ -332,3 +332,33 @@ def replay_raw_snapshot(spark, folder):
     kept, _ = ingest.archive_batch(events.assess_lines(_lines(spark, folder)))
     path = ingest.write_snapshot(kept, f"{run}/raw")
     return ingest.read_snapshot(spark, path)
+
+
+# -- whole runs ------------------------------------------------------------------------------
+def analysis_run(spark, folder):
+    """Reports of a run after a load, written under a fresh run folder; returns the manifest."""
+    from repopulse.plans import runs
+
+    return runs.analysis_run(spark, _events(spark, folder), new_run_dir(spark, "analysis"), as_of=REPORT_DATE)
+
+
+def hourly_flow_run(spark, folder):
+    """The latest landed hour file through load, profile and reports; returns the manifest."""
+    from repopulse.plans import runs
+
+    run = new_run_dir(spark, "hourly")
+    table = _open_store(spark, folder, run)
+    return runs.hourly_flow_run(spark, _lines(spark, folder), table, _packages(spark, folder), run, as_of=REPORT_DATE)
+
+
+def collect_load_report_run(spark, folder):
+    """Collect to 50,000 events, snapshot, load, profile and chart reports; returns the manifest."""
+    from repopulse.plans import runs
+
+    run = new_run_dir(spark, "collect")
+    table = _open_store(spark, folder, run)
+    pages = tables.read_table(spark, folder, "feed_pages")
+    watch = tables.read_table(spark, folder, "watch_repos")
+    return runs.collect_load_report_run(
+        spark, _lines(spark, folder), pages, watch, table, _packages(spark, folder), run, as_of=REPORT_DATE
+    )
