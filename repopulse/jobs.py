@@ -362,3 +362,28 @@ def collect_load_report_run(spark, folder):
     return runs.collect_load_report_run(
         spark, _lines(spark, folder), pages, watch, table, _packages(spark, folder), run, as_of=REPORT_DATE
     )
+
+
+# -- learned views ---------------------------------------------------------------------------
+def weekly_events_forecast(spark, folder):
+    from repopulse.operators import models
+
+    return models.weekly_events_forecast(_events(spark, folder))
+
+
+def hourly_volume_anomalies(spark, folder):
+    from repopulse.operators import models
+
+    return models.hourly_volume_anomalies(_lines(spark, folder))
+
+
+def bot_account_classifier(spark, folder):
+    from repopulse.operators import models
+
+    return models.bot_account_classifier(_events(spark, folder))
+
+
+def repo_type_mix_clusters(spark, folder):
+    from repopulse.operators import models
+
+    return models.repo_type_mix_clusters(_events(spark, folder))
