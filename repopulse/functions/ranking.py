@@ -6,23 +6,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Limits up to this many rows are taken with a top-k, whose final merge runs in one task.
+SMALL_LIMIT = 10_000
+
+
 def rank_in_order(df: DataFrame, order: list[str], n: int | None, name: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order`` (all rows when ``n`` is None), numbered from 1.
 
-    With a limit, only ``n`` rows reach the numbering window. Without one, the rows are
+    With a small limit, only ``n`` rows reach the numbering window. Otherwise the rows are
     range-sorted and checkpointed, each partition is counted, and a row's number is its
     partition's offset plus its position inside the partition; only one count per
     partition comes to the driver.
     """
-    if n is not None:
+    if n is not None and n <= SMALL_LIMIT:
         top = df.orderBy(*order).limit(n)
         return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    # A large limit would send n rows from every partition to one task; number all rows
+    # across the cluster instead and keep the first n.
     ordered = df.orderBy(*order).checkpoint()
     indexed = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     counts = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     # One row per partition: small by construction.
     numbered = indexed.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long")).drop(
+    ranked = numbered.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long")).drop(
         "_pid", "_mid", "_offset", "_first"
     )
+    return ranked if n is None else ranked.filter(F.col(name) <= n)

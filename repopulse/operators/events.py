@@ -123,8 +123,22 @@ def status_of(reason: Column) -> Column:
     return cases.otherwise(status)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over the default parallelism when its scan gives fewer partitions.
+
+    Parsing is CPU-bound; a small input in one or two Parquet row groups would otherwise
+    be parsed by one or two cores. Inputs with enough partitions are left as they are, so
+    large loads pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def classify_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add ``_v`` (the parsed line), ``reason`` and ``status`` to each raw line."""
+    lines = spread(lines)
     t = F.col(text)
     # The parse is the output of a one-row generator: filters on the status are then kept
     # above it, instead of being pushed down with the parse inlined into every check.
@@ -193,14 +207,15 @@ def flatten_lines(lines: DataFrame) -> DataFrame:
 def assess_lines(lines: DataFrame) -> DataFrame:
     """Every raw line with its status and reason and, for accepted lines, the flat event.
 
-    The line is parsed once; the result holds no VARIANT, so it can be checkpointed and
-    read by the status counts, the quarantine and the load alike.
+    The line is parsed once; the result holds no VARIANT, so it can be materialized and
+    read by the status counts, the quarantine and the load alike. The raw text is kept
+    once, as ``line``; :func:`accepted` names it ``raw_event``.
     """
     classified = classify_lines(lines)
     v = F.col("_v")
     ok = F.col("status") == "ok"
-    cols = flat_columns(v, F.col("line"))
-    names = FLAT_COLUMNS[:10]
+    names = FLAT_COLUMNS[:9]
+    cols = flat_columns(v, F.col("line"))[:9]
     assessed = classified.select(
         "file_name",
         "line_no",
@@ -224,8 +239,11 @@ def assess_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted(assessed: DataFrame) -> DataFrame:
-    """The accepted rows of :func:`assess_lines`, without the rejection columns."""
-    return assessed.filter(F.col("status") == "ok").drop("line", "status", "reason")
+    """The accepted rows of :func:`assess_lines` as flat events, without the rejection columns."""
+    ok = assessed.filter(F.col("status") == "ok")
+    return ok.select(
+        "file_name", "line_no", *FLAT_COLUMNS[:9], F.col("line").alias("raw_event"), *FLAT_COLUMNS[10:], "content_key", "file_hour"
+    )
 
 
 def first_arrivals(flat: DataFrame, key: str, order: list[str]) -> DataFrame:

@@ -77,6 +77,15 @@ def _repositories(events: DataFrame) -> DataFrame:
     return events.filter(named).select("repo_name").distinct()
 
 
+def _partitioned_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two checkpointed copies of the edges, hash-partitioned by repository and by login, so
+    each iteration's joins shuffle only the small per-node side, never the edges again."""
+    n = edges.sparkSession.sparkContext.defaultParallelism
+    by_repo = edges.repartition(n, "repo_name").checkpoint()
+    by_login = edges.repartition(n, "actor_login").checkpoint()
+    return by_repo, by_login
+
+
 def contributor_components(events: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Connected communities of repositories; each labelled by its smallest name (byte order).
 
@@ -84,11 +93,11 @@ def contributor_components(events: DataFrame, max_iterations: int = 200) -> Data
     label of its repositories, a repository the smallest label of its contributors, until
     no label changes.
     """
-    edges = contributor_edges(events).checkpoint()
+    by_repo, by_login = _partitioned_edges(contributor_edges(events))
     labels = _repositories(events).select("repo_name", F.col("repo_name").alias("label")).checkpoint()
     for _ in range(max_iterations):
-        per_login = edges.join(labels, "repo_name").groupBy("actor_login").agg(F.min("label").alias("label"))
-        per_repo = edges.join(per_login, "actor_login").groupBy("repo_name").agg(F.min("label").alias("_new"))
+        per_login = by_repo.join(labels, "repo_name").groupBy("actor_login").agg(F.min("label").alias("label"))
+        per_repo = by_login.join(per_login, "actor_login").groupBy("repo_name").agg(F.min("label").alias("_new"))
         updated = labels.join(per_repo, "repo_name", "left").select(
             "repo_name", F.least("label", F.coalesce("_new", "label")).alias("label"), (F.col("_new") < F.col("label")).alias("_changed")
         ).checkpoint()
@@ -117,16 +126,16 @@ def repo_rank(events: DataFrame, tolerance: float = 1e-10, max_iterations: int =
         return spark.createDataFrame([], "repo_name string, score double")
     edges = contributor_edges(events)
     degree = edges.groupBy("actor_login").agg(F.count(F.lit(1)).alias("_deg"))
-    e = edges.join(degree, "actor_login").checkpoint()
-    weight = e.groupBy("repo_name").agg((F.sum(F.col("_deg") - 1)).alias("_w"), F.count(F.lit(1)).alias("_c"))
+    e_by_repo, e_by_login = _partitioned_edges(edges.join(degree, "actor_login"))
+    weight = e_by_repo.groupBy("repo_name").agg((F.sum(F.col("_deg") - 1)).alias("_w"), F.count(F.lit(1)).alias("_c"))
     base = nodes.join(weight, "repo_name", "left").select(
         "repo_name", F.coalesce("_w", F.lit(0)).cast("double").alias("_w"), F.coalesce("_c", F.lit(0)).cast("double").alias("_c")
     ).checkpoint()
     scores = base.withColumn("score", F.lit(1.0 / n)).checkpoint()
     for _ in range(max_iterations):
         out_share = scores.select("repo_name", F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).alias("_q"))
-        per_login = e.join(out_share, "repo_name").groupBy("actor_login").agg(F.sum("_q").alias("_t"))
-        inflow = e.join(per_login, "actor_login").groupBy("repo_name").agg(F.sum("_t").alias("_in"))
+        per_login = e_by_repo.join(out_share, "repo_name").groupBy("actor_login").agg(F.sum("_q").alias("_t"))
+        inflow = e_by_login.join(per_login, "actor_login").groupBy("repo_name").agg(F.sum("_t").alias("_in"))
         dangling = scores.agg(F.sum(F.when(F.col("_w") == 0, F.col("score"))).alias("_d"))
         own = F.when(F.col("_w") > 0, F.col("_c") * F.col("score") / F.col("_w")).otherwise(F.lit(0.0))
         nxt = (

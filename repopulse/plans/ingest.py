@@ -24,7 +24,7 @@ from repopulse.operators.events import (
 )
 from repopulse.operators.reports import quality_summary
 from repopulse.schema import EVENT_COLUMNS
-from repopulse.session import configure, run_time
+from repopulse.session import configure, materialize, run_time
 from repopulse.sources.archive import read_text_lines
 from repopulse.sources.feed import page_elements, watched
 from repopulse.sources.ledger import LoadLedger, latest_attempts
@@ -70,11 +70,12 @@ def ingest_archive(spark: SparkSession, lines: DataFrame, store: EventStore, run
     ``run_dir/raw`` and the post-load profile to ``run_dir/profile``.
     """
     configure(spark)
-    assessed = assess_lines(lines).checkpoint()
+    assessed = materialize(assess_lines(lines), f"{run_dir}/assessed")
     counts = status_counts(assessed)
     quarantine = f"{run_dir}/quarantine"
     rejects(assessed).write.parquet(quarantine)
-    kept, batch = archive_batch(assessed)
+    kept = materialize(dedup_content(accepted(assessed)), f"{run_dir}/kept")
+    batch = last_arrivals(kept, "event_id", ARCHIVE_ORDER)
     snap = write_snapshot(kept, f"{run_dir}/raw") if snapshot else None
     result = store.upsert(to_table_rows(batch, run_time()))
     profile = quality_summary(store.read())

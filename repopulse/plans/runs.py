@@ -17,7 +17,7 @@ from repopulse.operators import events as ev
 from repopulse.operators import insights, reports, trends
 from repopulse.plans import ingest
 from repopulse.schema import EVENT_COLUMNS
-from repopulse.session import configure, run_time
+from repopulse.session import configure, materialize, run_time
 from repopulse.sources.store import EventStore
 
 REPORT_COLUMNS = [c for c in EVENT_COLUMNS if c not in ("payload", "raw_event")]
@@ -103,9 +103,9 @@ def collect_load_report_run(
     """Collect events to a target, snapshot them raw, validate and upsert, profile the table,
     then compute every report the dashboard charts draw."""
     configure(spark)
-    kept, _ = ingest.archive_batch(ev.assess_lines(lines).checkpoint())
+    kept, _ = ingest.archive_batch(materialize(ev.assess_lines(lines), f"{run_dir}/assessed"))
     feed_kept, _ = ingest.feed_batch(pages, watch)
-    collected = ingest.collect_to_target(kept, feed_kept, n).checkpoint()
+    collected = materialize(ingest.collect_to_target(kept, feed_kept, n), f"{run_dir}/collected")
     snapshot = f"{run_dir}/raw/{run_time().strftime('%Y-%m-%dT%H%M%S')}"
     collected.select(F.col("raw_event").alias("value")).write.option("compression", "gzip").text(snapshot)
     as_lines = collected.select(F.col("source").alias("file_name"), F.col("arrival_rank").alias("line_no"), F.col("raw_event").alias("line"))

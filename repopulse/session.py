@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: event times are UTC wall-clock values, and a JSON
 # object with a repeated key keeps its last value, as common JSON readers do.
@@ -53,3 +53,13 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
 def run_time() -> datetime:
     """The wall-clock time of a run, in UTC without zone, to the microsecond."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` (a folder this run owns) and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the frame only once, and the
+    result survives the loss of any executor.
+    """
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)

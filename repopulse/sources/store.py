@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repopulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from repopulse.session import run_time
+from repopulse.session import materialize, run_time
 from repopulse.sources import fs
 
 _READ_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("run", T.StringType())])
@@ -90,19 +90,19 @@ class EventStore:
     def upsert(self, batch: DataFrame) -> UpsertResult:
         """Insert ``batch`` rows and replace whole stored rows that share their ``event_id``.
 
-        ``batch`` must hold one row per event_id with the event columns. It is checkpointed
-        first, since it is read three times: for its months, to find replaced rows and to
-        write. Months to rewrite are the batch's months plus the months of replaced rows.
+        ``batch`` must hold one row per event_id with the event columns. It is staged as
+        Parquet first, since it is read three times: for its months, to find replaced rows
+        and to write. Months to rewrite are the batch's months plus the months of replaced rows.
         """
         head = self._commit()
         before_version = head["version"]
         before = self.read(before_version) if before_version else self.spark.createDataFrame([], EVENT_SCHEMA)
-        batch = batch.select(*EVENT_COLUMNS).checkpoint()
+        run_id = self._new_run_id()
+        batch = materialize(batch.select(*EVENT_COLUMNS), f"{self.path}/_staging/run={run_id}")
         ids = batch.select("event_id", F.col("month").alias("_new_month"))
         moved_from = before.select("event_id", "month").join(ids, "event_id", "left_semi").select("month")
         touched = batch.select("month").union(moved_from).distinct()
         months = sorted(r["month"] for r in touched.collect())
-        run_id = self._new_run_id()
         if months:
             kept = self.read(before_version, months).join(ids.select("event_id"), "event_id", "left_anti")
             self._write_rows(kept.unionByName(batch), run_id)

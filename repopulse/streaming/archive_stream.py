@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from repopulse.operators.events import ARCHIVE_ORDER, accepted, assess_lines, dedup_content, last_arrivals, rejects
 from repopulse.operators.sessions import session_starts
 from repopulse.plans.ingest import to_table_rows
-from repopulse.session import configure, run_time
+from repopulse.session import configure, materialize, run_time
 from repopulse.sources import fs
 from repopulse.sources.archive import lines_from_scan
 from repopulse.sources.store import EventStore
@@ -285,11 +285,11 @@ class ArchiveStream:
         t = self.tables
         numbered = batch.withColumn("_rid", F.monotonically_increasing_id())
         lines = lines_from_scan(numbered, self.landing.rstrip("/"))
-        assessed = assess_lines(lines).checkpoint()
+        assessed = materialize(assess_lines(lines), t.path("assessed", f"batch={batch_id}"), "overwrite")
         t.write(rejects(assessed), "quarantine", batch_id)
         first = dedup_content(accepted(assessed))
         seen = t.read(spark, "seen", "content_key string", before=batch_id)
-        fresh = first.join(seen, "content_key", "left_anti").checkpoint()
+        fresh = materialize(first.join(seen, "content_key", "left_anti"), t.path("fresh", f"batch={batch_id}"), "overwrite")
         t.write(fresh.select("content_key"), "seen", batch_id)
         if self.store is not None:
             self.store.upsert(to_table_rows(last_arrivals(fresh, "event_id", ARCHIVE_ORDER), run_time()))
