@@ -51,20 +51,33 @@ def scan_events(lines: DataFrame) -> DataFrame:
     return parsed.select("file_name", "line_no", file_hour("file_name").alias("file_hour"), F.col("line").alias("event"))
 
 
-def select_hours(lines: DataFrame, as_of, days: int = 3, hours=(12, 15, 18)) -> DataFrame:
-    """Lines of the files whose date lies in the ``days`` days ending at ``as_of`` and whose
-    hour of day is in ``hours``.
-
-    The test is on the file name only, so over a file scan it prunes whole files.
-    """
+def hour_chosen(name, as_of, days: int = 3, hours=(12, 15, 18)):
+    """True for file names whose date lies in the ``days`` days ending at ``as_of`` and whose
+    unpadded hour of day is in ``hours`` (compared as numbers)."""
     end = _as_date(as_of)
     start = end - timedelta(days=days - 1)
-    day = file_date("file_name")
-    chosen = (
-        day.between(F.lit(start.isoformat()).cast("date"), F.lit(end.isoformat()).cast("date"))
-        & file_hour_of_day("file_name").isin(list(hours))
+    day = file_date(name)
+    return day.between(F.lit(start.isoformat()).cast("date"), F.lit(end.isoformat()).cast("date")) & file_hour_of_day(name).isin(
+        list(hours)
     )
-    return lines.filter(chosen).select("file_name", "line_no", "line")
+
+
+def select_hours(lines: DataFrame, as_of, days: int = 3, hours=(12, 15, 18)) -> DataFrame:
+    """Lines of the chosen hour files (see :func:`hour_chosen`); missing hours add nothing."""
+    return lines.filter(hour_chosen(F.col("file_name"), as_of, days, hours)).select("file_name", "line_no", "line")
+
+
+def read_landed_hours(spark: SparkSession, root: str, as_of, days: int = 3, hours=(12, 15, 18), pattern: str = "*/*.json.gz") -> DataFrame:
+    """Read only the chosen hour files under ``root`` as (file_name, line_no, line).
+
+    The choice is a filter on the file path applied before lines are numbered, so Spark
+    skips the other files entirely instead of reading and discarding them.
+    """
+    base = root.rstrip("/")
+    scan = spark.read.text(f"{base}/{pattern}")
+    chosen = scan.filter(hour_chosen(F.col("_metadata.file_path"), as_of, days, hours))
+    raw = chosen.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_rid"))
+    return lines_from_scan(raw, base)
 
 
 def _raise_group_limit(spark: SparkSession, n: int) -> None:
