@@ -136,11 +136,10 @@ def repo_rank(events: DataFrame, tolerance: float = 1e-10, max_iterations: int =
         out_share = scores.select("repo_name", F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).alias("_q"))
         per_login = e_by_repo.join(out_share, "repo_name").groupBy("actor_login").agg(F.sum("_q").alias("_t"))
         inflow = e_by_login.join(per_login, "actor_login").groupBy("repo_name").agg(F.sum("_t").alias("_in"))
-        dangling = scores.agg(F.sum(F.when(F.col("_w") == 0, F.col("score"))).alias("_d"))
+        dangling = scores.agg(F.sum(F.when(F.col("_w") == 0, F.col("score")))).scalar()
         own = F.when(F.col("_w") > 0, F.col("_c") * F.col("score") / F.col("_w")).otherwise(F.lit(0.0))
         nxt = (
             scores.join(inflow, "repo_name", "left")
-            .join(F.broadcast(dangling), how="cross")
             .select(
                 "repo_name",
                 "_w",
@@ -148,7 +147,7 @@ def repo_rank(events: DataFrame, tolerance: float = 1e-10, max_iterations: int =
                 F.col("score").alias("_old"),
                 (
                     F.lit((1 - DAMPING) / n)
-                    + DAMPING * (F.coalesce("_in", F.lit(0.0)) - own + F.coalesce("_d", F.lit(0.0)) / n)
+                    + DAMPING * (F.coalesce("_in", F.lit(0.0)) - own + F.coalesce(dangling, F.lit(0.0)) / n)
                 ).alias("score"),
             )
             .checkpoint()

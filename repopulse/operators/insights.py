@@ -1,7 +1,7 @@
 """Headline findings and the numbers that the dashboard charts draw.
 
 Arg-max picks are ``min_by`` aggregates over grouped reports: one pass, one row, and a
-row of NULLs on an empty table. Frames joined here are one-row global aggregates.
+row of NULLs on an empty table. One-row results are combined as scalar subqueries.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from repopulse.operators.reports import (
 
 
 def _one_row(*frames: DataFrame) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.join(F.broadcast(f), how="cross")
-    return out
+    """One row holding the columns of several one-row aggregates, each a scalar subquery."""
+    spark = frames[0].sparkSession
+    parts = [f.select(F.struct(*f.columns).alias("_s")).scalar().alias(f"_p{i}") for i, f in enumerate(frames)]
+    return spark.range(1).select(*parts).select(*[f"_p{i}.*" for i in range(len(frames))])
 
 
 def peak_times(events: DataFrame) -> DataFrame:

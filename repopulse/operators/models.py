@@ -30,8 +30,8 @@ def weekly_series(events: DataFrame) -> DataFrame:
     weekly = events.filter(_named("repo_name")).groupBy("repo_name", week_start("created_at").alias("week_start")).agg(
         F.count(F.lit(1)).alias("events")
     )
-    last = weekly.agg(F.max("week_start").alias("_last"))
-    spans = weekly.groupBy("repo_name").agg(F.min("week_start").alias("_first")).join(F.broadcast(last), how="cross")
+    last = weekly.agg(F.max("week_start")).scalar()
+    spans = weekly.groupBy("repo_name").agg(F.min("week_start").alias("_first")).withColumn("_last", last)
     weeks = spans.select("repo_name", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     return weeks.join(weekly, ["repo_name", "week_start"], "left").select(
         "repo_name", "week_start", F.coalesce("events", F.lit(0)).cast("long").alias("events")

@@ -1,8 +1,9 @@
 """Aggregate reports over the event table.
 
 Each report takes the event DataFrame first and returns a DataFrame. Shares of a total
-join a one-row global aggregate, which Spark broadcasts; the grouped rows are never
-gathered into one task. Every ``*_SQL`` constant states the same report in DuckDB SQL
+divide by a scalar subquery over the grouped rows, which Spark computes once (reusing the
+grouping's shuffle) and passes to every task as a value; no join is needed and the
+grouped rows are never gathered into one task. Every ``*_SQL`` constant states the same report in DuckDB SQL
 over a view named ``stored_events`` and is the reference the tests compare against.
 """
 
@@ -19,9 +20,8 @@ REPORT_DATE = "2024-05-01"
 
 
 def with_total(grouped: DataFrame, count_col: str, alias: str = "_total") -> DataFrame:
-    """Attach the sum of ``count_col`` over all rows, computed as a one-row aggregate."""
-    total = grouped.agg(F.sum(count_col).alias(alias))
-    return grouped.join(F.broadcast(total), how="cross")
+    """Attach the sum of ``count_col`` over all rows, as a scalar subquery."""
+    return grouped.withColumn(alias, grouped.agg(F.sum(count_col)).scalar())
 
 
 def _named(c: str) -> Column:

@@ -256,9 +256,12 @@ class ArchiveStream:
 
     # -- the stream ------------------------------------------------------------------
     def _source(self) -> DataFrame:
+        # List collector folders and filter file names, rather than expanding a glob over
+        # every file, which Spark would list with one task per file.
         raw = (
             self.spark.readStream.option("maxFilesPerTrigger", self.max_files_per_trigger)
-            .text(f"{self.landing.rstrip('/')}/*/*.json.gz")
+            .option("pathGlobFilter", "*.json.gz")
+            .text(f"{self.landing.rstrip('/')}/*")
             .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"))
         )
         return raw
