@@ -11,15 +11,22 @@ from repopulse.functions.expressions import _as_date, file_date, file_hour, file
 from repopulse.operators.events import complete_json
 
 
-def read_landed_files(spark: SparkSession, root: str, pattern: str = "*/*.json.gz") -> DataFrame:
-    """Read gzip JSON-line hour files under ``root`` as (file_name, line_no, line).
+def _scan(spark: SparkSession, base: str, folders: str, names: str) -> DataFrame:
+    # Folders are listed and file names filtered, rather than a glob expanded over every
+    # file, which Spark would list with one task per file.
+    return spark.read.option("pathGlobFilter", names).text(f"{base}/{folders}")
+
+
+def read_landed_files(spark: SparkSession, root: str, folders: str = "*", names: str = "*.json.gz") -> DataFrame:
+    """Read gzip JSON-line hour files in the collector folders under ``root`` as
+    (file_name, line_no, line).
 
     ``file_name`` is the path below ``root``'s parent, e.g. ``landing/c000/2024-02-01-7.json.gz``
     for root ``.../landing``. Gzip files are never split, so each file is read in order by
     one task and the scan's row ids number its lines.
     """
     base = root.rstrip("/")
-    raw = spark.read.text(f"{base}/{pattern}").select(
+    raw = _scan(spark, base, folders, names).select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_rid")
     )
     return lines_from_scan(raw, base)
@@ -67,14 +74,32 @@ def select_hours(lines: DataFrame, as_of, days: int = 3, hours=(12, 15, 18)) ->
     return lines.filter(hour_chosen(F.col("file_name"), as_of, days, hours)).select("file_name", "line_no", "line")
 
 
-def read_landed_hours(spark: SparkSession, root: str, as_of, days: int = 3, hours=(12, 15, 18), pattern: str = "*/*.json.gz") -> DataFrame:
+# Hour choices the collectors use: (days ending at the reference date, hours of day, days
+# the window ends before the reference date).
+HOUR_PRESETS = {
+    "three_days_peak": (3, (12, 15, 18), 0),
+    "today_midday": (1, (10, 11, 13, 14), 0),
+    "yesterday_afternoon": (1, (15,), 1),
+    "three_days_early_afternoon": (3, (13,), 0),
+}
+
+
+def preset_window(name: str, as_of) -> tuple:
+    """(as_of, days, hours) of a named preset, ready for :func:`select_hours`."""
+    days, hours, back = HOUR_PRESETS[name]
+    return _as_date(as_of) - timedelta(days=back), days, hours
+
+
+def read_landed_hours(
+    spark: SparkSession, root: str, as_of, days: int = 3, hours=(12, 15, 18), folders: str = "*", names: str = "*.json.gz"
+) -> DataFrame:
     """Read only the chosen hour files under ``root`` as (file_name, line_no, line).
 
     The choice is a filter on the file path applied before lines are numbered, so Spark
     skips the other files entirely instead of reading and discarding them.
     """
     base = root.rstrip("/")
-    scan = spark.read.text(f"{base}/{pattern}")
+    scan = _scan(spark, base, folders, names)
     chosen = scan.filter(hour_chosen(F.col("_metadata.file_path"), as_of, days, hours))
     raw = chosen.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_rid"))
     return lines_from_scan(raw, base)

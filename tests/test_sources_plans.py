@@ -56,6 +56,14 @@ def test_landed_hours_are_chosen_by_file(spark, scratch):
     assert sorted(tuple(r) for r in table_form.collect()) == sorted(tuple(r) for r in got)
 
 
+def test_hour_presets(spark, scratch):
+    configure(spark)
+    root, expected = _land(scratch)
+    as_of, days, hours = archive.preset_window("yesterday_afternoon", "2024-04-30")
+    got = {r["file_name"] for r in archive.read_landed_hours(spark, root, as_of, days, hours).collect()}
+    assert got == {"landing/c1/2024-04-29-15.json.gz", "landing/c2/2024-04-29-15.json.gz"}
+
+
 def test_caps_per_file(spark, sf001):
     configure(spark)
     lines = tables.archive_lines(spark, sf001)
