@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.expressions import pct, short_name, weekday_position
+from repopulse.functions.expressions import pct, short_name, sql_pct, weekday_position
 from repopulse.operators.reports import (
+    COMPARE_PACKAGES_SQL,
     basic_statistics,
     compare_packages,
     event_type_distribution,
@@ -121,3 +122,75 @@ def dashboard_summary(events: DataFrame) -> DataFrame:
         F.when(hour.isNotNull(), F.format_string("%02d:00 UTC", hour)).alias("peak_hour_label"),
         F.col("busiest_hour_events").alias("peak_hour_events"),
     )
+
+
+# DuckDB statements of the insight rows, over a view named ``stored_events`` (and
+# ``package_lists`` for the composition).
+_DAYS = "['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday']"
+
+_PEAK_PARTS = f"""
+h AS (SELECT hour_of_day, count(*) AS c FROM stored_events GROUP BY 1),
+d AS (SELECT day_of_week, count(*) AS c FROM stored_events GROUP BY 1),
+bh AS (SELECT hour_of_day, c FROM h ORDER BY c DESC, hour_of_day LIMIT 1),
+bd AS (SELECT day_of_week, c FROM d ORDER BY c DESC, list_position({_DAYS}, day_of_week) LIMIT 1),
+ty AS (SELECT event_type, count(*) AS c FROM stored_events GROUP BY 1),
+bt AS (SELECT event_type, c FROM ty ORDER BY c DESC, event_type NULLS LAST LIMIT 1),
+rp AS (SELECT repo_name, count(*) AS c, count(DISTINCT actor_login) AS u FROM stored_events
+       WHERE repo_name IS NOT NULL AND repo_name <> '' GROUP BY 1),
+br AS (SELECT repo_name, c, u FROM rp ORDER BY c DESC, repo_name LIMIT 1),
+n AS (SELECT count(*) AS total FROM stored_events)
+"""
+
+PEAK_TIMES_SQL = f"""
+WITH {_PEAK_PARTS}
+SELECT (SELECT hour_of_day FROM bh) AS busiest_hour, (SELECT c FROM bh) AS busiest_hour_events,
+       (SELECT day_of_week FROM bd) AS busiest_day,
+       (SELECT {sql_pct("bd.c", "n.total")} FROM bd, n) AS busiest_day_percentage
+"""
+
+LEADERS_SQL = f"""
+WITH {_PEAK_PARTS}
+SELECT (SELECT event_type FROM bt) AS top_event_type, (SELECT c FROM bt) AS top_event_count,
+       (SELECT {sql_pct("bt.c", "n.total")} FROM bt, n) AS top_event_percentage,
+       (SELECT repo_name FROM br) AS top_repo, (SELECT c FROM br) AS top_repo_events, (SELECT u FROM br) AS top_repo_contributors
+"""
+
+INSIGHTS_SQL = f"""
+WITH {_PEAK_PARTS}
+SELECT (SELECT total FROM n) AS total_events,
+       coalesce((SELECT (epoch_us(max(created_at)) - epoch_us(min(created_at))) // 86400000000 FROM stored_events), 0) AS date_range_days,
+       (SELECT event_type FROM bt) AS top_event_type, (SELECT c FROM bt) AS top_event_count,
+       (SELECT {sql_pct("bt.c", "n.total")} FROM bt, n) AS top_event_percentage,
+       (SELECT hour_of_day FROM bh) AS busiest_hour, (SELECT c FROM bh) AS busiest_hour_events,
+       (SELECT repo_name FROM br) AS top_repo, (SELECT c FROM br) AS top_repo_events, (SELECT u FROM br) AS top_repo_contributors,
+       (SELECT day_of_week FROM bd) AS busiest_day,
+       (SELECT {sql_pct("bd.c", "n.total")} FROM bd, n) AS busiest_day_percentage
+"""
+
+DASHBOARD_SUMMARY_SQL = f"""
+WITH {_PEAK_PARTS}
+SELECT (SELECT total FROM n) AS total_events,
+       (SELECT CAST(min(created_at) AS DATE) FROM stored_events) AS start_date,
+       (SELECT CAST(max(created_at) AS DATE) FROM stored_events) AS end_date,
+       (SELECT event_type FROM bt) AS top_event_type,
+       (SELECT {sql_pct("bt.c", "n.total")} FROM bt, n) AS top_event_percentage,
+       (SELECT substr(string_split(repo_name, '/')[-1], 1, 15) FROM br) AS top_repo_short,
+       (SELECT c FROM br) AS top_repo_events,
+       (SELECT lpad(CAST(hour_of_day AS VARCHAR), 2, '0') || ':00 UTC' FROM bh) AS peak_hour_label,
+       (SELECT c FROM bh) AS peak_hour_events
+"""
+
+EVENT_TYPE_SHARES_SQL = f"""
+WITH t AS (SELECT event_type, count(*) AS count FROM stored_events GROUP BY 1
+           ORDER BY count DESC, event_type NULLS LAST LIMIT 10)
+SELECT event_type, count, {sql_pct("count", "(SELECT sum(count) FROM t)", 1)} AS share FROM t
+"""
+
+PACKAGE_COMPOSITION_SQL = f"""
+WITH c AS ({COMPARE_PACKAGES_SQL})
+SELECT package_name, 1 AS metric_order, 'push_events' AS metric, coalesce(push_events, 0) AS value, CAST(0 AS BIGINT) AS "offset" FROM c
+UNION ALL SELECT package_name, 2, 'star_events', coalesce(star_events, 0), coalesce(push_events, 0) FROM c
+UNION ALL SELECT package_name, 3, 'issue_events', coalesce(issue_events, 0), coalesce(push_events, 0) + coalesce(star_events, 0) FROM c
+UNION ALL SELECT package_name, 4, 'pr_events', coalesce(pr_events, 0),
+                 coalesce(push_events, 0) + coalesce(star_events, 0) + coalesce(issue_events, 0) FROM c
+"""

@@ -151,3 +151,31 @@ def hour_coverage(lines: DataFrame) -> DataFrame:
         )
         .orderBy("date")
     )
+
+
+# DuckDB statements of the archive queries, over a view named ``archive_lines``.
+_SQL_HOUR = r"'(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$'"
+
+ARCHIVE_SELECT_SQL = f"""
+SELECT file_name, line_no, line FROM archive_lines
+WHERE CAST(regexp_extract(file_name, {_SQL_HOUR}, 1) AS DATE) BETWEEN DATE '2024-04-28' AND DATE '2024-04-30'
+  AND CAST(regexp_extract(file_name, {_SQL_HOUR}, 2) AS INTEGER) IN (12, 15, 18)
+"""
+
+ARCHIVE_CAP_LINES_SQL = """
+SELECT file_name, line_no, line FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS r FROM archive_lines)
+WHERE r <= 100
+"""
+
+ARCHIVE_HOUR_COVERAGE_SQL = f"""
+WITH f AS (
+  SELECT file_name, CAST(regexp_extract(file_name, {_SQL_HOUR}, 1) AS DATE) AS d,
+         CAST(regexp_extract(file_name, {_SQL_HOUR}, 2) AS INTEGER) AS h, count(*) AS n
+  FROM archive_lines GROUP BY file_name),
+g AS (SELECT d, CAST(count(DISTINCT h) AS INTEGER) AS hp, count(*) AS files, sum(n) AS lines FROM f GROUP BY d),
+days AS (SELECT CAST(unnest(range(min(d), max(d) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS date FROM f)
+SELECT date, CAST(coalesce(hp, 0) AS INTEGER) AS hours_present, CAST(24 - coalesce(hp, 0) AS INTEGER) AS hours_missing,
+       coalesce(files, 0) AS files, CAST(coalesce(lines, 0) AS BIGINT) AS lines
+FROM days LEFT JOIN g ON g.d = days.date
+"""

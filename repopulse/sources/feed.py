@@ -64,4 +64,14 @@ def newest_stored(events: DataFrame, watch: DataFrame, limit: int = 500) -> Data
     rows = watched(events.select("event_id", "repo_name", "created_at"), watch)
     w = Window.partitionBy("repo_name").orderBy(F.desc("created_at"), F.asc("event_id"))
     ranked = rows.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("rank") <= limit)
+    return ranked.filter(F.col("rank") <= limit).select("event_id", "repo_name", "created_at", "rank")
+
+
+# DuckDB statement of the watched-repository selection, over ``stored_events`` and ``watch_repos``.
+REPO_FEED_SELECT_SQL = """
+SELECT event_id, repo_name, created_at, rank FROM (
+  SELECT event_id, repo_name, created_at,
+         CAST(row_number() OVER (PARTITION BY repo_name ORDER BY created_at DESC, event_id) AS INTEGER) AS rank
+  FROM stored_events WHERE repo_name IN (SELECT repo_name FROM watch_repos))
+WHERE rank <= 500
+"""

@@ -94,3 +94,19 @@ def load_progress(lines: DataFrame, ledger: DataFrame) -> DataFrame:
         F.col("lines_read").cast("long").alias("lines_read"),
         (status != "done").alias("needs_load"),
     )
+
+
+# DuckDB statement of the load progress report, over views ``archive_lines`` and ``load_ledger``.
+LOAD_PROGRESS_REPORT_SQL = """
+WITH landed AS (SELECT file_name, count(*) AS n FROM archive_lines GROUP BY 1),
+tries AS (SELECT file_name, count(*) AS attempts, count(*) FILTER (WHERE status = 'failed') AS failed FROM load_ledger GROUP BY 1),
+latest AS (
+  SELECT file_name, status, finished_at, lines_read FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY attempt DESC, started_at DESC) AS r FROM load_ledger)
+  WHERE r = 1),
+files AS (SELECT file_name FROM landed UNION SELECT file_name FROM load_ledger)
+SELECT files.file_name, coalesce(landed.n, 0) AS landed_lines, coalesce(tries.attempts, 0) AS attempts,
+       coalesce(tries.failed, 0) AS failed_attempts, coalesce(latest.status, 'never') AS latest_status,
+       latest.finished_at AS last_finished_at, latest.lines_read, coalesce(latest.status, 'never') <> 'done' AS needs_load
+FROM files LEFT JOIN landed USING (file_name) LEFT JOIN tries USING (file_name) LEFT JOIN latest USING (file_name)
+"""

@@ -150,3 +150,7 @@ def change_summary(before: DataFrame, batch: DataFrame) -> DataFrame:
             )
         ).alias("o")
     ).select("o.*")
+
+
+# DuckDB statement of opening the table: the stored rows, unchanged.
+EVENTS_TABLE_READ_SQL = "SELECT * FROM stored_events"
