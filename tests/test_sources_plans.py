@@ -121,3 +121,24 @@ def test_weekly_activity_prunes_month_partitions(spark, sf001, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # 90 days before 2024-05-01 is 2024-02-01: earlier months are skipped as folders.
     assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan and ">= 2024-02)" in plan
+
+
+def test_hot_groups_are_combined_before_the_shuffle(spark, sf001):
+    configure(spark)
+    flat = events.flatten_lines(tables.archive_lines(spark, sf001))
+    for df in (events.dedup_content(flat), events.last_arrivals(flat, "event_id", events.ARCHIVE_ORDER)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        # The partial aggregate runs in every map task, so a group of copies collapses there.
+        assert "partial_min" in plan or "partial_max" in plan
+
+
+def test_sessions_never_window_by_actor_alone(spark, sf001):
+    from repopulse.operators import sessions
+
+    configure(spark)
+    plan = sessions.sessions(tables.stored_events(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    for w in windows:
+        spec = w.split("windowspecdefinition(", 1)[1]
+        assert "_b" in spec.split(",", 2)[1] or "_b" in spec.split(",", 2)[0]
