@@ -87,3 +87,23 @@ def test_ingest_keeps_last_arrival_and_stored_rows(spark, sf0001, scratch):
         want[eid] = line_of[(f, n)]
     assert got.keys() == want.keys()
     assert all(json.loads(got[k]) == json.loads(want[k]) for k in want)
+
+
+def test_second_resume_loads_nothing(spark, sf0001, scratch):
+    from repopulse.sources import ledger
+
+    configure(spark)
+    t = store.EventStore(spark, f"{scratch}/events").create(tables.stored_events(spark, sf0001))
+    book = ledger.LoadLedger(spark, f"{scratch}/ledger")
+    book.append(tables.read_table(spark, sf0001, "load_ledger"))
+    lines = tables.archive_lines(spark, sf0001)
+    first = ingest.resume_load(spark, lines, book, t, f"{scratch}/run1", run_id=10_000)
+    assert first is not None
+    after_first = sorted(tuple(r) for r in t.read().collect())
+    versions = t.versions()
+    assert ingest.resume_load(spark, lines, book, t, f"{scratch}/run2", run_id=10_001) is None
+    assert t.versions() == versions
+    assert sorted(tuple(r) for r in t.read().collect()) == after_first
+    # Every landed file's latest attempt is now done.
+    latest = {r["file_name"]: r["status"] for r in ledger.latest_attempts(book.read()).collect()}
+    assert {f for f in latest if latest[f] == "done"} >= {r["file_name"] for r in lines.select("file_name").distinct().collect()}
