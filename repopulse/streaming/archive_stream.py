@@ -4,7 +4,7 @@ Hour files arrive in a landing folder in file-hour order. Each micro-batch (``fo
 
 1. numbers the lines of its files and gives every line a status; rejects go to quarantine;
 2. keeps the first arrival of each event content, across the whole stream, by checking a
-   table of content keys already seen;
+   table of content keys already seen, kept by event day so a batch reads only its days;
 3. upserts the last arrival per event_id into the event table, if one is given;
 4. records, per file hour, the latest event time, which sets each row's lateness threshold:
    the latest event time among rows of files of earlier hours;
@@ -291,9 +291,9 @@ class ArchiveStream:
         assessed = materialize(assess_lines(lines), t.path("assessed", f"batch={batch_id}"), "overwrite")
         t.write(rejects(assessed), "quarantine", batch_id)
         first = dedup_content(accepted(assessed))
-        seen = t.read(spark, "seen", "content_key string", before=batch_id)
-        fresh = materialize(first.join(seen, "content_key", "left_anti"), t.path("fresh", f"batch={batch_id}"), "overwrite")
-        t.write(fresh.select("content_key"), "seen", batch_id)
+        fresh = materialize(first.join(self._seen(first, batch_id), "content_key", "left_anti"), t.path("fresh", f"batch={batch_id}"), "overwrite")
+        seen_rows = fresh.select("content_key", F.to_date("created_at").alias("day"))
+        seen_rows.write.mode("overwrite").partitionBy("day").parquet(t.path("seen", f"batch={batch_id}"))
         if self.store is not None:
             self.store.upsert(to_table_rows(last_arrivals(fresh, "event_id", ARCHIVE_ORDER), run_time()))
         # Latest event time per file hour, over this batch and all earlier ones.
@@ -328,6 +328,22 @@ class ArchiveStream:
             if c.state_schema and new_state is not None:
                 t.write(new_state, f"{c.name}/state", batch_id)
 
+    def _seen(self, first: DataFrame, batch_id: int) -> DataFrame:
+        """Content keys of earlier batches on the event days of this batch.
+
+        Copies share their created_at, so keys are kept by event day and a batch reads only
+        the days it holds: the lookup grows with the active days, not with the stream.
+        """
+        t = self.tables
+        empty = self.spark.createDataFrame([], "content_key string")
+        if not [b for b in t.batches(self.spark, "seen") if b < batch_id]:
+            return empty
+        days = [r[0] for r in first.select(F.to_date("created_at")).distinct().collect()]
+        if not days:
+            return empty
+        seen = self.spark.read.schema("content_key string, batch long, day date").option("basePath", t.path("seen")).parquet(t.path("seen"))
+        return seen.filter(F.col("day").isin(days) & (F.col("batch") < batch_id)).select("content_key")
+
     # -- results ---------------------------------------------------------------------
     def outputs(self, c: Consumer) -> DataFrame:
         outs = self.tables.read(self.spark, f"{c.name}/out", c.out_schema)
