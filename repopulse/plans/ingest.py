@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 from repopulse.functions.ranking import rank_in_order
 from repopulse.operators.events import (
     ARCHIVE_ORDER,
-    FLAT_COLUMNS,
     accepted,
     assess_lines,
-    calendar_columns,
     classify_values,
     dedup_content,
     flatten,
@@ -178,10 +176,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [
-    "FLAT_COLUMNS",
     "LoadReport",
     "archive_batch",
-    "calendar_columns",
     "collect_to_target",
     "feed_batch",
     "files_to_load",

@@ -5,8 +5,6 @@ import json
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from repopulse.operators import events, insights, reports, trends
 from repopulse.plans import ingest
 from repopulse.session import configure
