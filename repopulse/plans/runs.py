@@ -28,7 +28,7 @@ def write_reports(spark: SparkSession, named: dict[str, DataFrame], run_dir: str
     rows = []
     for name, df in named.items():
         path = f"{run_dir}/reports/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "report string, path string, rows long")
 

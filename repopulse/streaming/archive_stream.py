@@ -11,8 +11,9 @@ Hour files arrive in a landing folder in file-hour order. Each micro-batch (``fo
 5. feeds the consumers: hourly type counts, late rows, a sliding-window leaderboard, daily
    active actors and actor sessions.
 
-Every side table is written under ``batch=<id>`` with overwrite, so a batch replayed after a
-failure replaces its own output: the stream is exactly-once, and a stop and restart from
+Every side table is written per batch id, a new folder per attempt, and readers take the
+latest finished attempt of each batch, so a batch replayed after a failure replaces its own
+output without anything being deleted: the stream is exactly-once, and a stop and restart from
 the checkpoint gives the same final results. Consumers that must wait for late rows keep
 only their open rows as state (sessions not yet closed, days not yet final) and emit rows
 once no row that is not late can change them.
@@ -20,6 +21,7 @@ once no row that is not late can change them.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import timezone
 
@@ -65,31 +67,55 @@ def _from_us(c) -> F.Column:
 
 @dataclass
 class StreamTables:
-    """Where one stream keeps its checkpoint and side tables."""
+    """Where one stream keeps its checkpoint and side tables.
+
+    Each attempt at a batch writes a new folder ``<name>/b<batch id>-<attempt>``; nothing is
+    overwritten or removed. Readers take, per batch id, the latest attempt whose write
+    finished (it holds ``_SUCCESS``), so a batch replayed after a failure replaces its
+    earlier output without deleting it.
+    """
 
     root: str
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def new_path(self, name: str, batch_id: int) -> str:
+        attempt = run_time().strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+        return self.path(name, f"b{batch_id:012d}-{attempt}")
+
+    def _attempts(self, spark: SparkSession, name: str) -> dict[int, str]:
+        latest: dict[int, str] = {}
+        for folder in fs.list_names(spark, self.path(name), True):
+            if not folder.startswith("b") or "-" not in folder:
+                continue
+            batch_id = int(folder[1:].split("-", 1)[0])
+            if folder > latest.get(batch_id, "") and fs.exists(spark, self.path(name, folder, "_SUCCESS")):
+                latest[batch_id] = folder
+        return latest
+
     def batches(self, spark: SparkSession, name: str) -> list[int]:
-        names = fs.list_names(spark, self.path(name), True)
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
+        return sorted(self._attempts(spark, name))
+
+    def folders(self, spark: SparkSession, name: str, before: int | None = None) -> list[str]:
+        """Paths of the valid attempt of each batch (before ``before``), in batch order."""
+        found = self._attempts(spark, name)
+        return [self.path(name, found[b]) for b in sorted(found) if before is None or b < before]
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, f"batch={batch_id}"))
+        df.write.parquet(self.new_path(name, batch_id))
 
     def read(self, spark: SparkSession, name: str, schema: str, before: int | None = None) -> DataFrame:
-        ids = [b for b in self.batches(spark, name) if before is None or b < before]
-        if not ids:
+        paths = self.folders(spark, name, before)
+        if not paths:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*[self.path(name, f"batch={b}") for b in ids])
+        return spark.read.schema(schema).parquet(*paths)
 
     def latest(self, spark: SparkSession, name: str, schema: str, before: int | None = None) -> DataFrame:
-        ids = [b for b in self.batches(spark, name) if before is None or b < before]
-        if not ids:
+        paths = self.folders(spark, name, before)
+        if not paths:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.path(name, f"batch={ids[-1]}"))
+        return spark.read.schema(schema).parquet(paths[-1])
 
 
 KEPT_SCHEMA = (
@@ -288,12 +314,12 @@ class ArchiveStream:
         t = self.tables
         numbered = batch.withColumn("_rid", F.monotonically_increasing_id())
         lines = lines_from_scan(numbered, self.landing.rstrip("/"))
-        assessed = materialize(assess_lines(lines), t.path("assessed", f"batch={batch_id}"), "overwrite")
+        assessed = materialize(assess_lines(lines), t.new_path("assessed", batch_id))
         t.write(rejects(assessed), "quarantine", batch_id)
         first = dedup_content(accepted(assessed))
-        fresh = materialize(first.join(self._seen(first, batch_id), "content_key", "left_anti"), t.path("fresh", f"batch={batch_id}"), "overwrite")
+        fresh = materialize(first.join(self._seen(first, batch_id), "content_key", "left_anti"), t.new_path("fresh", batch_id))
         seen_rows = fresh.select("content_key", F.to_date("created_at").alias("day"))
-        seen_rows.write.mode("overwrite").partitionBy("day").parquet(t.path("seen", f"batch={batch_id}"))
+        seen_rows.write.partitionBy("day").parquet(t.new_path("seen", batch_id))
         if self.store is not None:
             self.store.upsert(to_table_rows(last_arrivals(fresh, "event_id", ARCHIVE_ORDER), run_time()))
         # Latest event time per file hour, over this batch and all earlier ones.
@@ -336,13 +362,14 @@ class ArchiveStream:
         """
         t = self.tables
         empty = self.spark.createDataFrame([], "content_key string")
-        if not [b for b in t.batches(self.spark, "seen") if b < batch_id]:
+        earlier = t.folders(self.spark, "seen", before=batch_id)
+        if not earlier:
             return empty
-        days = [r[0] for r in first.select(F.to_date("created_at")).distinct().collect()]
-        if not days:
+        days = {f"day={r[0].isoformat()}" for r in first.select(F.to_date("created_at")).distinct().collect()}
+        paths = [f"{folder}/{d}" for folder in earlier for d in fs.list_names(self.spark, folder, True) if d in days]
+        if not paths:
             return empty
-        seen = self.spark.read.schema("content_key string, batch long, day date").option("basePath", t.path("seen")).parquet(t.path("seen"))
-        return seen.filter(F.col("day").isin(days) & (F.col("batch") < batch_id)).select("content_key")
+        return self.spark.read.schema("content_key string").parquet(*paths)
 
     # -- results ---------------------------------------------------------------------
     def outputs(self, c: Consumer) -> DataFrame:
