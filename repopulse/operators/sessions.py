@@ -21,11 +21,10 @@ def session_starts(events: DataFrame, key: str = "actor_login", ts: str = "creat
     in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
     by_bucket = Window.partitionBy(key).orderBy("_b")
     times = times.withColumn("_prev", F.lag("_us").over(in_bucket))
-    edges = times.groupBy(key, "_b").agg(F.max("_us").alias("_bmax"), F.min("_us").alias("_bmin"))
+    edges = times.groupBy(key, "_b").agg(F.max("_us").alias("_bmax"))
     edges = edges.withColumn("_prev_bmax", F.lag("_bmax").over(by_bucket))
     # The first time of each bucket compares with the last time of the previous non-empty bucket.
-    first_prev = edges.select(key, "_b", "_prev_bmax", "_bmin")
-    times = times.join(first_prev, [key, "_b"])
+    times = times.join(edges.select(key, "_b", "_prev_bmax"), [key, "_b"])
     prev = F.coalesce("_prev", "_prev_bmax")
     starts = times.withColumn("_start", prev.isNull() | ((F.col("_us") - prev) > gap_us))
     starts = starts.withColumn(

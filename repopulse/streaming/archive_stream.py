@@ -256,12 +256,7 @@ class Sessions(Consumer):
         return self._summarise(self._sessions(state)).drop("_session")
 
 
-class LateRows(Consumer):
-    name = "late_rows"
-    out_schema = "file_name string, line_no long, event_id string, created_at timestamp_ntz, threshold timestamp_ntz"
-
-    def step(self, rows, state, horizon_us):
-        raise RuntimeError("late rows are written by the stream itself")
+LATE_ROWS_SCHEMA = "file_name string, line_no long, event_id string, created_at timestamp_ntz, threshold timestamp_ntz"
 
 
 @dataclass
@@ -383,7 +378,7 @@ class ArchiveStream:
         return self.tables.read(self.spark, "quarantine", "file_name string, line_no long, line string, status string, reason string")
 
     def late_rows(self) -> DataFrame:
-        return self.tables.read(self.spark, "late_rows", LateRows.out_schema)
+        return self.tables.read(self.spark, "late_rows", LATE_ROWS_SCHEMA)
 
     def kept(self) -> DataFrame:
         return self.tables.read(self.spark, "kept", KEPT_SCHEMA)
