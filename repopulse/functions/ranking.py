@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,10 @@ def rank_in_order(df: DataFrame, order: list[str], n: int | None, name: str = "r
         return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     # A large limit would send n rows from every partition to one task; number all rows
     # across the cluster instead and keep the first n.
-    ordered = df.orderBy(*order).checkpoint()
+    # Persisted first, so the checkpoint writes the sorted rows instead of sorting again.
+    sorted_rows = df.orderBy(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = sorted_rows.checkpoint()
+    sorted_rows.unpersist()
     indexed = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     counts = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
