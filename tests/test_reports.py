@@ -170,3 +170,9 @@ def test_rounding_is_half_away_from_zero(spark):
     got = [r[0] for r in df.select(pct("n", "d")).collect()]
     assert got == [1.01, -1.01, 33.33, 66.67, None]
     assert [r[0] for r in df.select(pct(F.col("n"), F.col("d"), 1)).collect()][:2] == [1.0, -1.0]
+
+
+def test_daily_aggregates_is_a_named_view(spark, sf0001):
+    configure(spark)
+    df = reports.daily_aggregates(tables.stored_events(spark, sf0001))
+    assert sorted(tuple(r) for r in spark.table("daily_aggregates").collect()) == sorted(tuple(r) for r in df.collect())
