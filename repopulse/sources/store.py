@@ -9,6 +9,9 @@ A load rewrites only the months it touches: months that gain rows and months who
 are replaced by versions in another month. Files are never changed or removed, so a
 failed load leaves the last committed version intact, readers always see whole loads,
 and earlier versions stay readable.
+
+A commit file is created with overwrite off, so of two loads racing for the same version
+one fails to commit instead of hiding the other's rows; loads are meant to run one at a time.
 """
 
 from __future__ import annotations
