@@ -107,3 +107,14 @@ def test_second_resume_loads_nothing(spark, sf0001, scratch):
     # Every landed file's latest attempt is now done.
     latest = {r["file_name"]: r["status"] for r in ledger.latest_attempts(book.read()).collect()}
     assert {f for f in latest if latest[f] == "done"} >= {r["file_name"] for r in lines.select("file_name").distinct().collect()}
+
+
+def test_a_version_commits_once(spark, scratch):
+    import pytest
+
+    configure(spark)
+    t = store.EventStore(spark, f"{scratch}/events").create(spark.createDataFrame([_row("1", "2024-01-05")], EVENT_SCHEMA))
+    t.upsert(spark.createDataFrame([_row("2", "2024-01-06")], EVENT_SCHEMA))
+    with pytest.raises(Exception):
+        t._write_commit(2, "another-run", {})
+    assert sorted(r["event_id"] for r in t.read().collect()) == ["1", "2"]
