@@ -103,7 +103,11 @@ class EventStore:
         run_id = self._new_run_id()
         batch = materialize(batch.select(*EVENT_COLUMNS), f"{self.path}/_staging/run={run_id}")
         ids = batch.select("event_id", F.col("month").alias("_new_month"))
-        moved_from = before.select("event_id", "month").join(ids, "event_id", "left_semi").select("month")
+        lo, hi = batch.agg(F.min("event_id"), F.max("event_id")).first()
+        # Files are sorted by (month, event_id), so this range test lets Parquet statistics
+        # skip row groups that cannot hold a batch id; the semi join still decides exactly.
+        stored_ids = before.select("event_id", "month").filter(F.col("event_id").between(lo, hi))
+        moved_from = stored_ids.join(ids, "event_id", "left_semi").select("month")
         touched = batch.select("month").union(moved_from).distinct()
         months = sorted(r["month"] for r in touched.collect())
         if months:
