@@ -27,24 +27,21 @@ def _small_star(edges: DataFrame, work: Workspace) -> DataFrame:
     return moved.union(lowest.select("a", F.col("m").alias("b"))).distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))"), F.expr("bit_xor(xxhash64(b, a, 1))")).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether all edges form stars: one edge for each left node, and none from a centre."""
+    centres = edges.select(F.col("b").alias("centre")).distinct()
+    return edges.groupBy("a").agg(F.count(F.lit(1)).alias("n")).join(centres, F.col("a") == F.col("centre"), "left").filter("n > 1 or centre is not null").isEmpty()
 
 
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """(node, component) for every node with an edge; the component is its lowest node.
 
     ``edges`` has columns a and b of one comparable type, in either order; self-links and
-    repeats do no harm, rows with a null are no edges. Runs until a pass changes nothing.
+    repeats do no harm, rows with a null are no edges. Runs until only stars are left.
     """
     ends = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a").isNotNull() & F.col("b").isNotNull()).alias("whole"))
     edges = work.save(ends.filter("whole and a != b").select("a", "b").distinct())
-    before = _state(edges)
-    while before[0]:
+    while not _settled(edges):
         edges = work.save(_small_star(work.save(_large_star(edges, work)), work))
-        after = _state(edges)
-        if after == before:
-            break
-        before = after
     heads = edges.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return work.save(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(heads))

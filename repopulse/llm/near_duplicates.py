@@ -161,7 +161,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     tiles = work.save(meets.join(other, "band").filter(apart | again).select("block", "block2").distinct())
     sides = tiles.select(F.xxhash64("block", "block2").alias("tile"), F.explode(F.array_distinct(F.array("block", "block2"))).alias("block"))
     between = linked(sides.join(second, "block").select("tile", "node", F.col("label").alias("component")))
-    final = connected_components(inside.union(between), work)
+    final = joined if between.isEmpty() else connected_components(inside.union(between), work)
 
     # The lowest document of each component, then of each row.
     of_node = nodes.join(final, "node").select("node", "component", "low_id")

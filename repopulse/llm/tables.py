@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repopulse.session import materialize, new_run_dir
 
 # At most this many narrow rows are broadcast; larger sides are shuffled.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 500_000
 
 
 class Workspace:
