@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repopulse.llm.tables import Workspace
+from repopulse.llm.tables import Workspace, with_row_ids
 
 BLANKS = " \t\n\x0b\f\r"
 WINDOW = 8
@@ -102,4 +102,6 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, with their columns."""
-    return judge(docs, labels).filter("kept").select("doc.*")
+    # A filter beside a row number stays where it is; elsewhere the optimiser would copy all
+    # the counts into it, once for each use.
+    return with_row_ids(judge(docs, labels)).filter("kept and _row >= 0").select("doc.*")
