@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterator
 # Unicode's White_Space; Python's own \s also holds four control characters.
 BLANKS = "\t-\r \x85\xa0  -     　"
 _STOPS = ",.;:!?"
-_PIECE = re.compile(f" ?[^\\W_]++(?![^{BLANKS}{_STOPS}])| ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]")
+# In lower case, a dotted capital I ends with a combining dot, which belongs to the marks after it.
+_PIECE = re.compile(f" ?[^\\W_]++(?<!İ)(?![^{BLANKS}{_STOPS}])| ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]")
 _CUT = re.compile(f" [^{BLANKS}]")
 # Characters of a text that are cut into pieces at once.
 WINDOW = 1 << 20

@@ -104,6 +104,7 @@ class TokenCounter:
 
     The file must normalise by NFC, blank folding and lower-casing, split words by a pattern,
     and mark word ends, as CLIP-style vocabularies do. Strings of special tokens count as one.
+    Characters that are newer than Python's Unicode tables may be split otherwise.
     """
 
     def __init__(self, spec: str):
