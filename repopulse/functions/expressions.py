@@ -79,8 +79,9 @@ def calendar_columns(ts) -> list[Column]:
     ]
 
 
-# An ISO-8601 date-time starts with a full date; Spark's parser alone also accepts "12:00".
-ISO_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
+# A full date, then a time of hours, minutes and seconds, the later ones optional, then an offset.
+# A date alone is its midnight. Spark's parser accepts zone names, single digits and blanks too.
+ISO_TIME = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 
 
 def parse_iso_time(text) -> Column:
@@ -89,8 +90,9 @@ def parse_iso_time(text) -> Column:
     An offset is converted to UTC; text without an offset is UTC already.
     """
     text = _col(text)
-    parsed = text.try_cast("timestamp").cast("timestamp_ntz")
-    return F.when(text.rlike(ISO_DATE_PREFIX), parsed)
+    minutes = F.regexp_replace(text, r"^(.{10}[T ]\d{2})(?=Z|[+-]|$)", "$1:00")
+    seconds = F.regexp_replace(minutes, r"^(.{10}[T ]\d{2}:\d{2})(?=Z|[+-]|$)", "$1:00")
+    return F.when(text.rlike(ISO_TIME), seconds.try_cast("timestamp").cast("timestamp_ntz"))
 
 
 # Hour files are named YYYY-MM-DD-H.json.gz, the hour not zero-padded, under any folder.
@@ -98,7 +100,7 @@ FILE_HOUR_PATTERN = r"(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$"
 
 
 def file_date(file_name) -> Column:
-    return F.to_date(F.regexp_extract(_col(file_name), FILE_HOUR_PATTERN, 1))
+    return F.regexp_extract(_col(file_name), FILE_HOUR_PATTERN, 1).try_cast("date")
 
 
 def file_hour_of_day(file_name) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.functions.expressions import is_person
+from repopulse.session import materialize, new_run_dir
 
 DAMPING = 0.85
 
@@ -86,30 +87,32 @@ def _partitioned_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_repo, by_login
 
 
-def contributor_components(events: DataFrame, max_iterations: int = 200) -> DataFrame:
+def contributor_components(events: DataFrame) -> DataFrame:
     """Connected communities of repositories; each labelled by its smallest name (byte order).
 
     Minimum-label propagation over the bipartite graph: a contributor takes the smallest
     label of its repositories, a repository the smallest label of its contributors, until
-    no label changes.
+    no label changes. A label is a repository too, so each round also takes its label's
+    label, which shortens long chains by half.
     """
     by_repo, by_login = _partitioned_edges(contributor_edges(events))
     labels = _repositories(events).select("repo_name", F.col("repo_name").alias("label")).checkpoint()
-    for _ in range(max_iterations):
+    # Stored tables, unlike checkpoints, have a known size; estimates of joined ones would explode.
+    folder, rounds, changed = new_run_dir(events.sparkSession, "communities"), 0, True
+    while changed:
+        rounds += 1
         per_login = by_repo.join(labels, "repo_name").groupBy("actor_login").agg(F.min("label").alias("label"))
         per_repo = by_login.join(per_login, "actor_login").groupBy("repo_name").agg(F.min("label").alias("_new"))
-        updated = labels.join(per_repo, "repo_name", "left").select(
-            "repo_name", F.least("label", F.coalesce("_new", "label")).alias("label"), (F.col("_new") < F.col("label")).alias("_changed")
-        ).checkpoint()
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
+        lower = labels.join(per_repo, "repo_name", "left").withColumn("_low", F.least("label", "_new"))
+        updated = materialize(lower.select("repo_name", F.col("_low").alias("label"), (F.col("_low") < F.col("label")).alias("_changed")), f"{folder}/{rounds}-near")
+        changed = not updated.filter("_changed").isEmpty()
+        further = updated.select(F.col("repo_name").alias("label"), F.col("label").alias("_further"))
+        labels = materialize(updated.join(further, "label").select("repo_name", F.col("_further").alias("label")), f"{folder}/{rounds}-far")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("repo_name", F.col("label").alias("component"), "component_size")
 
 
-def repo_rank(events: DataFrame, tolerance: float = 1e-10, max_iterations: int = 500) -> DataFrame:
+def repo_rank(events: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Damped random-walk scores over repositories weighted by shared human contributors.
 
     With C(a) the contributors of a, R(l) the repositories of l and w(a, b) = |C(a) & C(b)|,
@@ -132,7 +135,8 @@ def repo_rank(events: DataFrame, tolerance: float = 1e-10, max_iterations: int =
         "repo_name", F.coalesce("_w", F.lit(0)).cast("double").alias("_w"), F.coalesce("_c", F.lit(0)).cast("double").alias("_c")
     ).checkpoint()
     scores = base.withColumn("score", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_iterations):
+    delta = None
+    while delta is None or delta >= tolerance:
         out_share = scores.select("repo_name", F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).alias("_q"))
         per_login = e_by_repo.join(out_share, "repo_name").groupBy("actor_login").agg(F.sum("_q").alias("_t"))
         inflow = e_by_login.join(per_login, "actor_login").groupBy("repo_name").agg(F.sum("_t").alias("_in"))
@@ -154,6 +158,4 @@ def repo_rank(events: DataFrame, tolerance: float = 1e-10, max_iterations: int =
         )
         delta = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
         scores = nxt.drop("_old")
-        if delta is not None and delta < tolerance:
-            break
     return scores.select("repo_name", "score")

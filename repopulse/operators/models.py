@@ -25,12 +25,14 @@ def _named(c: str) -> F.Column:
 
 # -- weekly forecast -------------------------------------------------------------------------
 def weekly_series(events: DataFrame) -> DataFrame:
-    """Events per named repository and week, weeks without events filled with 0, from each
-    repository's first week to the table's last week."""
-    weekly = events.filter(_named("repo_name")).groupBy("repo_name", week_start("created_at").alias("week_start")).agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    last = weekly.agg(F.max("week_start")).scalar()
+    """Events per named repository and whole week, weeks without events filled with 0, from each
+    repository's first week to the table's last. Weeks that the table covers in part are left out."""
+    day = F.to_date("created_at")
+    first = events.agg(F.trunc(F.date_add(F.min(day), 6), "week")).scalar()
+    last = events.agg(F.date_sub(F.trunc(F.date_add(F.max(day), 1), "week"), 7)).scalar()
+    week = week_start("created_at")
+    whole = events.filter(_named("repo_name")).filter(week.between(first, last))
+    weekly = whole.groupBy("repo_name", week.alias("week_start")).agg(F.count(F.lit(1)).alias("events"))
     spans = weekly.groupBy("repo_name").agg(F.min("week_start").alias("_first")).withColumn("_last", last)
     weeks = spans.select("repo_name", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     return weeks.join(weekly, ["repo_name", "week_start"], "left").select(
@@ -38,37 +40,35 @@ def weekly_series(events: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_week(series: DataFrame, history_weeks: int = 8) -> DataFrame:
-    """Next week's events per repository from a least-squares line through its last weeks.
+def forecast_next_week(series: DataFrame, half_life: float = 3.0) -> DataFrame:
+    """Next week's events per repository from a least-squares line through all its weeks.
 
-    Columns: repo_name, next_week_start, forecast (never below 0), recent_mean, trend_per_week
-    and weeks_used. One week of history gives its value as the forecast.
+    A week weighs half as much as one ``half_life`` weeks later. Columns: repo_name,
+    next_week_start, forecast (never below 0), recent_mean (weighted), trend_per_week and
+    weeks_used. One week of history gives its value as the forecast.
     """
-    w = Window.partitionBy("repo_name").orderBy(F.desc("week_start"))
-    recent = series.withColumn("_age", F.row_number().over(w) - 1).filter(F.col("_age") < history_weeks)
-    x = (-F.col("_age")).cast("double")
-    y = F.col("events").cast("double")
-    fit = recent.groupBy("repo_name").agg(
-        F.max("week_start").alias("_last"),
-        F.regr_slope(y, x).alias("trend_per_week"),
-        F.regr_intercept(y, x).alias("_b"),
-        F.avg(y).alias("recent_mean"),
-        F.count(F.lit(1)).alias("weeks_used"),
+    last = series.groupBy("repo_name").agg(F.max("week_start").alias("_last"))
+    aged = series.join(last, "repo_name").withColumn("_x", -F.datediff("_last", "week_start") / 7)
+    w, x, y = F.pow(F.lit(2.0), F.col("_x") / half_life), F.col("_x"), F.col("events")
+    sums = aged.groupBy("repo_name", "_last").agg(
+        F.sum(w).alias("w"), F.sum(w * x).alias("wx"), F.sum(w * y).alias("wy"), F.sum(w * x * x).alias("wxx"),
+        F.sum(w * x * y).alias("wxy"), F.count(F.lit(1)).alias("weeks_used"),
     )
-    line = F.col("_b") + F.col("trend_per_week")
-    forecast = F.greatest(F.lit(0.0), F.coalesce(line, F.col("recent_mean")))
-    return fit.select(
+    mean = F.col("wy") / F.col("w")
+    slope = F.when(F.col("weeks_used") > 1, F.expr("(w * wxy - wx * wy) / (w * wxx - wx * wx)"))
+    forecast = F.coalesce(mean + slope * (1 - F.col("wx") / F.col("w")), mean)
+    return sums.select(
         "repo_name",
         F.date_add("_last", 7).alias("next_week_start"),
-        forecast.alias("forecast"),
-        "recent_mean",
-        "trend_per_week",
+        F.greatest(F.lit(0.0), forecast).alias("forecast"),
+        mean.alias("recent_mean"),
+        slope.alias("trend_per_week"),
         "weeks_used",
     )
 
 
-def weekly_events_forecast(events: DataFrame, history_weeks: int = 8) -> DataFrame:
-    return forecast_next_week(weekly_series(events), history_weeks)
+def weekly_events_forecast(events: DataFrame, half_life: float = 3.0) -> DataFrame:
+    return forecast_next_week(weekly_series(events), half_life)
 
 
 # -- hourly volume anomalies -----------------------------------------------------------------
@@ -83,8 +83,9 @@ def hourly_volume(lines: DataFrame) -> DataFrame:
 
 def hourly_volume_anomalies(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Archive hours against a robust weekday-and-hour baseline (median and median absolute
-    deviation over all such hours). Status: 'outage' for an hour without lines or far below
-    the baseline, 'burst' far above it, else 'normal'."""
+    deviation over all such hours). Status: 'outage' for an hour far below the baseline, or
+    without lines where a Poisson count of that mean is 0 less than once in a thousand hours;
+    'burst' far above it, else 'normal'."""
     vol = hourly_volume(lines).withColumn("day_of_week", F.date_format("hour_start", "EEEE")).withColumn(
         "hour_of_day", F.hour("hour_start")
     )
@@ -94,7 +95,7 @@ def hourly_volume_anomalies(lines: DataFrame, threshold: float = 3.5) -> DataFra
     mad = dev.groupBy(*slot).agg(F.percentile_approx("_dev", 0.5, 10_000).alias("_mad"))
     scored = dev.join(mad, slot).withColumn("spread", F.greatest(F.col("_mad") * 1.4826, F.lit(1.0)))
     score = (F.col("volume") - F.col("baseline")) / F.col("spread")
-    status = F.when((F.col("volume") == 0) | (score < -threshold), "outage").when(score > threshold, "burst").otherwise("normal")
+    status = F.when(((F.col("volume") == 0) & (F.exp(-F.col("baseline")) < 0.001)) | (score < -threshold), "outage").when(score > threshold, "burst").otherwise("normal")
     return scored.select(
         "hour_start", "day_of_week", "hour_of_day", "volume", F.col("baseline").cast("double").alias("baseline"), "spread",
         score.alias("score"), status.alias("status"),
@@ -176,21 +177,14 @@ PROFILE_OF_TYPE = {
 }
 
 
-def type_shares(events: DataFrame, max_types: int = 12, min_events: int = 5) -> tuple[DataFrame, list[str]]:
-    """Per named repository with ``min_events`` or more: the share of each of the ``max_types``
-    most common event types, and of all others together."""
-    named = events.filter(_named("repo_name"))
-    # The type vocabulary is open; only the most common types become features.
-    common = named.filter(F.col("event_type").isNotNull()).groupBy("event_type").count()
-    top = [r["event_type"] for r in common.orderBy(F.desc("count"), "event_type").limit(max_types).collect()]
-    t = F.when(F.col("event_type").isin(top), F.col("event_type")).otherwise(F.lit("other"))
-    kinds = top + ["other"]
-    per = named.withColumn("_kind", t).groupBy("repo_name").pivot("_kind", kinds).agg(F.count(F.lit(1)))
-    total = sum((F.coalesce(F.col(f"`{k}`"), F.lit(0)) for k in kinds), F.lit(0))
-    shares = per.select(
-        "repo_name", total.alias("events"), *[(F.coalesce(F.col(f"`{k}`"), F.lit(0)) / total).alias(f"share_{i}") for i, k in enumerate(kinds)]
-    ).filter(F.col("events") >= min_events)
-    return shares, kinds
+def type_shares(events: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Per named repository: its events and the share of each event type, null types as 'other'."""
+    named = events.filter(_named("repo_name")).withColumn("_kind", F.coalesce("event_type", F.lit("other")))
+    # Event types are a short vocabulary of the source, so one row for each comes here.
+    kinds = sorted(r["_kind"] for r in named.select("_kind").distinct().collect())
+    per = named.groupBy("repo_name").pivot("_kind", kinds).agg(F.count(F.lit(1))).fillna(0)
+    total = sum((F.col(f"`{k}`") for k in kinds), F.lit(0))
+    return per.select("repo_name", total.alias("events"), *[(F.col(f"`{k}`") / total).alias(f"share_{i}") for i, k in enumerate(kinds)]), kinds
 
 
 def repo_type_mix_clusters(events: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

@@ -105,17 +105,8 @@ def read_landed_hours(
     return lines_from_scan(raw, base)
 
 
-def _raise_group_limit(spark: SparkSession, n: int) -> None:
-    # Let the optimizer push the per-file limit below the shuffle for caps this large.
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    current = int(spark.conf.get(key, "1000"))
-    if n > current:
-        spark.conf.set(key, str(n))
-
-
 def cap_lines(lines: DataFrame, n: int = 50_000) -> DataFrame:
     """The ``n`` first lines (smallest line_no) of each file, whatever their content."""
-    _raise_group_limit(lines.sparkSession, n)
     w = Window.partitionBy("file_name").orderBy("line_no")
     ranked = lines.select("file_name", "line_no", "line").withColumn("_rank", F.row_number().over(w))
     return ranked.filter(F.col("_rank") <= n).drop("_rank")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repopulse.operators.events import event_time
+from repopulse.operators.events import complete_json, event_time
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
     array give no rows.
     """
     ok = pages.filter(F.col("status_code") == 200)
-    arr = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    arr = F.when(complete_json(F.col("body")), F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"))
     return ok.select("repo_name", "page", "fetched_at", F.posexplode(arr).alias("position", "element"))
 
 

@@ -33,9 +33,12 @@ class LoadLedger:
         self.path = path.rstrip("/")
 
     def read(self) -> DataFrame:
+        """One row for each attempt; its end, once written, stands for its start."""
         if not fs.list_names(self.spark, self.path, True):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.path}/*").select(*LEDGER_COLUMNS)
+        rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.path}/*")
+        latest = F.max_by(F.struct(*LEDGER_COLUMNS), _status_rank()).alias("_r")
+        return rows.groupBy("file_name", "run_id", "attempt").agg(latest).select("_r.*")
 
     def append(self, rows: DataFrame) -> None:
         rows.select(*LEDGER_COLUMNS).write.parquet(f"{self.path}/{run_time().strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:6]}")

@@ -178,3 +178,12 @@ def test_sessions_split_on_gaps_over_thirty_minutes(spark):
         ("busy", t0 + timedelta(days=1), 4000),
         ("quiet", t0, 1),
     ]
+
+
+def test_a_long_chain_is_one_community(spark):
+    configure(spark)
+    # Made-up repositories r000, r001, ...; neighbours share one contributor, in mixed order.
+    names = [f"o/r{(k * 37) % 50:03d}" for k in range(50)]
+    pairs = [(names[k + d], f"person{k}") for k in range(49) for d in (0, 1)]
+    out = graph.contributor_components(spark.createDataFrame(pairs, "repo_name string, actor_login string")).collect()
+    assert {(r["component"], r["component_size"]) for r in out} == {("o/r000", 50)} and len(out) == 50

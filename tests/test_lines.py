@@ -9,6 +9,7 @@ import pytest
 
 from brute import flatten as brute_flatten
 from brute import kept_lines, reason, status
+from repopulse.functions.expressions import file_date, parse_iso_time
 from repopulse.operators import events
 from repopulse.session import configure
 
@@ -144,3 +145,19 @@ def test_same_id_other_content_is_kept(spark):
     kept = {(r["file_name"], r["line_no"]) for r in events.dedup_content(events.flatten_lines(lines)).collect()}
     # Hour 9 arrives before hour 15, although "15" sorts first as text.
     assert kept == {("l/2024-03-04-9.json.gz", 1), ("l/2024-03-04-15.json.gz", 2)}
+
+
+def test_iso_times(spark):
+    cases = {
+        "2024-03-04T15:00Z": "2024-03-04 15:00:00", "2024-03-04T15+01": "2024-03-04 14:00:00", "2024-03-04": "2024-03-04 00:00:00",
+        "2024-03-04T15:00:00.25-0830": "2024-03-04 23:30:00.25", "2024-03-04 15:00:00": "2024-03-04 15:00:00",
+        "2024-03-04T15:00:00 PST": None, "2024-03-04T15:00:00 America/New_York": None, "2024-03-04T5:1:2Z": None,
+        "2024-03-04T15:00:00Z ": None, "2024-03-04T15:00:00Z\n": None, "2024-13-04T15:00:00Z": None, "12:00": None, "": None,
+    }
+    frame = spark.createDataFrame([(c,) for c in cases], "t string")
+    assert {r[0]: r[1] for r in frame.select("t", parse_iso_time("t").cast("string")).collect()} == cases
+
+
+def test_file_names_without_an_hour_have_no_date(spark):
+    frame = spark.createDataFrame([("landing/readme.txt",), ("a/2024-02-31-5.json.gz",), ("a/2024-03-01-5.json.gz",)], "f string")
+    assert [r[0] and str(r[0]) for r in frame.select(file_date("f")).collect()] == [None, None, "2024-03-01"]

@@ -50,11 +50,31 @@ def test_bot_scores_beat_chance_on_held_out_accounts(spark, data_root):
     assert scored.select(vector_to_array("probability")[1].alias("p")).filter("p < 0 or p > 1").count() == 0
 
 
-def test_every_busy_repository_gets_a_profile(spark, sf001):
+def test_every_repository_gets_a_profile(spark, sf001):
     configure(spark)
     events = tables.stored_events(spark, sf001)
     out = models.repo_type_mix_clusters(events)
-    busy = events.filter("repo_name is not null and repo_name <> ''").groupBy("repo_name").count().filter("count >= 5")
-    assert out.count() == busy.count()
+    named = events.filter("repo_name is not null and repo_name <> ''").select("repo_name").distinct()
+    assert out.count() == named.count()
     assert out.select("cluster").distinct().count() <= 4
     assert out.filter("dominant_share < 0 or dominant_share > 1").count() == 0
+
+
+def test_forecast_beats_the_last_value_on_held_out_weeks(spark, data_root):
+    configure(spark)
+    series = models.weekly_series(tables.stored_events(spark, f"{data_root}/sf0.1")).checkpoint()
+    weeks = [r["week_start"] for r in series.select("week_start").distinct().orderBy("week_start").collect()]
+    ours = naive = 0.0
+    for week in weeks[-4:]:
+        before = series.filter(F.col("week_start") < week)
+        last = before.groupBy("repo_name").agg(F.max_by("events", "week_start").alias("last"))
+        both = models.forecast_next_week(before).join(last, "repo_name").join(series.filter(F.col("week_start") == week), "repo_name")
+        a, b = both.agg(F.sum(F.pow(F.col("forecast") - F.col("events"), 2)), F.sum(F.pow(F.col("last") - F.col("events"), 2))).first()
+        ours, naive = ours + a, naive + b
+    assert ours < naive, (ours, naive)
+
+
+def test_quiet_hours_are_no_outages(spark, sf001):
+    configure(spark)
+    out = models.hourly_volume_anomalies(tables.archive_lines(spark, sf001))
+    assert out.filter("status = 'outage' and abs(score) < 3.5 and baseline < 5").count() == 0

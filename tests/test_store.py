@@ -2,10 +2,13 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from repopulse.plans import ingest
 from repopulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from repopulse.session import configure
 from repopulse.sources import store, tables
+from repopulse.sources.ledger import LoadLedger
 
 
 def _row(eid, month_day, etype="PushEvent"):
@@ -118,3 +121,13 @@ def test_a_version_commits_once(spark, scratch):
     with pytest.raises(Exception):
         t._write_commit(2, "another-run", {})
     assert sorted(r["event_id"] for r in t.read().collect()) == ["1", "2"]
+
+
+def test_the_ledger_has_one_row_for_each_attempt(spark, scratch):
+    ledger = LoadLedger(spark, f"{scratch}/ledger")
+    files = spark.createDataFrame([("a.json.gz",), ("b.json.gz",)], "file_name string")
+    ledger.start(files, run_id=1)
+    ledger.finish(files.limit(1).withColumn("lines_read", F.lit(5)), run_id=1)
+    assert sorted(r["status"] for r in ledger.read().collect()) == ["done", "running"]
+    ledger.start(files, run_id=2)
+    assert sorted(r["attempt"] for r in ledger.read().collect()) == [1, 1, 2, 2]
