@@ -143,3 +143,14 @@ def is_person(login) -> Column:
     """A login that names a human contributor: not NULL, not '' and without the bot suffix."""
     login = _col(login)
     return login.isNotNull() & (login != "") & ~login.endswith("[bot]")
+
+
+def parsed_payload(payload="payload") -> Column:
+    """The payload text as a VARIANT; NULL when it isn't JSON."""
+    return F.try_parse_json(_col(payload))
+
+
+def json_integer(v: Column, path: str) -> Column:
+    """The value at ``path`` when it is a JSON integer, else NULL."""
+    x = F.try_variant_get(v, path, "variant")
+    return F.when(F.schema_of_variant(x) == "BIGINT", F.try_variant_get(x, "$", "long"))

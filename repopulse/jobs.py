@@ -2,7 +2,7 @@
 
 The folder holds ``<name>.parquet`` tables: ``archive_lines`` (landed archive lines),
 ``stored_events`` (the event table as the last load left it), ``feed_pages``,
-``watch_repos``, ``load_ledger`` and ``package_lists``. Jobs that write (loads, snapshots,
+``watch_repos``, ``load_ledger``, ``package_lists`` and ``thread_events`` (issues and pull requests). Jobs that write (loads, snapshots,
 quarantine) write under a fresh folder below the session's shared checkpoint folder and
 return what they wrote, read back.
 
@@ -14,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.operators import activity, approx, events, graph, insights, reports, sessions, trends
+from repopulse.operators import activity, approx, events, graph, insights, projects, reports, sessions, threads, trends
 from repopulse.operators.reports import REPORT_DATE
 from repopulse.plans import ingest
 from repopulse.session import configure, new_run_dir
 from repopulse.sources import archive, feed, ledger, store, tables
 
 ARCHIVE_SELECT_DATE = "2024-04-30"
+# The last day of the stored events.
+STORED_UNTIL = "2024-02-20"
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,6 +169,35 @@ def commit_message_terms(spark, folder):
     return activity.commit_message_terms(_events(spark, folder))
 
 
+def release_cadence(spark, folder):
+    return projects.release_cadence(_events(spark, folder))
+
+
+def fork_star_ratio(spark, folder):
+    return projects.fork_star_ratio(_events(spark, folder), as_of=STORED_UNTIL)
+
+
+def contributor_churn_monthly(spark, folder):
+    return projects.contributor_churn_monthly(_events(spark, folder))
+
+
+def _threads(spark, folder):
+    configure(spark)
+    return tables.read_table(spark, folder, "thread_events")
+
+
+def issue_response_times(spark, folder):
+    return threads.issue_response_times(_threads(spark, folder))
+
+
+def issue_backlog_daily(spark, folder):
+    return threads.issue_backlog_daily(_threads(spark, folder))
+
+
+def pull_request_cycle_times(spark, folder):
+    return threads.pull_request_cycle_times(_threads(spark, folder))
+
+
 def actor_sessions(spark, folder):
     return sessions.sessions(_events(spark, folder))
 

@@ -5,28 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.expressions import is_bot, pct
+from repopulse.functions.expressions import is_bot, json_integer, parsed_payload, pct
 from repopulse.functions.text import is_ascii, nfc, words
 from repopulse.schema import PULL_REQUEST, PUSH
 
 
-def _json(payload: str = "payload") -> Column:
-    return F.try_parse_json(payload)
-
-
-def _integer(v: Column, path: str) -> Column:
-    """The value at ``path`` when it is a JSON integer, else NULL."""
-    x = F.try_variant_get(v, path, "variant")
-    return F.when(F.schema_of_variant(x) == "BIGINT", F.try_variant_get(x, "$", "long"))
-
-
 def _named(login: str) -> Column:
     return F.col(login).isNotNull() & (F.col(login) != "")
 
 
 def push_commit_volume(events: DataFrame) -> DataFrame:
     """Commits pushed per repository (sum of integer payload sizes), pushes and distinct pushers."""
-    pushes = events.filter(F.col("event_type") == PUSH).select("repo_name", "actor_login", _integer(_json(), "$.size").alias("_size"))
+    pushes = events.filter(F.col("event_type") == PUSH).select("repo_name", "actor_login", json_integer(parsed_payload(), "$.size").alias("_size"))
     return pushes.groupBy("repo_name").agg(
         F.count(F.lit(1)).alias("push_events"),
         F.coalesce(F.sum("_size"), F.lit(0)).cast("long").alias("commits"),
@@ -104,12 +94,12 @@ SELECT folded_name, repo_name, events, spellings FROM p JOIN g USING (folded_nam
 
 def pull_request_outcomes(events: DataFrame) -> DataFrame:
     """Pull requests opened, closed, merged and reopened per repository, read from payloads."""
-    prs = events.filter(F.col("event_type") == PULL_REQUEST).withColumn("_p", _json())
+    prs = events.filter(F.col("event_type") == PULL_REQUEST).withColumn("_p", parsed_payload())
     p = F.col("_p")
     action = F.try_variant_get(p, "$.action", "string")
     merged_v = F.try_variant_get(p, "$.pull_request.merged", "variant")
     merged = (F.schema_of_variant(merged_v) == "BOOLEAN") & F.try_variant_get(merged_v, "$", "boolean")
-    number = F.coalesce(_integer(p, "$.number"), _integer(p, "$.pull_request.number"))
+    number = F.coalesce(json_integer(p, "$.number"), json_integer(p, "$.pull_request.number"))
     shaped = prs.select("repo_name", action.alias("_action"), F.coalesce(merged, F.lit(False)).alias("_merged"), number.alias("_number"))
     a = F.col("_action")
     grouped = shaped.groupBy("repo_name").agg(
@@ -125,7 +115,7 @@ def pull_request_outcomes(events: DataFrame) -> DataFrame:
 
 def commit_message_terms(events: DataFrame, top_n: int = 100) -> DataFrame:
     """The most frequent words of pushed commit messages, with pushes and repositories using each."""
-    pushes = events.filter(F.col("event_type") == PUSH).select("event_id", "repo_name", _json().alias("_p"))
+    pushes = events.filter(F.col("event_type") == PUSH).select("event_id", "repo_name", parsed_payload().alias("_p"))
     commits = pushes.select(
         "event_id", "repo_name", F.explode(F.try_variant_get("_p", "$.commits", "array<variant>")).alias("_c")
     )

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import duckdb
 import pytest
 
-from repopulse.operators import activity, graph, insights, reports, sessions, trends
+from repopulse.operators import activity, graph, insights, projects, reports, sessions, threads, trends
 from repopulse.schema import EVENT_SCHEMA
 from repopulse.session import configure
 from repopulse.sources import tables
@@ -37,6 +37,14 @@ CASES = [
     (activity.repo_name_case_conflicts, activity.REPO_NAME_CASE_CONFLICTS_SQL),
     (graph.contributor_overlap, graph.REPO_CONTRIBUTOR_OVERLAP_SQL),
     (sessions.sessions, sessions.ACTOR_SESSIONS_SQL),
+    (projects.release_cadence, projects.RELEASE_CADENCE_SQL),
+    (lambda e: projects.fork_star_ratio(e, as_of="2024-02-20"), projects.fork_star_ratio_sql("2024-02-20")),
+    (projects.contributor_churn_monthly, projects.CONTRIBUTOR_CHURN_MONTHLY_SQL),
+]
+THREAD_CASES = [
+    (threads.issue_response_times, threads.ISSUE_RESPONSE_TIMES_SQL),
+    (threads.issue_backlog_daily, threads.ISSUE_BACKLOG_DAILY_SQL),
+    (threads.pull_request_cycle_times, threads.PULL_REQUEST_CYCLE_TIMES_SQL),
 ]
 
 
@@ -55,7 +63,7 @@ def _same(df, con, sql):
 def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("stored_events", "package_lists"):
+    for t in ("stored_events", "package_lists", "thread_events"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
@@ -176,3 +184,32 @@ def test_daily_aggregates_is_a_named_view(spark, sf0001):
     configure(spark)
     df = reports.daily_aggregates(tables.stored_events(spark, sf0001))
     assert sorted(tuple(r) for r in spark.table("daily_aggregates").collect()) == sorted(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_thread_reports_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    configure(spark)
+    rows, con = tables.read_table(spark, folder, "thread_events"), _duck(folder)
+    for fn, sql in THREAD_CASES:
+        _same(fn(rows), con, sql)
+
+
+def test_reopened_issue_and_comment_before_opening(spark):
+    # Made-up rows: issue 1 is answered before and after its opening, closed and reopened.
+    def row(id, kind, at, action, number=1):
+        return (id, kind, "a/b", datetime(2024, 1, *at), f'{{"action": "{action}", "issue": {{"number": {number}}}}}')
+
+    rows = [
+        row("1", "IssueCommentEvent", (1, 1), "created"),
+        row("2", "IssuesEvent", (1, 2), "opened"),
+        row("3", "IssueCommentEvent", (1, 5), "created"),
+        row("4", "IssuesEvent", (2, 1), "closed"),
+        row("5", "IssuesEvent", (4, 1), "closed"),
+        row("6", "IssuesEvent", (4, 1), "reopened"),
+        row("7", "IssuesEvent", (4, 3), "opened", '"2"'),
+    ]
+    df = spark.createDataFrame(rows, "event_id string, event_type string, repo_name string, created_at timestamp_ntz, payload string")
+    assert [tuple(r) for r in threads.issue_response_times(df).collect()] == [("a/b", 1, 1, 3.0, 3.0)]
+    days = threads.issue_backlog_daily(df).orderBy("date").collect()
+    assert [(r.date.day, r.opened, r.closed, r.open_issues) for r in days] == [(1, 1, 0, 1), (2, 0, 1, 0), (3, 0, 0, 0), (4, 1, 1, 1)]
