@@ -13,6 +13,7 @@ before each. Those bases are prefix sums over the shards, so no task waits for a
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -26,11 +27,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.pieces import Remembered, piece_lists
+from repopulse.llm.pieces import piece_lists
 from repopulse.sources.fs import read_text, write_text
 
 # Ids handed to Spark at once when files are read.
 READ_IDS = 4_000_000
+# Pieces whose ids an encoder keeps before it starts anew.
+REMEMBERED = 800_000
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -44,21 +47,31 @@ class _Encoder:
     """Ids of texts by the ``tokenizers`` library, as bytes; a piece met again is not encoded again."""
 
     def __init__(self, spec: str, dtype: str):
+        # A task has one core, and the library would start threads for all of the machine's.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = re.compile("|".join(re.escape(t["content"]) for t in json.loads(spec)["added_tokens"]) or "(?!)")
         self.dtype = dtype
-        self.pieces = Remembered(self._ids)
+        self.pieces: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return (np.array(encoding.ids, self.dtype).tobytes() for encoding in found)
+
+    def _joined(self, pieces: list[str]) -> bytes:
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        new = list(set(pieces).difference(self.pieces))
+        self.pieces.update(zip(new, self._ids(new)))
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
     def encode(self, text: str) -> bytes:
         # The library cuts a text at special strings first, which moves the boundaries around them.
         if self.special.search(text):
-            return self._ids(text)
-        return b"".join(b"".join(map(self.pieces.__getitem__, found)) for found in piece_lists(text))
+            return next(self._ids([text]))
+        return b"".join(map(self._joined, piece_lists(text)))
 
 
 @lru_cache(2)
