@@ -16,6 +16,7 @@ from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ from repopulse.llm.merges import NEVER, Neighbours, merged
 from repopulse.llm.pieces import Remembered, piece_lists
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Pieces of text whose ids stay in memory: the last this many new ones, and up to as many before them.
+REMEMBERED = 150_000
 
 
 class ByteBPE:
@@ -41,8 +44,7 @@ class ByteBPE:
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
         self.apart = Neighbours(self._rank, Remembered(self._halves))
-        self.words = Remembered(self.encode_word)
-        self.pieces = Remembered(self._encode_piece)
+        self.pieces = Remembered(self._encode_piece, REMEMBERED)
 
     def _rank(self, a: str, b: str) -> int:
         return self.ids.get(a + b, NEVER)
@@ -81,14 +83,14 @@ class ByteBPE:
                 place -= len(taken.pop())
         return taken
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+    def _encode_piece(self, piece: str) -> bytes:
         words = (match.encode().decode("latin-1") for match in self.split.findall(piece))
-        return tuple(chain.from_iterable(map(self.words.__getitem__, words)))
+        return np.array(list(chain.from_iterable(map(self.encode_word, words))), np.int32).tobytes()
 
-    def encode(self, text: str | None) -> Iterator[list[int]]:
-        """The ids of a text in order, in lists of bounded length."""
+    def encode(self, text: str | None) -> Iterator[np.ndarray]:
+        """The ids of a text in order, in arrays of bounded length."""
         for pieces in piece_lists(text or ""):
-            yield list(chain.from_iterable(map(self.pieces.__getitem__, pieces)))
+            yield np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.bytes.__getitem__, ids))
@@ -115,7 +117,7 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: list(chain.from_iterable(codec(content).encode(text))))
+        return texts.map(lambda text: np.concatenate([np.empty(0, np.int32), *codec(content).encode(text)]))
 
     return docs.withColumn("token_ids", encode("text"))
 
@@ -132,7 +134,7 @@ def round_trip_digests(docs: DataFrame, ranks: str) -> DataFrame:
         bpe, rows = codec(content), []
         for text in texts:
             count, written, decoded = 0, hashlib.sha256(), hashlib.sha256()
-            for ids in bpe.encode(text):
+            for ids in map(np.ndarray.tolist, bpe.encode(text)):
                 written.update(((b"," if count else b"") + ",".join(map(bpe.texts.__getitem__, ids)).encode()))
                 decoded.update(bpe.decode(ids))
                 count += len(ids)
