@@ -182,9 +182,18 @@ def flat_columns(v: Column, raw: Column) -> list[Column]:
     ]
 
 
+# A string, which is kept as group 1, or the empty fraction of a number.
+WHOLE_FRACTION = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<=\d)\.0+(?![\dE])'
+
+
 def content_key(v: Column) -> Column:
-    """Digest of an event's content: keys sorted at every depth, numbers by value, no white space."""
-    return F.md5(F.to_json(v))
+    """Digest of an event's content: keys sorted at every depth, numbers by value, no white space.
+
+    A number written with an exponent is printed with a fraction, ``1e2`` as ``100.0``; whole
+    ones lose it. From 10 million on they keep their exponent and differ from plain digits.
+    """
+    text = F.to_json(v)
+    return F.md5(F.when(text.contains(".0"), F.regexp_replace(text, WHOLE_FRACTION, "$1")).otherwise(text))
 
 
 def flatten(classified: DataFrame, keep: list[str], raw: Column | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from brute import flatten as brute_flatten
 from brute import kept_lines, reason, status
@@ -161,3 +162,14 @@ def test_iso_times(spark):
 def test_file_names_without_an_hour_have_no_date(spark):
     frame = spark.createDataFrame([("landing/readme.txt",), ("a/2024-02-31-5.json.gz",), ("a/2024-03-01-5.json.gz",)], "f string")
     assert [r[0] and str(r[0]) for r in frame.select(file_date("f")).collect()] == [None, None, "2024-03-01"]
+
+
+def test_equal_numbers_have_equal_content(spark):
+    from repopulse.operators.events import content_key
+
+    # Made-up values; text that looks like a number stays as it is.
+    equal = ['{"n": 100, "s": "1.0"}', '{"s": "1.0", "n": 1e2}', '{"n": 100.0, "s": "1.0"}']
+    other = ['{"n": 100, "s": "1"}', '{"n": 100.05, "s": "1.0"}', '{"n": 1000, "s": "1.0"}', '{"n": 100, "s": "\\"1.0"}', '{"n": 100, "s": "\\"1"}']
+    rows = spark.createDataFrame([(t,) for t in equal + other], "t string")
+    keys = [r[0] for r in rows.select(content_key(F.try_parse_json("t"))).collect()]
+    assert len(set(keys[:3])) == 1 and len(set(keys)) == 1 + len(other)
