@@ -18,10 +18,12 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repopulse.llm.batches import part_rows
 from repopulse.llm.merges import NEVER, Neighbours, merged
 from repopulse.llm.pieces import Remembered, piece_lists
 
@@ -115,9 +117,16 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """
     content = read_ranks(ranks)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: np.concatenate([np.empty(0, np.int32), *codec(content).encode(text)]))
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in (texts.slice(*rows) for rows in part_rows(texts)):
+                found, ends = [np.empty(0, np.int32)], [0]
+                for text in part:
+                    ids = list(codec(content).encode(text.as_py()))
+                    found += ids
+                    ends.append(ends[-1] + sum(map(len, ids)))
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
 
     return docs.withColumn("token_ids", encode("text"))
 

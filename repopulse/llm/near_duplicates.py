@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repopulse.llm.batches import part_rows
 from repopulse.llm.components import connected_components
 from repopulse.llm.shingles import shingle_set
 from repopulse.llm.tables import Workspace, narrow_side, with_row_ids
@@ -73,9 +74,10 @@ def _band_keys(parts: np.ndarray) -> list[int]:
 def _full_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
-            marks = [(signature(s) & np.uint32(255)).astype(np.uint8).tobytes() for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(marks, pa.binary())], names=["node", "shingles", "signature"])
+            for part in (batch.slice(*rows) for rows in part_rows(batch.column("text"))):
+                sets = [shingle_set(text.as_py(), words) for text in part.column("text")]
+                marks = [(signature(s) & np.uint32(255)).astype(np.uint8).tobytes() for s in sets]
+                yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(marks, pa.binary())], names=["node", "shingles", "signature"])
 
     return run
 

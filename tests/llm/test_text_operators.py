@@ -9,10 +9,12 @@ from collections import defaultdict
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from repopulse.llm import byte_bpe, quality, sharding, token_counts, token_files
+from repopulse.llm.batches import part_rows
 from repopulse.llm.pieces import piece_lists
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,6 +77,21 @@ def test_bpe_equals_merging_and_decodes_back(texts):
         assert codec.decode(ids) == (text or "").encode()
 
 
+def test_encoded_documents_hold_the_ids_of_whole_texts(docs, texts):
+    ranks = _file("byte_bpe_multi_50k.tiktoken")
+    codec = byte_bpe.codec(byte_bpe.read_ranks(ranks))
+    got = {r.doc_id: r.token_ids for r in byte_bpe.encode_documents(docs, ranks).collect()}
+    assert got == {k: list(chain.from_iterable(codec.encode(t))) for k, t in enumerate(texts)}
+    assert byte_bpe.encode_documents(docs.limit(0), ranks).columns == [*docs.columns, "token_ids"]
+
+
+def test_parts_cover_a_batch_in_order():
+    texts = pa.array(["ab", None, "", "abcdefgh", "c", "de"])
+    assert list(part_rows(texts, 3)) == [(0, 3), (3, 1), (4, 2)]
+    assert list(part_rows(texts.slice(4), 3)) == [(0, 2)]
+    assert list(part_rows(texts[:0])) == []
+
+
 def test_pieces_give_the_text_back(texts, monkeypatch):
     from repopulse.llm import pieces
 
