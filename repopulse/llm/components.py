@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repopulse.llm.tables import Workspace
+from repopulse.llm.tables import Workspace, narrow_side
 
 
 def _lowest(edges: DataFrame, work: Workspace) -> DataFrame:
     """The lowest neighbour of each left node. Stored, so a node with very many edges can be split in the join."""
-    return work.save(edges.groupBy("a").agg(F.min("b").alias("m")))
+    return narrow_side(work.save(edges.groupBy("a").agg(F.min("b").alias("m"))))
 
 
 def _large_star(edges: DataFrame, work: Workspace) -> DataFrame:

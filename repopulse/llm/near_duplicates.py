@@ -5,7 +5,7 @@
 2. Universal hash minima of each set are banded; nodes that share a band value are candidates.
 3. Candidates are gathered into bounded blocks around the lowest node they share a band with.
    Inside a block, signatures rule out hopeless pairs and full sets decide the others. Pairs
-   that are connected already are not compared, so only a forest of links leaves a block.
+   that are connected already are not compared, and only a star for each component leaves a block.
 4. Groups too large for one block are compared block against block. Blocks that already hang
    together are not compared again; only what lies outside the group's main component is.
 """
@@ -83,16 +83,18 @@ def _full_sets(words: int):
 
 
 def _links(percent: int):
-    """Links that connect what can be connected among the rows of one block or pair of blocks."""
+    """Join what can be connected among the rows of one block or pair of blocks.
+
+    Returns links from each component known before, or node without one, to the lowest it joins.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_pylist()
-        known = table.column("component").to_pylist()
+        names = [known or node for known, node in zip(table.column("component").to_pylist(), nodes)]
         sets = [np.frombuffer(b, np.uint64) for b in table.column("shingles").to_pylist()]
         marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, MINIMA)
         sizes = np.array([len(s) for s in sets])
-        group = np.unique([k or n for k, n in zip(known, nodes)], return_inverse=True)[1]
-        found = []
+        group = np.unique(names, return_inverse=True)[1]
         for i in range(len(nodes) - 1):
             rest = slice(i + 1, None)
             near = (marks[rest] == marks[i]).mean(axis=1)
@@ -102,8 +104,10 @@ def _links(percent: int):
                 if group[i] != group[j]:
                     shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                     if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                        found.append((nodes[i], nodes[j]))
                         group[group == group[j]] = group[i]
+        heads: dict[int, bytes] = {}
+        found = [(name, heads.setdefault(g, name)) for name, g in sorted(set(zip(names, group.tolist())))]
+        found = [(name, head) for name, head in found if name != head]
         return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
 
     return run
@@ -163,7 +167,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     tiles = work.save(meets.join(other, "band").filter(apart | again).select("block", "block2").distinct())
     sides = tiles.select(F.xxhash64("block", "block2").alias("tile"), F.explode(F.array_distinct(F.array("block", "block2"))).alias("block"))
     between = linked(sides.join(second, "block").select("tile", "node", F.col("label").alias("component")))
-    final = joined if between.isEmpty() else connected_components(inside.union(between), work)
+    final = second.select("node", F.col("label").alias("component"))
+    if not between.isEmpty():
+        heads = narrow_side(connected_components(between, work).select(F.col("node").alias("component"), F.col("component").alias("head")))
+        final = work.save(final.join(heads, "component", "left").select("node", F.coalesce("head", "component").alias("component")))
 
     # The lowest document of each component, then of each row.
     of_node = nodes.join(final, "node").select("node", "component", "low_id")
