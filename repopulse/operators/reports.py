@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from repopulse.functions.expressions import day_start, pct, sql_day_start, sql_pct, top_k, weekday_position
 from repopulse.schema import DEFAULT_PACKAGES, ISSUES, PULL_REQUEST, PUSH, WATCH
 
-# The date the bundled tables are reported as of: their activity ends on 2024-04-30.
+# The date that reports over a folder of tables are made for.
 REPORT_DATE = "2024-05-01"
 
 
@@ -305,7 +305,8 @@ def package_list(spark, names=None) -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], "package_name string").distinct()
 
 
-MAX_PACKAGES = 10_000
+# Longer package lists are joined without a broadcast.
+BROADCAST_PACKAGES = 10_000
 
 
 def compare_packages(events: DataFrame, packages: DataFrame, as_of=None, span_days: int = 90, recent_days: int = 30) -> DataFrame:
@@ -313,30 +314,32 @@ def compare_packages(events: DataFrame, packages: DataFrame, as_of=None, span_da
 
     An event matches package ``p`` when ``lower(repo_name)`` is like ``%p%``, or
     ``repo_name`` is like ``%p-dev%`` or ``%plib%``; ``_`` and ``%`` in ``p`` are wildcards.
-    The package list is broadcast to a single scan of the events, after a check of its size.
+    Events are counted by repository, type and actor in a single scan before any name is matched.
     """
     packages = packages.select("package_name").distinct()
-    n = packages.count()
-    if n > MAX_PACKAGES:
-        raise ValueError(f"{n} packages: compare at most {MAX_PACKAGES} at a time")
+    patterns = F.broadcast(packages) if packages.count() <= BROADCAST_PACKAGES else packages
     p, name = F.col("package_name"), F.col("repo_name")
     match = (
         F.like(F.lower(name), F.concat(F.lit("%"), p, F.lit("%")))
         | F.like(name, F.concat(F.lit("%"), p, F.lit("-dev%")))
         | F.like(name, F.concat(F.lit("%"), p, F.lit("lib%")))
     )
-    narrow = events.select("repo_name", "event_type", "actor_login", "created_at")
-    matched = narrow.join(F.broadcast(packages), match, "inner")
-    t = F.col("event_type")
+    recent = F.count_if(F.col("created_at") >= day_start(as_of, recent_days))
+    counted = events.groupBy("repo_name", "event_type", "actor_login").agg(F.count(F.lit(1)).alias("n"), recent.alias("recent"))
+    matched = counted.join(patterns, match)
+
+    def events_of(event_type: str) -> Column:
+        return F.sum(F.when(F.col("event_type") == event_type, F.col("n")).otherwise(0))
+
     per_package = matched.groupBy("package_name").agg(
-        F.count(F.lit(1)).alias("total_events"),
+        F.sum("n").alias("total_events"),
         F.count_distinct("event_type").alias("event_types"),
         F.count_distinct("actor_login").alias("unique_contributors"),
-        F.count_if(t == PUSH).alias("push_events"),
-        F.count_if(t == WATCH).alias("star_events"),
-        F.count_if(t == ISSUES).alias("issue_events"),
-        F.count_if(t == PULL_REQUEST).alias("pr_events"),
-        F.count_if(F.col("created_at") >= day_start(as_of, recent_days)).alias("events_last_30_days"),
+        events_of(PUSH).alias("push_events"),
+        events_of(WATCH).alias("star_events"),
+        events_of(ISSUES).alias("issue_events"),
+        events_of(PULL_REQUEST).alias("pr_events"),
+        F.sum("recent").alias("events_last_30_days"),
     )
     total = F.coalesce("total_events", F.lit(0)).cast("long")
     out = packages.join(per_package, "package_name", "left").select(

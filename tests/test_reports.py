@@ -165,6 +165,9 @@ def test_packages_without_match_and_double_match(spark):
     assert got["pandas"]["total_events"] == 2 and got["numpy"]["total_events"] == 1
     p = got["polars"]
     assert (p["total_events"], p["push_events"], p["push_percentage"], p["events_per_day"]) == (0, None, None, 0.0)
+    many = reports.package_list(spark, ["pandas", *(f"package {k}" for k in range(reports.BROADCAST_PACKAGES))])
+    top = reports.compare_packages(df, many, as_of="2024-04-30").first()
+    assert (top["package_name"], top["total_events"]) == ("pandas", 2)
     comp = insights.package_composition(df, pk, as_of="2024-04-30").filter("package_name = 'pandas'").orderBy("metric_order").collect()
     assert [(r["metric"], r["value"], r["offset"]) for r in comp] == [("push_events", 1, 0), ("star_events", 1, 1), ("issue_events", 0, 2), ("pr_events", 0, 2)]
 
