@@ -47,19 +47,20 @@ def peak_times(events: DataFrame) -> DataFrame:
 
 def leaders(events: DataFrame) -> DataFrame:
     """Leading event type and leading named repository with their counts."""
+    # The least struct needs no order, so Catalyst drops the sorts of both reports.
     types = event_type_distribution(events, top_n=None)
-    t_key = F.struct(-F.col("count"), F.col("event_type").isNull(), F.col("event_type"))
-    top_type = types.agg(
-        F.min_by("event_type", t_key).alias("top_event_type"),
-        F.min_by("count", t_key).alias("top_event_count"),
-        F.min_by("percentage", t_key).alias("top_event_percentage"),
+    first = F.min(F.struct(-F.col("count"), F.col("event_type").isNull(), "event_type", "count", "percentage"))
+    top_type = types.agg(first.alias("t")).select(
+        F.col("t.event_type").alias("top_event_type"),
+        F.col("t.count").alias("top_event_count"),
+        F.col("t.percentage").alias("top_event_percentage"),
     )
     repos = top_repositories(events, top_n=None)
-    r_key = F.struct(-F.col("total_events"), F.col("repo_name"))
-    top_repo = repos.agg(
-        F.min_by("repo_name", r_key).alias("top_repo"),
-        F.min_by("total_events", r_key).alias("top_repo_events"),
-        F.min_by("unique_contributors", r_key).alias("top_repo_contributors"),
+    first = F.min(F.struct(-F.col("total_events"), "repo_name", "total_events", "unique_contributors"))
+    top_repo = repos.agg(first.alias("r")).select(
+        F.col("r.repo_name").alias("top_repo"),
+        F.col("r.total_events").alias("top_repo_events"),
+        F.col("r.unique_contributors").alias("top_repo_contributors"),
     )
     return _one_row(top_type, top_repo)
 

@@ -103,6 +103,11 @@ def test_reports_stay_in_the_jvm_and_read_narrow_columns(spark, sf001):
         assert "raw_event" not in plan and "payload" not in plan
 
 
+def test_leaders_sort_nothing(spark, sf001):
+    configure(spark)
+    assert "rangepartitioning" not in _plan(insights.leaders(tables.stored_events(spark, sf001)))
+
+
 def test_package_comparison_scans_events_once(spark, sf001):
     configure(spark)
     ev = tables.stored_events(spark, sf001)
