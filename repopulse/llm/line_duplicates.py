@@ -45,10 +45,13 @@ def _shortest(near: Column, min_words: int) -> Column:
 
 
 def repeated_lines(docs: DataFrame, work: Workspace, min_words: int = MIN_WORDS) -> DataFrame:
-    """(_row, spans) for the rows of a stored table that hold later copies: their line numbers from 0, as spans."""
+    """(_row, spans) for the rows that hold later copies: their line numbers from 0, as spans.
+
+    ``docs`` is stored with its row numbers as ``_row``.
+    """
     split = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
     filled = F.filter(split, lambda x: F.btrim(x["line"], F.lit(BLANKS)) != "")
-    lines = with_row_ids(docs.select("doc_id", "text")).select("_row", "doc_id", F.posexplode(filled).alias("at", "x"))
+    lines = docs.select("_row", "doc_id", F.posexplode(filled).alias("at", "x"))
     keyed = lines.select("_row", "doc_id", "at", "x.line_no", F.size(words(F.col("x.line"))).cast("long").alias("words"), F.xxhash64("x.line").alias("h"), F.octet_length("x.line").alias("size"))
     active = work.save(_repeated(work.save(keyed), ["h", "size"], work))
 
@@ -89,7 +92,7 @@ def repeated_lines(docs: DataFrame, work: Workspace, min_words: int = MIN_WORDS)
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The rows of a stored table as column ``doc``, their text without later copies, and ``deleted_lines``.
+    """The rows of ``docs`` as column ``doc``, their text without later copies, and ``deleted_lines``.
 
     A run of lines goes if it has ``min_words`` words or more and occurs before: in a document of
     lower doc_id (nulls first), an earlier row, or higher up. Lines without a word neither make nor
@@ -97,8 +100,9 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     A null text stays null. Repeated rows are copies like any others.
     """
     work = Workspace(docs.sparkSession, "line-duplicates")
-    spans = narrow_side(repeated_lines(docs, work, min_words))
-    rows = with_row_ids(docs).select("_row", F.struct(*docs.columns).alias("doc"))
+    numbered = work.save(with_row_ids(docs))
+    spans = narrow_side(repeated_lines(numbered, work, min_words))
+    rows = numbered.select("_row", F.struct(*docs.columns).alias("doc"))
     kept = F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.exists("spans", lambda s: i.between(s["low"], s["high"])))
     text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     deleted = F.aggregate("spans", F.lit(0), lambda n, s: n + s["high"] - s["low"] + 1)

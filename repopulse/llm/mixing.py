@@ -44,14 +44,15 @@ def fit_exponent(sources: DataFrame, max_repeats: float = MAX_REPEATS, max_entro
 
 
 def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy: float = MAX_ENTROPY, seed: int = 0) -> DataFrame:
-    """The rows of a stored table as column ``doc``, once for each ``pass`` they are in, with their ``block``.
+    """The rows of ``docs`` as column ``doc``, once for each ``pass`` they are in, with their ``block``.
 
     ``docs`` has source and text; a text's tokens are its words, one at least. Reading pass by pass,
     and each pass by ``block_order``, gives blocks in random order. Null is a source like any other.
     Repeated rows count as often as they occur.
     """
     work = Workspace(docs.sparkSession, "mixing")
-    rows = with_row_ids(docs.select("source", "text")).select("source", F.greatest(F.size(words(F.col("text"))), F.lit(1)).cast("long").alias("tokens"), F.xxhash64("_row", F.lit(seed)).alias("draw"))
+    numbered = work.save(with_row_ids(docs))
+    rows = numbered.select("source", F.greatest(F.size(words(F.col("text"))), F.lit(1)).cast("long").alias("tokens"), F.xxhash64("_row", F.lit(seed)).alias("draw"))
     rows = work.save(rows)
     sources = work.save(rows.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")))
     exponent = fit_exponent(sources, max_repeats, max_entropy)
@@ -77,7 +78,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy:
     dealt = dealt.join(cut, F.col("s").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b")), "left")
     dealt = narrow_side(work.save(dealt.select("s", "block", "block_order", "whole", F.when(F.col("left") >= F.col("tokens"), F.lit(2**63 - 1)).otherwise(F.coalesce("cut", lowest)).alias("cut"))))
 
-    out = with_row_ids(docs).select(F.struct(*docs.columns).alias("doc"), F.xxhash64("_row", F.lit(seed)).alias("draw"))
+    out = numbered.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("_row", F.lit(seed)).alias("draw"))
     out = out.join(dealt, F.col("doc.source").eqNullSafe(F.col("s")) & (F.pmod("draw", F.lit(blocks)) == F.col("block")))
     extra = ((F.col("draw") <= F.col("cut")) & (F.col("cut") > lowest)).cast("long")
     return out.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("whole") + extra)).alias("pass"), "block_order")

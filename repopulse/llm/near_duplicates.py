@@ -114,15 +114,20 @@ def _links(percent: int):
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """(_row, doc_id, n_shingles, component_id) for each row of a stored table with doc_id and text.
+    """(doc_id, n_shingles, component_id) for each row of ``docs``, which has doc_id and text.
 
     Texts link when ``100 * shared >= percent * union`` of their distinct ``words``-word
     shingles, A-Z read as a-z; a shorter text is one shingle. component_id is the lowest
     doc_id reachable over links, null ids aside. Null and wordless texts link with nothing.
-    Repeated rows and ids are rows of their own. ``_row`` is as ``with_row_ids`` gives it.
+    Repeated rows and ids are rows of their own.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
-    texts = with_row_ids(docs.select("doc_id", "text"))
+    return _grouped(work.save(with_row_ids(docs.select("doc_id", "text"))), work, words, percent).drop("_row")
+
+
+def _grouped(docs: DataFrame, work: Workspace, words: int, percent: int) -> DataFrame:
+    """``near_duplicate_groups`` of rows stored with their numbers, and these as ``_row``."""
+    texts = docs.select("_row", "doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     features = work.save(texts.mapInArrow(_features(words), f"_row long, doc_id {id_type}, n_shingles long, node binary, bands array<long>"))
     nodes = work.save(features.filter("node is not null").groupBy("node").agg(F.min("_row").alias("_row"), F.min("doc_id").alias("low_id"), F.first("n_shingles").alias("size")))
@@ -187,8 +192,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Among rows that repeat that id, the first stays. Rows without words all stay.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
-    groups = near_duplicate_groups(docs, words, percent)
+    numbered = work.save(with_row_ids(docs))
+    groups = _grouped(numbered, work, words, percent)
     wordless = groups.filter("n_shingles = 0").select("_row")
     grouped = groups.filter("n_shingles > 0").groupBy("component_id").agg(F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
     kept = narrow_side(work.save(grouped.select("_row").union(wordless)))
-    return with_row_ids(docs).join(kept, "_row", "left_semi").drop("_row")
+    return numbered.join(kept, "_row", "left_semi").drop("_row")

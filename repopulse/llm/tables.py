@@ -26,9 +26,10 @@ class Workspace:
 
 
 def with_row_ids(docs: DataFrame, name: str = "_row") -> DataFrame:
-    """Number the rows of a stored table; ids are unique, and the same in every read of it.
+    """Number the rows; ids are unique, but another evaluation of ``docs`` can give others.
 
-    They follow from file order and offsets, so ``docs`` must come straight from a table.
+    They depend on how files are split, and so on the cores that are live. To join rows by
+    number, store them with it and take both sides from what was stored.
     """
     return docs.withColumn(name, F.monotonically_increasing_id())
 

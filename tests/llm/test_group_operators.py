@@ -30,6 +30,21 @@ def stored(spark, tmp_path):
     return store
 
 
+@pytest.fixture()
+def shrinking(spark, monkeypatch):
+    """Once a step is stored, one core is left, so files are split in another way from then on."""
+    save, cores = Workspace.save, "spark.sql.leafNodeDefaultParallelism"
+
+    def save_and_shrink(work, df):
+        saved = save(work, df)
+        spark.conf.set(cores, 1)
+        return saved
+
+    monkeypatch.setattr(Workspace, "save", save_and_shrink)
+    yield lambda: spark.conf.unset(cores)
+    spark.conf.unset(cores)
+
+
 def _components(nodes, links):
     lowest = {n: n for n in nodes}
     changed = True
@@ -76,6 +91,16 @@ def test_one_row_of_each_group_stays(stored):
     assert near_duplicates.drop_near_duplicates(stored([], "doc_id long, text string")).count() == 0
 
 
+def test_rows_keep_their_numbers_when_cores_leave(stored, shrinking):
+    text = lambda k: " ".join(f"w{k}.{n}" for n in range(60))
+    docs = stored([(k, f"s{k % 9}", text(k % 40)) for k in range(60)], "doc_id long, source string, text string")
+    assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()) == list(range(40))
+    shrinking()
+    assert sorted(r.doc_id for r in line_duplicates.drop_repeated_lines(docs).collect()) == list(range(40))
+    shrinking()
+    assert {r.doc.doc_id for r in mixing.mix_sources(docs).collect()} == set(range(60))
+
+
 def _later_copies(rows, least):
     """Line numbers by row that lie in a run of ``least`` words or more that stands earlier too."""
     seen, gone = set(), defaultdict(set)
