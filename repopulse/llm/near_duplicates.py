@@ -122,11 +122,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Repeated rows and ids are rows of their own.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
-    return _grouped(work.save(with_row_ids(docs.select("doc_id", "text"))), work, words, percent).drop("_row")
+    return _grouped(work.save(with_row_ids(docs.select("doc_id", "text"))), work, words, percent).drop("_row", "component")
 
 
 def _grouped(docs: DataFrame, work: Workspace, words: int, percent: int) -> DataFrame:
-    """``near_duplicate_groups`` of rows stored with their numbers, and these as ``_row``."""
+    """``near_duplicate_groups`` of rows stored with their numbers as ``_row``, with that and ``component``.
+
+    Rows have the same component if and only if they are linked, whatever their ids; it is null without words.
+    """
     texts = docs.select("_row", "doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     features = work.save(texts.mapInArrow(_features(words), f"_row long, doc_id {id_type}, n_shingles long, node binary, bands array<long>"))
@@ -180,21 +183,22 @@ def _grouped(docs: DataFrame, work: Workspace, words: int, percent: int) -> Data
     # The lowest document of each component, then of each row.
     of_node = nodes.join(final, "node").select("node", "component", "low_id")
     lowest = work.save(of_node.groupBy("component").agg(F.min("low_id").alias("component_id")))
-    named = of_node.join(lowest, "component").select("node", "component_id")
-    alone = nodes.join(final, "node", "left_anti").select("node", F.col("low_id").alias("component_id"))
+    named = of_node.join(lowest, "component").select("node", "component", "component_id")
+    alone = nodes.join(final, "node", "left_anti").select("node", F.col("node").alias("component"), F.col("low_id").alias("component_id"))
     named = work.save(named.union(alone))
-    return features.select("_row", "doc_id", "n_shingles", "node").join(named, "node", "left").select("_row", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return features.select("_row", "doc_id", "n_shingles", "node").join(named, "node", "left").select("_row", "doc_id", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, the one with the lowest doc_id.
 
-    Among rows that repeat that id, the first stays. Rows without words all stay.
+    Among rows that repeat that id, the first stays. Rows without words all stay. Ids only choose
+    within a group: different texts stay even if they share an id or have none.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
     numbered = work.save(with_row_ids(docs))
     groups = _grouped(numbered, work, words, percent)
     wordless = groups.filter("n_shingles = 0").select("_row")
-    grouped = groups.filter("n_shingles > 0").groupBy("component_id").agg(F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
+    grouped = groups.filter("n_shingles > 0").groupBy("component").agg(F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
     kept = narrow_side(work.save(grouped.select("_row").union(wordless)))
     return numbered.join(kept, "_row", "left_semi").drop("_row")

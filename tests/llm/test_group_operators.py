@@ -91,6 +91,13 @@ def test_one_row_of_each_group_stays(stored):
     assert near_duplicates.drop_near_duplicates(stored([], "doc_id long, text string")).count() == 0
 
 
+def test_different_texts_stay_under_null_and_repeated_ids(stored):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(30))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (7, text("c")), (7, text("d")), (7, text("e")), (8, text("e")), (None, text("e"))]
+    kept = near_duplicates.drop_near_duplicates(stored(rows, "doc_id long, text string"))
+    assert Counter((r.doc_id, r.text[0]) for r in kept.collect()) == Counter([(None, "a"), (None, "b"), (7, "c"), (7, "d"), (7, "e")])
+
+
 def test_rows_keep_their_numbers_when_cores_leave(stored, shrinking):
     text = lambda k: " ".join(f"w{k}.{n}" for n in range(60))
     docs = stored([(k, f"s{k % 9}", text(k % 40)) for k in range(60)], "doc_id long, source string, text string")
