@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from repopulse.llm import chat, line_duplicates, mixing, near_duplicates
 from repopulse.llm.components import connected_components
 from repopulse.llm.embedding_duplicates import embedding_groups
@@ -152,6 +153,18 @@ def test_mixing_keeps_every_document_and_both_limits(stored):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_are_encoded_in_the_order_they_are_dealt(spark, stored):
+    docs = stored([(k, "small" if k % 4 == 0 else "big", f"words of {k}") for k in range(400)], "doc_id long, source string, text string")
+    mixed = Workspace(spark, "test").save(corpus_pipeline.mix(spark, docs, ""))
+    block = {r.doc_id: r.block_order for r in mixed.collect()}
+    encoded = corpus_pipeline.encode(spark, mixed, "")
+    ids = [r.doc_id for r in encoded.collect()]
+    assert encoded.columns == [*docs.columns, "token_ids"] and len(ids) > 400
+    for dealt in (ids[:400], ids[400:]):
+        places = [block[k] for k in dealt]
+        assert len(set(dealt)) == len(dealt) and places == sorted(places)
+
+
 def test_embedding_links_equal_all_pairs(stored):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(12, 32))
