@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm import byte_bpe, chat, embedding_duplicates, line_duplicates, mixing, near_duplicates, quality, sharding, token_counts, token_files
+from repopulse.llm import byte_bpe, chat, embedding_duplicates, line_duplicates, mixing, near_duplicates, quality, sharding, token_counts, token_files, url_filter
 from repopulse.session import new_run_dir
 from repopulse.sources.tables import read_table
 
@@ -71,3 +71,18 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of each pass over the mixed sources, by block."""
     return mixing.mix_sources(read_table(spark, folder, "documents")).select("doc.doc_id", "doc.source", "pass", "block_order")
+
+
+# Sites whose pages are wanted or not, whatever their words.
+SITE_RULES = (
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by site rules or else by its words."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), SITE_RULES)
