@@ -1,39 +1,26 @@
-"""Numbering rows 1, 2, 3, ... in a total order without gathering them into one task."""
+"""Numbering rows 1, 2, 3, ... in a total order without gathering or sorting them all."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Limits up to this many rows are taken with a top-k, whose final merge runs in one task.
-SMALL_LIMIT = 10_000
+def rank_in_groups(df: DataFrame, group: list[str], order: list[str], n: int | None, name: str = "rank") -> DataFrame:
+    """The first ``n`` rows by ``group`` and then ``order`` (all rows when ``n`` is None), numbered from 1.
 
-
-def rank_in_order(df: DataFrame, order: list[str], n: int | None, name: str = "rank") -> DataFrame:
-    """The first ``n`` rows by ``order`` (all rows when ``n`` is None), numbered from 1.
-
-    With a small limit, only ``n`` rows reach the numbering window. Otherwise the rows are
-    range-sorted and checkpointed, each partition is counted, and a row's number is its
-    partition's offset plus its position inside the partition; only one count per
-    partition comes to the driver.
+    ``group`` must split the rows into many groups of bounded size, such as files. Their counts tell
+    where each begins and which ones the first ``n`` rows reach into; only those are sorted,
+    each on its own.
     """
-    if n is not None and n <= SMALL_LIMIT:
-        top = df.orderBy(*order).limit(n)
-        return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    # A large limit would send n rows from every partition to one task; number all rows
-    # across the cluster instead and keep the first n.
-    # Persisted first, so the checkpoint writes the sorted rows instead of sorting again.
-    sorted_rows = df.orderBy(*order).persist(StorageLevel.MEMORY_AND_DISK)
-    ordered = sorted_rows.checkpoint()
-    sorted_rows.unpersist()
-    indexed = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # One row per partition: small by construction.
-    numbered = indexed.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
-    ranked = numbered.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long")).drop(
-        "_pid", "_mid", "_offset", "_first"
-    )
+    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    # One row for each group.
+    before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    starts = starts.select(*[F.col(g).alias(f"_{g}") for g in group], "_start")
+    if n is not None:
+        starts = starts.filter(F.col("_start") < n)
+    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in group]
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    ranked = df.join(starts, same).withColumn(name, (F.col("_start") + place).cast("long")).select(*df.columns, name)
     return ranked if n is None else ranked.filter(F.col(name) <= n)

@@ -11,13 +11,15 @@ Reports that cut by date use :data:`REPORT_DATE`, the day after the bundled acti
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.operators import activity, approx, events, graph, insights, projects, reports, sessions, threads, trends
 from repopulse.operators.reports import REPORT_DATE
 from repopulse.plans import ingest
-from repopulse.session import configure, new_run_dir
+from repopulse.session import configure, materialize, new_run_dir
 from repopulse.sources import archive, feed, ledger, store, tables
 
 ARCHIVE_SELECT_DATE = "2024-04-30"
@@ -290,7 +292,8 @@ def archive_hour_coverage(spark, folder):
 
 # -- loads -----------------------------------------------------------------------------------
 def _open_store(spark, folder, run):
-    return store.EventStore(spark, f"{run}/events").create(tables.stored_events(spark, folder))
+    """An event table of this run's own over the stored one, which is neither copied nor changed."""
+    return store.EventStore(spark, f"{run}/events").adopt(f"{folder.rstrip('/')}/stored_events.parquet")
 
 
 def events_table_read(spark, folder):
@@ -335,14 +338,29 @@ def feed_fetch_audit(spark, folder):
 
 
 def collect_events_to_target(spark, folder):
-    lines = _lines(spark, folder)
-    kept, _ = ingest.archive_batch(events.assess_lines(lines))
+    run = new_run_dir(spark, "collect")
+    kept, _ = ingest.archive_batch(materialize(events.assess_lines(_lines(spark, folder)), f"{run}/assessed"))
     pages = tables.read_table(spark, folder, "feed_pages")
     watch = tables.read_table(spark, folder, "watch_repos")
     feed_kept, _ = ingest.feed_batch(pages, watch)
     return ingest.collect_to_target(kept, feed_kept, n=50_000)
 
 
+def collect_hours_to_target(spark, folder):
+    """Events of the peak hours of three days, and of further hours while there are fewer than 50,000."""
+    read = partial(archive.select_hours, _lines(spark, folder))
+    return ingest.collect_hours(read, new_run_dir(spark, "hours"), as_of=ARCHIVE_SELECT_DATE)
+
+
+def reprocess_stored_events(spark, folder):
+    """The event table after every row was derived anew from its raw event."""
+    configure(spark)
+    run = new_run_dir(spark, "reprocess")
+    table = _open_store(spark, folder, run)
+    ingest.reprocess_events(spark, table, run)
+    return table.read()
+
+
 def resume_interrupted_load(spark, folder):
     run = new_run_dir(spark, "resume")
     table = _open_store(spark, folder, run)
@@ -360,9 +378,12 @@ def load_progress_report(spark, folder):
 
 def replay_raw_snapshot(spark, folder):
     run = new_run_dir(spark, "snapshot")
-    kept, _ = ingest.archive_batch(events.assess_lines(_lines(spark, folder)))
-    path = ingest.write_snapshot(kept, f"{run}/raw")
-    return ingest.read_snapshot(spark, path)
+    assessed = materialize(events.assess_lines(_lines(spark, folder)).withColumn("row", F.monotonically_increasing_id()), f"{run}/assessed")
+    ok = assessed.filter("status = 'ok'")
+    kept = events.dedup_content(ok.select("content_key", *events.ARCHIVE_ORDER, "row"))
+    path = ingest.write_snapshot(ok.join(kept.select("row"), "row", "left_semi"), f"{run}/raw")
+    event_id = F.try_variant_get(F.try_parse_json("line"), "$.id", "string").alias("event_id")
+    return ingest.read_snapshot(spark, path).select(event_id, F.col("line").alias("raw_event"))
 
 
 # -- whole runs ------------------------------------------------------------------------------

@@ -123,22 +123,8 @@ def status_of(reason: Column) -> Column:
     return cases.otherwise(status)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame over the default parallelism when its scan gives fewer partitions.
-
-    Parsing is CPU-bound; a small input in one or two Parquet row groups would otherwise
-    be parsed by one or two cores. Inputs with enough partitions are left as they are, so
-    large loads pay no extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def classify_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add ``_v`` (the parsed line), ``reason`` and ``status`` to each raw line."""
-    lines = spread(lines)
     t = F.col(text)
     # The parse is the output of a one-row generator: filters on the status are then kept
     # above it, instead of being pushed down with the parse inlined into every check.
@@ -182,18 +168,28 @@ def flat_columns(v: Column, raw: Column) -> list[Column]:
     ]
 
 
-# A string, which is kept as group 1, or the empty fraction of a number.
-WHOLE_FRACTION = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<=\d)\.0+(?![\dE])'
+# JSON text as Spark prints it, in parts: strings, numbers and what stands between them.
+_PARTS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?\d+(?:\.\d+)?(?:E-?\d+)?|[^"\d-]+'
+# A number with a fraction or an exponent; only those have more than one spelling.
+_SPELLED = r"[\[:,]-?\d+[.E]"
 
 
-def content_key(v: Column) -> Column:
-    """Digest of an event's content: keys sorted at every depth, numbers by value, no white space.
+def _plain_number(text: Column) -> Column:
+    """A printed number without needless zeros: digits alone if it is whole, else digits and an exponent."""
+    part = lambda pattern: F.regexp_extract(text, pattern, 1)
+    fraction = part(r"\.(\d+)")
+    digits = F.ltrim(F.concat(part(r"^-?(\d+)"), fraction), F.lit("0"))
+    kept = F.rtrim(digits, F.lit("0"))
+    exponent = F.coalesce(part(r"E(-?\d+)").try_cast("int"), F.lit(0)) - F.length(fraction) + F.length(digits) - F.length(kept)
+    size = F.when(exponent >= 0, F.concat(kept, F.repeat(F.lit("0"), exponent))).otherwise(F.concat(kept, F.lit("E"), exponent))
+    return F.when(kept == "", "0").otherwise(F.concat(part("^(-?)"), size))
 
-    A number written with an exponent is printed with a fraction, ``1e2`` as ``100.0``; whole
-    ones lose it. From 10 million on they keep their exponent and differ from plain digits.
-    """
+
+def content_key(v: Column) -> Column:
+    """Digest of an event's content: keys sorted at every depth, numbers by value, no white space."""
     text = F.to_json(v)
-    return F.md5(F.when(text.contains(".0"), F.regexp_replace(text, WHOLE_FRACTION, "$1")).otherwise(text))
+    parts = F.transform(F.regexp_extract_all(text, F.lit(_PARTS), F.lit(0)), lambda part: F.when(part.rlike(r"^-?\d.*[.E]"), _plain_number(part)).otherwise(part))
+    return F.md5(F.when(text.rlike(_SPELLED), F.array_join(parts, "")).otherwise(text))
 
 
 def flatten(classified: DataFrame, keep: list[str], raw: Column | None = None) -> DataFrame:

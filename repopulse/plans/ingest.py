@@ -1,20 +1,25 @@
 """Batch loads into the event table: archive hours, repository feed, collection to a target,
-restart of a stopped load and replay of a raw snapshot."""
+repeated and restarted loads of landed files, raw snapshots and reprocessing of the table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.ranking import rank_in_order
+from repopulse.functions.expressions import calendar_columns
+from repopulse.functions.ranking import rank_in_groups
 from repopulse.operators.events import (
     ARCHIVE_ORDER,
     accepted,
     assess_lines,
+    classify_lines,
     classify_values,
     dedup_content,
+    flat_columns,
     flatten,
     last_arrivals,
     rejects,
@@ -23,7 +28,7 @@ from repopulse.operators.events import (
 from repopulse.operators.reports import quality_summary
 from repopulse.schema import EVENT_COLUMNS
 from repopulse.session import configure, materialize, run_time
-from repopulse.sources.archive import read_text_lines
+from repopulse.sources.archive import landed_files, read_landed_files, scan_events, write_landed_files
 from repopulse.sources.feed import page_elements, watched
 from repopulse.sources.ledger import LoadLedger, latest_attempts
 from repopulse.sources.store import EventStore, UpsertResult
@@ -41,10 +46,10 @@ class LoadReport:
     profile: DataFrame
 
 
-def to_table_rows(flat: DataFrame, processed_at) -> DataFrame:
-    """Flat events stamped with one load time, as event-table rows."""
+def to_table_rows(flat: DataFrame, processed_at, *others: str) -> DataFrame:
+    """Flat events stamped with one load time, as event-table rows; columns named in ``others`` stay."""
     stamp = F.lit(processed_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    return flat.withColumn("processed_at", stamp).select(*EVENT_COLUMNS)
+    return flat.withColumn("processed_at", stamp).select(*EVENT_COLUMNS, *others)
 
 
 def archive_batch(assessed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,31 +59,38 @@ def archive_batch(assessed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, batch
 
 
-def write_snapshot(kept: DataFrame, folder: str) -> str:
-    """Save accepted raw events unchanged as gzip JSON lines under ``folder/<run time>``."""
+def write_snapshot(lines: DataFrame, folder: str) -> str:
+    """Save (file_name, line_no, line) unchanged under ``folder/<run time>``, each landed file under its own name.
+
+    The archive reader reads the snapshot like any landing folder, so it can be loaded again.
+    """
     path = f"{folder}/{run_time().strftime('%Y-%m-%dT%H%M%S')}"
-    kept.select(F.col("raw_event").alias("value")).write.option("compression", "gzip").text(path)
+    write_landed_files(lines, path)
     return path
 
 
 def ingest_archive(spark: SparkSession, lines: DataFrame, store: EventStore, run_dir: str, snapshot: bool = True) -> LoadReport:
     """Landed archive lines to validated, de-duplicated, flattened events upserted into ``store``.
 
-    Writes the rejected lines to ``run_dir/quarantine``, the accepted raw events to
-    ``run_dir/raw`` and the post-load profile to ``run_dir/profile``.
+    Writes lines per status to ``run_dir/status_counts``, the rejected lines to
+    ``run_dir/quarantine``, the accepted raw events to ``run_dir/raw`` and the post-load profile to
+    ``run_dir/profile``. Which lines win is decided on their keys alone; their events are then
+    fetched once, for the table.
     """
     configure(spark)
-    assessed = materialize(assess_lines(lines), f"{run_dir}/assessed")
-    counts = status_counts(assessed)
+    numbered = assess_lines(lines).withColumn("row", F.monotonically_increasing_id())
+    assessed = materialize(numbered, f"{run_dir}/assessed")
+    counts = materialize(status_counts(assessed), f"{run_dir}/status_counts")
     quarantine = f"{run_dir}/quarantine"
     rejects(assessed).write.parquet(quarantine)
-    kept = materialize(dedup_content(accepted(assessed)), f"{run_dir}/kept")
-    batch = last_arrivals(kept, "event_id", ARCHIVE_ORDER)
-    snap = write_snapshot(kept, f"{run_dir}/raw") if snapshot else None
-    result = store.upsert(to_table_rows(batch, run_time()))
-    profile = quality_summary(store.read())
-    profile.write.parquet(f"{run_dir}/profile")
-    return LoadReport(counts, quarantine, snap, result, spark.read.parquet(f"{run_dir}/profile"))
+    events = assessed.filter("status = 'ok'")
+    kept = materialize(dedup_content(events.select("content_key", *ARCHIVE_ORDER, "row", "event_id", "month")), f"{run_dir}/kept")
+    last = materialize(last_arrivals(kept, "event_id", ARCHIVE_ORDER).select("event_id", "month", "row"), f"{run_dir}/last")
+    snap = write_snapshot(events.join(kept.select("row"), "row", "left_semi"), f"{run_dir}/raw") if snapshot else None
+    batch = events.withColumnRenamed("line", "raw_event").join(last.select("row"), "row", "left_semi")
+    result = store.upsert(to_table_rows(batch, run_time()), ids=last.select("event_id", "month"))
+    profile = materialize(quality_summary(store.read()), f"{run_dir}/profile")
+    return LoadReport(counts, quarantine, snap, result, profile)
 
 
 # -- repository feed ------------------------------------------------------------------------
@@ -120,70 +132,115 @@ def ingest_feed(spark: SparkSession, pages: DataFrame, watch: DataFrame, store:
 # -- collection to a target ----------------------------------------------------------------
 def collect_to_target(archive_kept: DataFrame, feed_kept: DataFrame, n: int | None = 50_000) -> DataFrame:
     """At most ``n`` events: archive events first in arrival order, feed events fill the shortfall."""
-    a = archive_kept.select(
-        F.lit(0).alias("_src"),
-        F.col("file_hour").alias("_t"),
-        F.col("file_name").alias("_s"),
-        F.col("line_no").cast("long").alias("_a"),
-        F.lit(0).cast("long").alias("_b"),
-        F.lit("archive").alias("source"),
-        "event_id",
-        "raw_event",
-    )
-    f = feed_kept.select(
-        F.lit(1).alias("_src"),
-        F.col("fetched_at").alias("_t"),
-        F.col("repo_name_fetched").alias("_s"),
-        F.col("page").cast("long").alias("_a"),
-        F.col("position").cast("long").alias("_b"),
-        F.lit("feed").alias("source"),
-        "event_id",
-        "raw_event",
-    )
-    ranked = rank_in_order(a.unionByName(f), ["_src", "_t", "_s", "_a", "_b"], n, "arrival_rank")
-    return ranked.select("arrival_rank", "source", "event_id", "raw_event")
-
-
-# -- restart of a stopped load --------------------------------------------------------------
-def files_to_load(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Archive files whose latest ledger attempt is not done (files without attempts included)."""
+    none = F.lit(0).cast("long")
+    event = ["event_id", "raw_event"]
+    archived = archive_kept.select(F.lit("archive").alias("source"), F.col("file_hour").alias("time"), F.col("file_name").alias("name"), F.col("line_no").cast("long").alias("a"), none.alias("b"), *event)
+    fed = feed_kept.select(F.lit("feed").alias("source"), F.col("fetched_at").alias("time"), F.col("repo_name_fetched").alias("name"), F.col("page").cast("long").alias("a"), F.col("position").cast("long").alias("b"), *event)
+    # "archive" sorts before "feed". A file, or the pages of one fetch, is numbered in one task.
+    ranked = rank_in_groups(archived.unionByName(fed), ["source", "time", "name"], ["a", "b"], n, "arrival_rank")
+    return ranked.select("arrival_rank", "source", *event)
+
+
+def collect_hours(read_hours: Callable[..., DataFrame], run_dir: str, as_of, days: int = 3, hours=(12, 15, 18), extra_hours=(10, 11, 13, 14), target: int = 50_000) -> DataFrame:
+    """Events of the preferred hours of recent days, and of further hours of the last day while there are fewer than ``target``.
+
+    ``read_hours(as_of=, days=, hours=)`` gives the lines of the chosen hour files. An hour counts whole, and
+    the files of one that isn't needed are never read. Returns file_name, line_no, file_hour, source
+    (preferred or extra) and event; the events are saved as a snapshot under ``run_dir/raw``, too.
+    """
+    def take(source: str, name: str, days: int, hours) -> DataFrame:
+        found = scan_events(read_hours(as_of=as_of, days=days, hours=hours))
+        return materialize(found.select("file_name", "line_no", "file_hour", F.lit(source).alias("source"), "event"), f"{run_dir}/{name}")
+
+    taken = [take("preferred", "preferred", days, hours)]
+    count = taken[0].count()
+    for hour in dict.fromkeys(h for h in extra_hours if h not in hours):
+        if count >= target:
+            break
+        taken.append(take("extra", f"extra-{hour}", 1, (hour,)))
+        count += taken[-1].count()
+    events = reduce(DataFrame.union, taken)
+    write_snapshot(events.withColumnRenamed("event", "line"), f"{run_dir}/raw")
+    return events
+
+
+# -- loads that know what was loaded before -------------------------------------------------
+def files_to_load(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The archive files in ``files`` whose latest ledger attempt is not done (files without attempts included)."""
     done = latest_attempts(ledger).filter(F.col("status") == "done").select("file_name")
-    return lines.select("file_name").distinct().join(done, "file_name", "left_anti")
+    return files.select("file_name").distinct().join(done, "file_name", "left_anti")
 
 
-def resume_load(spark: SparkSession, lines: DataFrame, ledger: LoadLedger, store: EventStore, run_dir: str, run_id: int) -> LoadReport | None:
-    """Load only the files not yet done, recording each attempt as running, then done."""
+def _load_files(spark: SparkSession, files: DataFrame, read: Callable[[list[str]], DataFrame], ledger: LoadLedger, store: EventStore, run_dir: str, run_id: int) -> LoadReport | None:
+    """Load what ``read`` gives for the names of the files not yet done, recording each attempt as running, then done."""
     configure(spark)
-    todo = files_to_load(lines, ledger.read())
-    pending = lines.join(todo, "file_name", "left_semi")
-    started = ledger.start(todo, run_id)
-    if started == 0:
+    todo = materialize(files_to_load(files, ledger.read()), f"{run_dir}/files")
+    # One name for each landed hour: the scan takes them as a list, so that other files aren't opened.
+    names = [r.file_name for r in todo.collect()]
+    if not names:
         return None
-    report = ingest_archive(spark, pending, store, run_dir)
-    per_file = pending.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_read"))
-    ledger.finish(per_file, run_id)
+    ledger.start(todo, run_id)
+    report = ingest_archive(spark, read(names), store, run_dir)
+    lines = spark.read.parquet(f"{run_dir}/assessed").groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_read"))
+    # A file without lines is done, too.
+    ledger.finish(todo.join(lines, "file_name", "left").select("file_name", F.coalesce("lines_read", F.lit(0)).alias("lines_read")), run_id)
     return report
 
 
-# -- replay of a raw snapshot ---------------------------------------------------------------
+def resume_load(spark: SparkSession, lines: DataFrame, ledger: LoadLedger, store: EventStore, run_dir: str, run_id: int) -> LoadReport | None:
+    """Load only the files of a table of lines that are not yet done; None if there are none."""
+    return _load_files(spark, lines, lambda names: lines.filter(F.col("file_name").isin(names)), ledger, store, run_dir, run_id)
+
+
+def load_landed(spark: SparkSession, root: str, ledger: LoadLedger, store: EventStore, run_dir: str, run_id: int) -> LoadReport | None:
+    """Load the hour files that landed under ``root`` since the last run; None if there are none.
+
+    Made to be run again and again over one landing folder, ledger and event table. A run that
+    stopped half-way left its files undone, so the next one takes them again.
+    """
+    return _load_files(spark, landed_files(spark, root), lambda names: read_landed_files(spark, root, only=names), ledger, store, run_dir, run_id)
+
+
+# -- replay and reprocessing ----------------------------------------------------------------
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Events saved by :func:`write_snapshot`: (event_id, raw_event)."""
+    """The lines saved by :func:`write_snapshot`, as (file_name, line_no, line), under the names of their landed files."""
+    configure(spark)
+    # Landed names have a landing folder, a collector's folder and a file.
+    lines = read_landed_files(spark, path, folders="*/*")
+    return lines.withColumn("file_name", F.regexp_replace("file_name", "^[^/]*/", ""))
+
+
+def reprocess_events(spark: SparkSession, store: EventStore, run_dir: str) -> DataFrame:
+    """Derive every row of the event table anew from its raw event, after parsing rules have changed.
+
+    A row whose raw event isn't accepted, or has another id, stays as it is. Those rows are returned
+    with the ``reason`` and kept in ``run_dir/set_aside``.
+    """
     configure(spark)
-    lines = read_text_lines(spark, path)
-    return lines.select(
-        F.try_variant_get(F.try_parse_json("line"), "$.id", "string").alias("event_id"), F.col("line").alias("raw_event")
-    )
+    stored = store.read(load_no=True)
+    judged = classify_lines(stored.select(F.struct("*").alias("old"), F.col("raw_event").alias("line")))
+    new = F.struct(*flat_columns(F.col("_v"), F.col("line")))
+    judged = judged.select("old", "reason", F.when(F.col("status") == "ok", new).alias("new"))
+    other = F.when(F.col("reason").isNull() & (F.col("new.event_id") != F.col("old.event_id")), "other_id")
+    judged = materialize(judged.withColumn("reason", F.coalesce("reason", other)), f"{run_dir}/judged")
+    derived = judged.filter("reason is null").select("new.*", "old.load_no").select("*", *calendar_columns("created_at"))
+    aside = judged.filter("reason is not null")
+    store.rewrite(to_table_rows(derived, run_time(), "load_no").unionByName(aside.select("old.*")))
+    return materialize(aside.select("old.*", "reason"), f"{run_dir}/set_aside")
 
 
 __all__ = [
     "LoadReport",
     "archive_batch",
+    "collect_hours",
     "collect_to_target",
     "feed_batch",
     "files_to_load",
     "ingest_archive",
     "ingest_feed",
+    "load_landed",
     "read_snapshot",
+    "reprocess_events",
     "resume_load",
     "to_table_rows",
     "write_snapshot",

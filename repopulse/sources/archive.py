@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from datetime import timedelta
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.expressions import _as_date, file_date, file_hour, file_hour_of_day
 from repopulse.operators.events import complete_json
+from repopulse.session import materialize
+from repopulse.sources.fs import file_store
 
 
 def _scan(spark: SparkSession, base: str, folders: str, names: str) -> DataFrame:
@@ -17,39 +26,95 @@ def _scan(spark: SparkSession, base: str, folders: str, names: str) -> DataFrame
     return spark.read.option("pathGlobFilter", names).text(f"{base}/{folders}")
 
 
-def read_landed_files(spark: SparkSession, root: str, folders: str = "*", names: str = "*.json.gz") -> DataFrame:
+def landed_name(path: Column, levels: int) -> Column:
+    """A file's path from the landing folder's own name on; it lies ``levels`` folders below that folder."""
+    # File paths come URL-encoded, with a plus sign as it is.
+    name = F.substring_index(path, "/", -(levels + 2))
+    return F.when(name.contains("%"), F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+
+
+def landed_files(spark: SparkSession, root: str, folders: str = "*", names: str = "*.json.gz") -> DataFrame:
+    """(file_name) of each file in the collector folders under ``root``; the files aren't opened."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", names).load(f"{root.rstrip('/')}/{folders}")
+    return listed.select(landed_name(F.col("_metadata.file_path"), folders.count("/") + 1).alias("file_name"))
+
+
+def read_landed_files(spark: SparkSession, root: str, folders: str = "*", names: str = "*.json.gz", only: list[str] | None = None) -> DataFrame:
     """Read gzip JSON-line hour files in the collector folders under ``root`` as
     (file_name, line_no, line).
 
     ``file_name`` is the path below ``root``'s parent, e.g. ``landing/c000/2024-02-01-7.json.gz``
-    for root ``.../landing``. Gzip files are never split, so each file is read in order by
-    one task and the scan's row ids number its lines.
+    for root ``.../landing``. With ``only``, other files are skipped without being opened.
     """
-    base = root.rstrip("/")
-    raw = _scan(spark, base, folders, names).select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_rid")
-    )
-    return lines_from_scan(raw, base)
-
-
-def lines_from_scan(raw: DataFrame, base: str) -> DataFrame:
-    parent = base.rsplit("/", 1)[0] + "/" if "/" in base else ""
-    root_name = base.rsplit("/", 1)[-1]
-    # Keep the file's path from the root folder's name on: scheme and parent folders go.
-    rel = F.regexp_extract("_path", rf"({root_name}/.*)$", 1)
-    rel = F.when(rel != "", rel).otherwise(F.regexp_replace("_path", "^" + parent, ""))
-    order = Window.partitionBy("file_name").orderBy("_rid")
-    return raw.withColumn("file_name", rel).select(
-        "file_name", F.row_number().over(order).cast("long").alias("line_no"), "line"
-    )
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read any folder of (possibly gzip) text files as (file_name, line_no, line)."""
-    raw = spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_rid")
-    )
-    return lines_from_scan(raw, path.rstrip("/"))
+    base, levels = root.rstrip("/"), folders.count("/") + 1
+    scan = _scan(spark, base, folders, names)
+    if only is not None:
+        scan = scan.filter(landed_name(F.col("_metadata.file_path"), levels).isin(only))
+    return lines_from_scan(scan.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path")), levels)
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each file; those of one file follow each other."""
+    last, count = None, 0
+    for batch in batches:
+        names = batch.column("file_name")
+        if not len(names):
+            continue
+        starts = np.flatnonzero(np.concatenate([[True], pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)]))
+        lengths = np.diff([*starts, len(names)])
+        line_no = np.arange(1, len(names) + 1) - np.repeat(starts, lengths)
+        if names[0].as_py() == last:
+            line_no[: lengths[0]] += count
+        last, count = names[-1].as_py(), int(line_no[-1])
+        yield pa.RecordBatch.from_arrays([names, pa.array(line_no), batch.column("line")], names=["file_name", "line_no", "line"])
+
+
+def lines_from_scan(raw: DataFrame, levels: int = 1) -> DataFrame:
+    """Number the scanned lines (``line`` and ``_path``) of files ``levels`` folders below the landing folder.
+
+    Gzip files are never split, so one task reads a file in order and can count its lines; the text isn't shuffled.
+    """
+    return raw.select(landed_name(F.col("_path"), levels).alias("file_name"), "line").mapInArrow(_numbered, "file_name string, line_no long, line string")
+
+
+def _write_files(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = file_store(root)
+        name = out = hidden = None
+        counts: dict[str, int] = {}
+
+        def close() -> None:
+            # A file gets its name when it is whole, so a task that is run again leaves no half of one.
+            if out:
+                out.close()
+                store.move(hidden, f"{base}/{name}")
+
+        for batch in batches:
+            names, lines = batch.column("file_name").to_pylist(), batch.column("line").to_pylist()
+            for file_name, run_ in groupby(zip(names, lines), itemgetter(0)):
+                if file_name != name:
+                    close()
+                    name, folder = file_name, f"{base}/{file_name}".rsplit("/", 1)[0]
+                    store.create_dir(folder)
+                    hidden = f"{folder}/_{uuid.uuid4().hex}"
+                    out = store.open_output_stream(hidden, compression="gzip")
+                texts = [(line or "") + "\n" for _, line in run_]
+                out.write("".join(texts).encode())
+                counts[name] = counts.get(name, 0) + len(texts)
+        close()
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["file_name", "lines"])
+
+    return run
+
+
+def write_landed_files(lines: DataFrame, root: str) -> DataFrame:
+    """Write (file_name, line_no, line) as gzip files under ``root``, one for each file_name, in order of line_no.
+
+    Tasks write the files, for which ``root`` must be a folder that all of them share. Returns
+    (file_name, lines) of the files written, which is kept in ``root/_written``, too.
+    """
+    by_file = lines.select("file_name", "line_no", "line").repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    return materialize(by_file.mapInArrow(_write_files(root), "file_name string, lines long"), f"{root}/_written/{uuid.uuid4().hex}")
 
 
 def scan_events(lines: DataFrame) -> DataFrame:
@@ -98,11 +163,9 @@ def read_landed_hours(
     The choice is a filter on the file path applied before lines are numbered, so Spark
     skips the other files entirely instead of reading and discarding them.
     """
-    base = root.rstrip("/")
-    scan = _scan(spark, base, folders, names)
+    scan = _scan(spark, root.rstrip("/"), folders, names)
     chosen = scan.filter(hour_chosen(F.col("_metadata.file_path"), as_of, days, hours))
-    raw = chosen.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_rid"))
-    return lines_from_scan(raw, base)
+    return lines_from_scan(chosen.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path")), folders.count("/") + 1)
 
 
 def cap_lines(lines: DataFrame, n: int = 50_000) -> DataFrame:

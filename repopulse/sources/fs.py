@@ -1,7 +1,10 @@
-"""Small file-system calls through Hadoop's FileSystem, so paths on any cluster store work."""
+"""Small file-system calls: the driver's through Hadoop's FileSystem, those of tasks through Arrow's."""
 
 from __future__ import annotations
 
+import re
+
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +49,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def file_store(folder: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system of a folder's path or URI and the folder's path in it, for use inside tasks."""
+    if re.match(r"file:/+|/", folder):
+        return arrow_fs.LocalFileSystem(), re.sub(r"^file:/+", "/", folder).rstrip("/")
+    store, path = arrow_fs.FileSystem.from_uri(folder)
+    return store, path.rstrip("/")

@@ -5,6 +5,9 @@ Layout under the table folder::
     run=<run_id>/month=<YYYY-MM>/part-*.parquet   data written by one load
     _commits/<version>.json                        which run holds each live month
 
+A table that exists already can be adopted where it lies: its rows are read in place, until a load
+rewrites their month. Each row carries the number of the load that wrote it, 0 if none did.
+
 A load rewrites only the months it touches: months that gain rows and months whose rows
 are replaced by versions in another month. Files are never changed or removed, so a
 failed load leaves the last committed version intact, readers always see whole loads,
@@ -19,6 +22,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +32,13 @@ from repopulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from repopulse.session import materialize, run_time
 from repopulse.sources import fs
 
-_READ_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("run", T.StringType())])
+LOAD_NO = "load_no"
+_READ_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(LOAD_NO, T.IntegerType()), T.StructField("run", T.StringType())])
 
 
 @dataclass
 class UpsertResult:
-    """What one load did: the version it committed, the rows it wrote and the table before it."""
+    """What one load did: the version it committed, (event_id, month) of the rows it wrote and the table before it."""
 
     version: int
     run_id: str
@@ -65,16 +70,25 @@ class EventStore:
         return bool(self.versions())
 
     # -- reading ---------------------------------------------------------------
-    def read(self, version: int | None = None, months: list[str] | None = None) -> DataFrame:
-        """The table as of ``version`` (default: latest), optionally only some months."""
-        live = self._commit(version)["months"]
-        if months is not None:
-            live = {m: r for m, r in live.items() if m in set(months)}
-        if not live:
-            return self.spark.createDataFrame([], EVENT_SCHEMA)
-        paths = [f"{self.path}/run={run}/month={month}" for month, run in sorted(live.items())]
-        df = self.spark.read.schema(_READ_SCHEMA).option("basePath", self.path).parquet(*paths)
-        return df.select(*EVENT_COLUMNS)
+    def read(self, version: int | None = None, months: list[str] | None = None, load_no: bool = False) -> DataFrame:
+        """The table as of ``version`` (default: latest), optionally only some months.
+
+        With ``load_no``, that column tells which load wrote each row.
+        """
+        head, columns, parts = self._commit(version), [*EVENT_COLUMNS, LOAD_NO] if load_no else EVENT_COLUMNS, []
+        live = {m: r for m, r in head["months"].items() if months is None or m in months}
+        if live:
+            paths = [f"{self.path}/run={run}/month={month}" for month, run in sorted(live.items())]
+            parts.append(self.spark.read.schema(_READ_SCHEMA).option("basePath", self.path).parquet(*paths).select(*columns))
+        if adopted := head.get("adopted"):
+            rows = self.spark.read.parquet(adopted["path"]).withColumn(LOAD_NO, F.lit(0)).select(*columns)
+            if adopted["rewritten"]:
+                rows = rows.filter(~F.col("month").isin(adopted["rewritten"]))
+            parts.append(rows if months is None else rows.filter(F.col("month").isin(months)))
+        if not parts:
+            empty = self.spark.createDataFrame([], EVENT_SCHEMA)
+            return empty.withColumn(LOAD_NO, F.lit(0)) if load_no else empty
+        return reduce(DataFrame.union, parts)
 
     # -- writing ---------------------------------------------------------------
     def create(self, initial: DataFrame | None = None) -> "EventStore":
@@ -85,40 +99,58 @@ class EventStore:
             self._write_commit(1, "empty", {})
             return self
         run_id = self._new_run_id()
-        self._write_rows(initial.select(*EVENT_COLUMNS), run_id)
+        self._write_rows(initial.select(*EVENT_COLUMNS, F.lit(0).alias(LOAD_NO)), run_id)
         months = {m: run_id for m in self._months_of_run(run_id)}
         self._write_commit(1, run_id, months)
         return self
 
-    def upsert(self, batch: DataFrame) -> UpsertResult:
+    def adopt(self, table: str) -> "EventStore":
+        """Create the table, if absent, from the Parquet event table at ``table``, which stays where it is."""
+        if not self.exists():
+            self._write_commit(1, "adopted", {}, adopted={"path": table, "rewritten": []})
+        return self
+
+    def upsert(self, batch: DataFrame, ids: DataFrame | None = None) -> UpsertResult:
         """Insert ``batch`` rows and replace whole stored rows that share their ``event_id``.
 
-        ``batch`` must hold one row per event_id with the event columns. It is staged as
-        Parquet first, since it is read three times: for its months, to find replaced rows
-        and to write. Months to rewrite are the batch's months plus the months of replaced rows.
+        ``batch`` must hold one row per event_id with the event columns. Months to rewrite are the
+        batch's months plus the months of replaced rows. Give ``ids``, the stored (event_id, month)
+        of the batch, if it is read from stored tables; else the batch itself is stored first.
         """
         head = self._commit()
         before_version = head["version"]
-        before = self.read(before_version) if before_version else self.spark.createDataFrame([], EVENT_SCHEMA)
+        before = self.read(before_version)
         run_id = self._new_run_id()
-        batch = materialize(batch.select(*EVENT_COLUMNS), f"{self.path}/_staging/run={run_id}")
-        ids = batch.select("event_id", F.col("month").alias("_new_month"))
-        lo, hi = batch.agg(F.min("event_id"), F.max("event_id")).first()
+        if ids is None:
+            ids = batch = materialize(batch.select(*EVENT_COLUMNS), f"{self.path}/_staging/run={run_id}")
+        new_ids = ids.select("event_id")
+        lo, hi = ids.agg(F.min("event_id"), F.max("event_id")).first()
         # Files are sorted by (month, event_id), so this range test lets Parquet statistics
         # skip row groups that cannot hold a batch id; the semi join still decides exactly.
         stored_ids = before.select("event_id", "month").filter(F.col("event_id").between(lo, hi))
-        moved_from = stored_ids.join(ids, "event_id", "left_semi").select("month")
-        touched = batch.select("month").union(moved_from).distinct()
+        moved_from = stored_ids.join(new_ids, "event_id", "left_semi").select("month")
+        touched = ids.select("month").union(moved_from).distinct()
         months = sorted(r["month"] for r in touched.collect())
+        load_no = head.get("loads", 0) + 1
         if months:
-            kept = self.read(before_version, months).join(ids.select("event_id"), "event_id", "left_anti")
-            self._write_rows(kept.unionByName(batch), run_id)
-        written = set(self._months_of_run(run_id))
-        live = {m: r for m, r in head["months"].items() if m not in set(months)}
-        live.update({m: run_id for m in written})
-        version = before_version + 1
-        self._write_commit(version, run_id, live)
-        return UpsertResult(version, run_id, batch, before, months)
+            kept = self.read(before_version, months, load_no=True).join(new_ids, "event_id", "left_anti")
+            self._write_rows(kept.unionByName(batch.select(*EVENT_COLUMNS, F.lit(load_no).alias(LOAD_NO))), run_id)
+        self._commit_months(head, run_id, months, load_no)
+        return UpsertResult(before_version + 1, run_id, ids, before, months)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Put ``rows``, with the event columns and load_no, in place of the whole table."""
+        head, run_id = self._commit(), self._new_run_id()
+        self._write_rows(rows.select(*EVENT_COLUMNS, LOAD_NO), run_id)
+        self._write_commit(head["version"] + 1, run_id, dict.fromkeys(self._months_of_run(run_id), run_id), loads=head.get("loads", 0))
+
+    def _commit_months(self, head: dict, run_id: str, months: list[str], loads: int) -> None:
+        """Commit a version in which ``run_id`` holds the rewritten months; those it left empty are gone."""
+        live = {m: r for m, r in head["months"].items() if m not in months} | dict.fromkeys(self._months_of_run(run_id), run_id)
+        adopted = head.get("adopted")
+        if adopted:
+            adopted = adopted | {"rewritten": sorted({*adopted["rewritten"], *months})}
+        self._write_commit(head["version"] + 1, run_id, live, adopted=adopted, loads=loads)
 
     def _new_run_id(self) -> str:
         return run_time().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -133,8 +165,8 @@ class EventStore:
         names = fs.list_names(self.spark, f"{self.path}/run={run_id}", True)
         return [n.split("=", 1)[1] for n in names if n.startswith("month=")]
 
-    def _write_commit(self, version: int, run_id: str, months: dict) -> None:
-        body = {"version": version, "run": run_id, "committed_at": run_time().isoformat(), "months": months}
+    def _write_commit(self, version: int, run_id: str, months: dict, adopted: dict | None = None, loads: int = 0) -> None:
+        body = {"version": version, "run": run_id, "committed_at": run_time().isoformat(), "months": months, "loads": loads, "adopted": adopted}
         fs.write_text(self.spark, f"{self._commit_dir()}/{version:010d}.json", json.dumps(body, sort_keys=True))
 
 

@@ -17,5 +17,11 @@ def stored_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed archive lines: (file_name, line_no, line)."""
-    return read_table(spark, folder, "archive_lines").select("file_name", "line_no", "line")
+    """Landed archive lines: (file_name, line_no, line).
+
+    Every use parses them, which takes far longer than reading. A table in fewer pieces than there are
+    cores is dealt out to all of them; a large one comes in enough pieces and isn't shuffled.
+    """
+    lines = read_table(spark, folder, "archive_lines").select("file_name", "line_no", "line")
+    cores = spark.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines

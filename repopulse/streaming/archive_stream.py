@@ -307,8 +307,7 @@ class ArchiveStream:
         spark = self.spark
         configure(spark)
         t = self.tables
-        numbered = batch.withColumn("_rid", F.monotonically_increasing_id())
-        lines = lines_from_scan(numbered, self.landing.rstrip("/"))
+        lines = lines_from_scan(batch)
         assessed = materialize(assess_lines(lines), t.new_path("assessed", batch_id))
         t.write(rejects(assessed), "quarantine", batch_id)
         first = dedup_content(accepted(assessed))

@@ -173,3 +173,13 @@ def test_equal_numbers_have_equal_content(spark):
     rows = spark.createDataFrame([(t,) for t in equal + other], "t string")
     keys = [r[0] for r in rows.select(content_key(F.try_parse_json("t"))).collect()]
     assert len(set(keys[:3])) == 1 and len(set(keys)) == 1 + len(other)
+
+
+@pytest.mark.parametrize("spellings", [["1e7", "10000000", "1.0E7"], ["5e-4", "0.0005", "0.00050"], ["0", "-0.0", "0e9"], ["-1.5", "-15e-1", "-1.50"], ["123456789012", "1.23456789012e11"]])
+def test_a_number_is_its_value_however_it_is_written(spark, spellings):
+    from repopulse.operators.events import content_key
+
+    texts = [f'{{"n": [{n}, true], "s": "1e7, :1.50"}}' for n in spellings]
+    rows = spark.createDataFrame([(t,) for t in [*texts, '{"n": [7, true], "s": "1e7, :1.50"}']], "t string")
+    keys = [r[0] for r in rows.select(content_key(F.try_parse_json("t"))).collect()]
+    assert len(set(keys[:-1])) == 1 and len(set(keys)) == 2

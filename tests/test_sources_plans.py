@@ -5,8 +5,10 @@ import json
 import os
 from collections import Counter
 
+from brute import as_text, file_hour, kept_lines, reason, status
 from repopulse.operators import events, insights, reports, trends
 from repopulse.plans import ingest
+from repopulse.schema import EVENT_COLUMNS
 from repopulse.session import configure
 from repopulse.sources import archive, store, tables
 
@@ -82,12 +84,61 @@ def test_caps_per_file(spark, sf001):
     assert got == first
 
 
-def test_snapshot_replays_kept_lines(spark, sf0001, scratch):
+def test_landed_lines_are_numbered_without_moving_the_text(spark, scratch):
+    root, _ = _land(scratch)
+    plan = _plan(archive.read_landed_files(spark, root))
+    assert "Window" not in plan and "Exchange" not in plan
+
+
+def test_landed_names_survive_odd_folders(spark, scratch):
+    configure(spark)
+    root = f"{scratch}/landing/a+b c/landing"
+    lines = [("landing/c 1/2024-04-29-7.json.gz", 1, "first"), ("landing/c 1/2024-04-29-7.json.gz", 2, None), ("landing/c+2/2024-04-29-8.json.gz", 1, "é")]
+    frame = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    assert archive.write_landed_files(frame, root.removesuffix("/landing")).agg({"lines": "sum"}).first()[0] == 3
+    got = {tuple(r) for r in archive.read_landed_files(spark, root).collect()}
+    assert got == {(name, n, line or "") for name, n, line in lines}
+    assert {r.file_name for r in archive.landed_files(spark, root).collect()} == {name for name, _, _ in lines}
+    assert archive.read_landed_files(spark, root, only=[lines[2][0]]).collect() == [lines[2]]
+
+
+def test_a_snapshot_can_be_loaded_again(spark, sf0001, scratch):
+    configure(spark)
+    lines, columns = tables.archive_lines(spark, sf0001), [c for c in EVENT_COLUMNS if c != "processed_at"]
+    first = store.EventStore(spark, f"{scratch}/first").adopt(f"{sf0001}/stored_events.parquet")
+    report = ingest.ingest_archive(spark, lines, first, f"{scratch}/run1")
+    saved = ingest.read_snapshot(spark, report.snapshot_path)
+    kept = {(f, line_id) for f, _, line_id in kept_lines([r.asDict() for r in lines.collect()])}
+    assert {(r["file_name"], as_text(json.loads(r["line"])["id"])) for r in saved.collect()} == kept
+    again = store.EventStore(spark, f"{scratch}/again").adopt(f"{sf0001}/stored_events.parquet")
+    ingest.ingest_archive(spark, saved, again, f"{scratch}/run2", snapshot=False)
+    assert sorted(map(tuple, again.read().select(columns).collect())) == sorted(map(tuple, first.read().select(columns).collect()))
+    counts = {r["status"]: r["line_count"] for r in report.status_counts.collect()}
+    assert counts == Counter(status(reason(r["line"])[0]) for r in lines.collect())
+
+
+def test_further_hours_are_read_only_while_events_are_missing(spark, sf001, scratch):
     configure(spark)
-    kept, _ = ingest.archive_batch(events.assess_lines(tables.archive_lines(spark, sf0001)))
-    path = ingest.write_snapshot(kept, f"{scratch}/raw")
-    back = Counter((r["event_id"], r["raw_event"]) for r in ingest.read_snapshot(spark, path).collect())
-    assert back == Counter((r["event_id"], r["raw_event"]) for r in kept.collect())
+    lines, asked = tables.archive_lines(spark, sf001), []
+    rows = [r.asDict() for r in lines.collect() if reason(r["line"])[0] != "not_json"]
+
+    def read(as_of, days, hours):
+        asked.append(tuple(hours))
+        return archive.select_hours(lines, as_of, days, hours)
+
+    events_of = lambda days, hours: {(r["file_name"], r["line_no"]) for r in rows if file_hour(r["file_name"]).day in days and file_hour(r["file_name"]).hour in hours and "2024-04" in r["file_name"]}
+    preferred = events_of((28, 29, 30), (12, 15, 18))
+    further = [events_of((30,), (h,)) for h in (10, 11, 13, 14)]
+    for target in (1, len(preferred), len(preferred) + 1, len(preferred) + len(further[0]) + 1, 50_000):
+        asked.clear()
+        got = ingest.collect_hours(read, f"{scratch}/{target}", "2024-04-30", target=target).collect()
+        want, hours = set(), iter(further)
+        while len(preferred | want) < target and (hour := next(hours, None)) is not None:
+            want |= hour
+        assert {(r.file_name, r.line_no) for r in got if r.source == "preferred"} == preferred
+        assert {(r.file_name, r.line_no) for r in got if r.source == "extra"} == want
+        assert len(asked) == (1 if target <= len(preferred) else 2 if target == len(preferred) + 1 else len(asked))
+        assert target < 50_000 or len(asked) == 5
 
 
 def _plan(df) -> str:

@@ -1,13 +1,16 @@
 """The month-partitioned event table: creation, upsert rules, idempotence and change counts."""
 
+import json
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from brute import as_text, flatten, reason
 from repopulse.plans import ingest
 from repopulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from repopulse.session import configure
 from repopulse.sources import store, tables
+from repopulse.sources.archive import write_landed_files
 from repopulse.sources.ledger import LoadLedger
 
 
@@ -131,3 +134,65 @@ def test_the_ledger_has_one_row_for_each_attempt(spark, scratch):
     assert sorted(r["status"] for r in ledger.read().collect()) == ["done", "running"]
     ledger.start(files, run_id=2)
     assert sorted(r["attempt"] for r in ledger.read().collect()) == [1, 1, 2, 2]
+
+
+def test_an_adopted_table_stays_in_place(spark, scratch):
+    configure(spark)
+    path = f"{scratch}/given"
+    spark.createDataFrame([_row("1", "2024-01-05"), _row("2", "2024-02-06"), _row("3", "2024-03-01")], EVENT_SCHEMA).write.parquet(path)
+    t = store.EventStore(spark, f"{scratch}/events").adopt(path)
+    assert t.read().count() == 3 and t.read(months=["2024-02"]).count() == 1
+    t.upsert(spark.createDataFrame([_row("2", "2024-03-02")], EVENT_SCHEMA))
+    t.upsert(spark.createDataFrame([_row("4", "2024-02-02")], EVENT_SCHEMA))
+    assert {r["event_id"]: (r["month"], r["load_no"]) for r in t.read(load_no=True).collect()} == {"1": ("2024-01", 0), "2": ("2024-03", 1), "3": ("2024-03", 0), "4": ("2024-02", 2)}
+    assert t.read(version=1).count() == spark.read.parquet(path).count() == 3
+
+
+def _landed(name, *events):
+    # Made-up events: (id, day of creation, type).
+    lines = [json.dumps({"id": i, "type": kind, "repo": {"name": "a/b"}, "actor": {"login": "u"}, "created_at": f"{day}T10:00:00Z"}) for i, day, kind in events]
+    return [(name, n, line) for n, line in enumerate([*lines, "{bad"], 1)]
+
+
+def test_each_run_loads_what_landed_since_the_last(spark, scratch):
+    configure(spark)
+    path, lines = f"{scratch}/given", "file_name string, line_no long, line string"
+    spark.createDataFrame([_row("1", "2024-01-05"), _row("2", "2024-01-06")], EVENT_SCHEMA).write.parquet(path)
+    t, book = store.EventStore(spark, f"{scratch}/events").adopt(path), LoadLedger(spark, f"{scratch}/ledger")
+    load = lambda number: ingest.load_landed(spark, f"{scratch}/landing", book, t, f"{scratch}/run{number}", run_id=number)
+    state = lambda: {r["event_id"]: (r["event_type"], r["month"], r["load_no"]) for r in t.read(load_no=True).collect()}
+    write_landed_files(spark.createDataFrame(_landed("landing/c/2024-02-01-7.json.gz", ("2", "2024-02-01", "A"), ("3", "2024-02-01", "A")), lines), scratch)
+    load(1)
+    assert state() == {"1": ("PushEvent", "2024-01", 0), "2": ("A", "2024-02", 1), "3": ("A", "2024-02", 1)}
+    assert load(2) is None and t.versions() == [1, 2]
+    write_landed_files(spark.createDataFrame(_landed("landing/d/2024-02-01-9.json.gz", ("3", "2024-03-01", "B")), lines), scratch)
+    report = load(3)
+    assert state() == {"1": ("PushEvent", "2024-01", 0), "2": ("A", "2024-02", 1), "3": ("B", "2024-03", 2)}
+    assert {r["status"]: r["line_count"] for r in report.status_counts.collect()} == {"ok": 1, "malformed": 1}
+    assert spark.read.parquet(f"{scratch}/run3/assessed").select("file_name").distinct().count() == 1
+
+
+def test_rows_are_derived_anew_from_their_raw_events(spark, sf0001, scratch):
+    configure(spark)
+    rows = [r.asDict() for r in tables.stored_events(spark, sf0001).collect()]
+    # Deliberately damaged rows: a month that is wrong, a raw event that is cut off, and one of another event.
+    rows[0]["month"], rows[1]["raw_event"], rows[2]["raw_event"] = "1999-01", "{bad", rows[3]["raw_event"]
+    t = store.EventStore(spark, f"{scratch}/events").create(spark.createDataFrame([tuple(r[c] for c in EVENT_COLUMNS) for r in rows], EVENT_SCHEMA))
+    aside = {r["event_id"]: r["reason"] for r in ingest.reprocess_events(spark, t, f"{scratch}/run1").collect()}
+    want = {}
+    for row in rows:
+        why, event = reason(row["raw_event"])
+        if why is None and as_text(event["id"]) == row["event_id"]:
+            assert row["event_id"] not in aside
+            row = flatten(event, row["raw_event"])
+        else:
+            assert aside.pop(row["event_id"]) == (why or "other_id")
+            row["payload"] = json.loads(row["payload"])
+        want[row["event_id"]] = row
+    got = lambda: {r["event_id"]: {**r.asDict(), "payload": json.loads(r["payload"])} for r in t.read().drop("processed_at").collect()}
+    for row in want.values():
+        row.pop("processed_at", None)
+    first = got()
+    assert first == want and not aside
+    ingest.reprocess_events(spark, t, f"{scratch}/run2")
+    assert got() == first
