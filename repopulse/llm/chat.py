@@ -111,7 +111,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     ``rendered`` is the turn's part of its conversation: joined in order of place they give the
     whole, so that even a huge conversation is never in one task. An empty turn that was put in
-    is rendered with the turn after it. Turns are ordered by turn, then role and text, nulls first.
+    is rendered with the turn after it. Turns are ordered by turn, then role,
+    nulls first; further ones by a hash of their texts.
     An unknown or null role is relabelled or joined to a turn beside it; a null text is empty;
     repeated rows are turns of their own. A null conv_id is a conversation like any other.
     """

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.llm.quality import BLANKS, words
-from repopulse.llm.tables import Workspace, narrow_side, with_row_ids
+from repopulse.llm.tables import Workspace, narrow_side, numbered
 
 MIN_WORDS = 50
 
@@ -47,7 +47,7 @@ def _shortest(near: Column, min_words: int) -> Column:
 def repeated_lines(docs: DataFrame, work: Workspace, min_words: int = MIN_WORDS) -> DataFrame:
     """(_row, spans) for the rows that hold later copies: their line numbers from 0, as spans.
 
-    ``docs`` is stored with its row numbers as ``_row``.
+    ``docs`` has doc_id, text and lasting row numbers as ``_row``.
     """
     split = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
     filled = F.filter(split, lambda x: F.btrim(x["line"], F.lit(BLANKS)) != "")
@@ -100,9 +100,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     A null text stays null. Repeated rows are copies like any others.
     """
     work = Workspace(docs.sparkSession, "line-duplicates")
-    numbered = work.save(with_row_ids(docs))
-    spans = narrow_side(repeated_lines(numbered, work, min_words))
-    rows = numbered.select("_row", F.struct(*docs.columns).alias("doc"))
+    rows = numbered(docs, work)
+    spans = narrow_side(repeated_lines(rows.select("_row", "doc.doc_id", "doc.text"), work, min_words))
     kept = F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.exists("spans", lambda s: i.between(s["low"], s["high"])))
     text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     deleted = F.aggregate("spans", F.lit(0), lambda n, s: n + s["high"] - s["low"] + 1)

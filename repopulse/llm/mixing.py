@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.llm.quality import words
-from repopulse.llm.tables import Workspace, narrow_side, with_row_ids
+from repopulse.llm.tables import Workspace, narrow_side, numbered
 
 MAX_REPEATS = 2.0
 # Of the entropy that equal weights would have.
@@ -48,12 +48,12 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy:
 
     ``docs`` has source and text; a text's tokens are its words, one at least. Reading pass by pass,
     and each pass by ``block_order``, gives blocks in random order. Null is a source like any other.
-    Repeated rows count as often as they occur.
+    Repeated rows count as often as they occur. The same stored table and seed give the same passes on any cluster.
     """
     work = Workspace(docs.sparkSession, "mixing")
-    numbered = work.save(with_row_ids(docs))
-    rows = numbered.select("source", F.greatest(F.size(words(F.col("text"))), F.lit(1)).cast("long").alias("tokens"), F.xxhash64("_row", F.lit(seed)).alias("draw"))
-    rows = work.save(rows)
+    placed = numbered(docs, work)
+    tokens = F.greatest(F.size(words(F.col("doc.text"))), F.lit(1)).cast("long").alias("tokens")
+    rows = work.save(placed.select("doc.source", tokens, F.xxhash64("_row", F.lit(seed)).alias("draw")))
     sources = work.save(rows.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")))
     exponent = fit_exponent(sources, max_repeats, max_entropy)
     top = sources.agg(F.max("tokens").alias("tokens"), F.max("rows").alias("rows")).first()
@@ -78,7 +78,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy:
     dealt = dealt.join(cut, F.col("s").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b")), "left")
     dealt = narrow_side(work.save(dealt.select("s", "block", "block_order", "whole", F.when(F.col("left") >= F.col("tokens"), F.lit(2**63 - 1)).otherwise(F.coalesce("cut", lowest)).alias("cut"))))
 
-    out = numbered.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("_row", F.lit(seed)).alias("draw"))
+    out = placed.select("doc", F.xxhash64("_row", F.lit(seed)).alias("draw"))
     out = out.join(dealt, F.col("doc.source").eqNullSafe(F.col("s")) & (F.pmod("draw", F.lit(blocks)) == F.col("block")))
     extra = ((F.col("draw") <= F.col("cut")) & (F.col("cut") > lowest)).cast("long")
     return out.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("whole") + extra)).alias("pass"), "block_order")

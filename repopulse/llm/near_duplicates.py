@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from repopulse.llm.batches import part_rows
 from repopulse.llm.components import connected_components
 from repopulse.llm.shingles import shingle_set
-from repopulse.llm.tables import Workspace, narrow_side, with_row_ids
+from repopulse.llm.tables import Workspace, narrow_side, numbered
 
 # 32 bands of 5 minima: a pair at similarity 0.8 shares no band once in 300,000 pairs.
 BANDS, BAND_ROWS = 32, 5
@@ -50,14 +50,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def _features(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, bands = [], [], []
+            sizes, keys, bands = [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), words)
                 sizes.append(len(shingles))
-                nodes.append(hashlib.blake2b(shingles, digest_size=16).digest() if len(shingles) else None)
+                keys.append(hashlib.blake2b(shingles, digest_size=16).digest() if len(shingles) else None)
                 parts = signature(shingles).reshape(BANDS, BAND_ROWS)
                 bands.append([hash_ for hash_ in _band_keys(parts)] if len(shingles) else [])
-            yield pa.RecordBatch.from_arrays([batch.column("_row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], names=["_row", "doc_id", "n_shingles", "node", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], names=["_row", "doc_id", "n_shingles", "key", "bands"])
 
     return run
 
@@ -90,7 +90,7 @@ def _links(percent: int):
 
     def run(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_pylist()
-        names = [known or node for known, node in zip(table.column("component").to_pylist(), nodes)]
+        names = [node if known is None else known for known, node in zip(table.column("component").to_pylist(), nodes)]
         sets = [np.frombuffer(b, np.uint64) for b in table.column("shingles").to_pylist()]
         marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, MINIMA)
         sizes = np.array([len(s) for s in sets])
@@ -105,10 +105,10 @@ def _links(percent: int):
                     shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                     if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
                         group[group == group[j]] = group[i]
-        heads: dict[int, bytes] = {}
+        heads: dict[int, int] = {}
         found = [(name, heads.setdefault(g, name)) for name, g in sorted(set(zip(names, group.tolist())))]
         found = [(name, head) for name, head in found if name != head]
-        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return run
 
@@ -122,30 +122,33 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Repeated rows and ids are rows of their own.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
-    return _grouped(work.save(with_row_ids(docs.select("doc_id", "text"))), work, words, percent).drop("_row", "component")
+    return _grouped(numbered(docs.select("doc_id", "text"), work), work, words, percent).drop("_row", "component")
 
 
 def _grouped(docs: DataFrame, work: Workspace, words: int, percent: int) -> DataFrame:
-    """``near_duplicate_groups`` of rows stored with their numbers as ``_row``, with that and ``component``.
+    """``near_duplicate_groups`` of rows with lasting numbers, with those as ``_row``, and ``component``.
 
     Rows have the same component if and only if they are linked, whatever their ids; it is null without words.
     """
-    texts = docs.select("_row", "doc_id", "text")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    features = work.save(texts.mapInArrow(_features(words), f"_row long, doc_id {id_type}, n_shingles long, node binary, bands array<long>"))
-    nodes = work.save(features.filter("node is not null").groupBy("node").agg(F.min("_row").alias("_row"), F.min("doc_id").alias("low_id"), F.first("n_shingles").alias("size")))
+    texts = docs.select("_row", "doc.doc_id", "doc.text")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    features = work.save(texts.mapInArrow(_features(words), f"_row long, doc_id {id_type}, n_shingles long, key binary, bands array<long>"))
+    # A node is a distinct set, named after the lowest row that has it.
+    nodes = work.save(features.filter("key is not null").groupBy("key").agg(F.min("_row").alias("node"), F.min("doc_id").alias("low_id"), F.first("n_shingles").alias("size")))
 
     # Candidates: nodes that share a band, and for each the lowest node ("hub") it shares one with.
-    banded = features.join(nodes.select("_row"), "_row", "left_semi").select("node", F.explode("bands").alias("band"))
+    own = features.withColumnRenamed("_row", "node").join(nodes.select("node"), "node", "left_semi")
+    banded = own.select("node", F.explode("bands").alias("band"))
     shared = work.save(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub")).filter("n > 1").select("band", "hub"))
-    members = work.save(banded.join(shared, "band").select("band", "node", "hub"))
-    around = work.save(members.groupBy("node").agg(F.min("hub").alias("hub")).join(nodes, "node"))
-    wanted = narrow_side(around.select("_row", "node"))
-    sets = work.save(texts.join(wanted, "_row").select("node", "text").mapInArrow(_full_sets(words), "node binary, shingles binary, signature binary"))
+    members = banded.join(shared, "band").groupBy("node").agg(F.min("hub").alias("hub"), F.collect_list("band").alias("bands"))
+    around = work.save(members.join(nodes.select("node", "size"), "node"))
+    wanted = narrow_side(around.select(F.col("node").alias("_row")))
+    wanted_texts = texts.join(wanted, "_row").select(F.col("_row").alias("node"), "text")
+    sets = work.save(wanted_texts.mapInArrow(_full_sets(words), "node long, shingles binary, signature binary"))
 
     def linked(placed: DataFrame) -> DataFrame:
         """Compare the nodes placed under the same tile; placed: tile, node, component."""
-        return work.save(placed.join(sets, "node").groupBy("tile").applyInArrow(_links(percent), "a binary, b binary"))
+        return work.save(placed.join(sets, "node").groupBy("tile").applyInArrow(_links(percent), "a long, b long"))
 
     def blocks(rows: DataFrame, *keys: str) -> DataFrame:
         """Add ``block``, which splits each group into parts of bounded size, and ``parts``."""
@@ -156,7 +159,7 @@ def _grouped(docs: DataFrame, work: Workspace, words: int, percent: int) -> Data
     # Inside blocks; each block also holds its hub, which ties the blocks of a group together.
     first = work.save(blocks(around, "hub"))
     hubs = first.select(F.col("block").alias("tile"), F.col("hub").alias("node"))
-    inside = linked(first.select(F.col("block").alias("tile"), "node").union(hubs).distinct().withColumn("component", F.lit(None).cast("binary")))
+    inside = linked(first.select(F.col("block").alias("tile"), "node").union(hubs).distinct().withColumn("component", F.lit(None).cast("long")))
     joined = connected_components(inside, work)
 
     # Between blocks. What hangs on a large group's hub forms blocks of its own, never compared with each other.
@@ -165,8 +168,8 @@ def _grouped(docs: DataFrame, work: Workspace, words: int, percent: int) -> Data
     hub_labels = labels.select(F.col("node").alias("hub"), F.col("label").alias("hub_label"))
     placed = placed.join(hub_labels, "hub", "left").withColumn("main", F.when(F.col("parts") > 1, F.col("label") == F.coalesce("hub_label", "hub")))
     placed = work.save(placed.withColumn("large", F.col("parts") > 1).drop("parts", "block").withColumn("main", F.coalesce("main", F.lit(False))))
-    second = work.save(blocks(placed, "hub", "main").select("node", "label", "block", F.when(F.col("main"), F.col("label")).alias("main"), F.col("large")))
-    meets = work.save(members.select("band", "node").join(second.select("node", "block", "main", "large"), "node").select("band", "block", "main", "large").distinct())
+    second = work.save(blocks(placed, "hub", "main").select("node", "label", "block", "bands", F.when(F.col("main"), F.col("label")).alias("main"), F.col("large")))
+    meets = work.save(second.select(F.explode("bands").alias("band"), "block", "main", "large").distinct())
     several = work.save(meets.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("large") & F.col("main").isNull()).alias("loose")).filter("n > 1 or loose").select("band"))
     meets = work.save(meets.join(several, "band"))
     other = meets.select("band", F.col("block").alias("block2"), F.col("main").alias("main2"))
@@ -181,12 +184,10 @@ def _grouped(docs: DataFrame, work: Workspace, words: int, percent: int) -> Data
         final = work.save(final.join(heads, "component", "left").select("node", F.coalesce("head", "component").alias("component")))
 
     # The lowest document of each component, then of each row.
-    of_node = nodes.join(final, "node").select("node", "component", "low_id")
-    lowest = work.save(of_node.groupBy("component").agg(F.min("low_id").alias("component_id")))
-    named = of_node.join(lowest, "component").select("node", "component", "component_id")
-    alone = nodes.join(final, "node", "left_anti").select("node", F.col("node").alias("component"), F.col("low_id").alias("component_id"))
-    named = work.save(named.union(alone))
-    return features.select("_row", "doc_id", "n_shingles", "node").join(named, "node", "left").select("_row", "doc_id", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
+    of_node = nodes.join(final, "node", "left").select("key", "low_id", F.coalesce("component", "node").alias("component"))
+    lowest = of_node.groupBy("component").agg(F.min("low_id").alias("component_id"))
+    named = work.save(of_node.join(lowest, "component").select("key", "component", "component_id"))
+    return features.select("_row", "doc_id", "n_shingles", "key").join(named, "key", "left").select("_row", "doc_id", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -196,9 +197,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     within a group: different texts stay even if they share an id or have none.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
-    numbered = work.save(with_row_ids(docs))
-    groups = _grouped(numbered, work, words, percent)
+    rows = numbered(docs, work)
+    groups = _grouped(rows, work, words, percent)
     wordless = groups.filter("n_shingles = 0").select("_row")
     grouped = groups.filter("n_shingles > 0").groupBy("component").agg(F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
     kept = narrow_side(work.save(grouped.select("_row").union(wordless)))
-    return numbered.join(kept, "_row", "left_semi").drop("_row")
+    return rows.join(kept, "_row", "left_semi").select("doc.*")

@@ -94,7 +94,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     weights = [math.log(share("good", k) / share("all", k)) for k in range(BUCKETS)]
     # The other half of the sample: documents whose own words the weights don't know.
     sample = texts.join(trusted.filter("trusted is null"), "doc_id").withColumn("grams", _grams()).filter("size(words) >= 20").select(_likeness(weights).alias("likeness"))
-    least = sample.agg(F.percentile_approx("likeness", TOLERANCE, 10_000)).first()[0] if sums["good"] else None
+    least = sample.agg(F.percentile("likeness", F.lit(TOLERANCE))).first()[0] if sums["good"] else None
     rows = docs.select(F.struct("*").alias("doc"), F.col("text"), words(F.col("text")).alias("words"))
     scored = with_surface_counts(rows).withColumn("grams", _grams()).withColumn("likeness", _likeness(weights))
     return scored.drop("text", "words", "grams").withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= F.lit(float("-inf") if least is None else least)))

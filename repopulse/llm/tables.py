@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.session import materialize, new_run_dir
@@ -34,6 +35,22 @@ def with_row_ids(docs: DataFrame, name: str = "_row") -> DataFrame:
     return docs.withColumn(name, F.monotonically_increasing_id())
 
 
+def numbered(docs: DataFrame, work: Workspace) -> DataFrame:
+    """The rows of ``docs`` as column ``doc``, with a number, ``_row``, that is the same in every read.
+
+    Rows of a Parquet table are numbered by their file and their place in it, whatever cluster
+    reads them. They may be selected and filtered, not joined or repeated. Other rows are stored first.
+    """
+    doc = F.struct(*docs.columns).alias("doc")
+    try:
+        placed = docs.select(doc, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    except AnalysisException:
+        return work.save(docs.select(doc, F.monotonically_increasing_id().alias("_row")))
+    # One row for each file.
+    files = placed.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    return placed.join(narrow_side(work.save(files)), "_file").select("doc", (F.shiftleft("_number", 36) + F.col("_place")).alias("_row"))
+
+
 def narrow_side(df: DataFrame) -> DataFrame:
     """Mark a stored narrow table for broadcast if its counted rows are few enough."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

@@ -13,7 +13,7 @@ import corpus_pipeline
 from repopulse.llm import chat, line_duplicates, mixing, near_duplicates
 from repopulse.llm.components import connected_components
 from repopulse.llm.embedding_duplicates import embedding_groups
-from repopulse.llm.tables import Workspace, with_row_ids
+from repopulse.llm.tables import Workspace, numbered
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -65,7 +65,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {r.node: r.component for r in found.collect()} == {k: 0 for k in range(301)} | {k: 1000 for k in range(1000, 1400)}
 
 
-def test_near_duplicates_equal_all_pairs(stored):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_NODES, 4])
+def test_near_duplicates_equal_all_pairs(stored, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block)
     rng = random.Random(2)
     texts = [None, "", " \n", "one", "ONE", "one two", "One  two"]
     for _ in range(12):
@@ -92,6 +94,31 @@ def test_one_row_of_each_group_stays(stored):
     assert near_duplicates.drop_near_duplicates(stored([], "doc_id long, text string")).count() == 0
 
 
+def test_columns_of_the_caller_keep_their_values(spark, stored):
+    text = lambda name: "\n".join(f"{name}{k} " * 30 for k in range(3))
+    names = ["_row", "_file", "_place", "_number", "pass", "block_order", "block", "draw", "n", "spans", "token_ids"]
+    rows = [(k, "s", text(k), *(f"{name}{k}" for name in names)) for k in range(4)]
+    docs = stored(rows, "doc_id long, source string, text string, " + ", ".join(f"`{name}` string" for name in names))
+    for drop in (near_duplicates.drop_near_duplicates, line_duplicates.drop_repeated_lines):
+        assert sorted(map(tuple, drop(docs).collect())) == rows
+    assert sorted({tuple(r.doc) for r in mixing.mix_sources(docs).collect()}) == rows
+    # The pipeline gives the columns it needs itself to the dealt order and the ids.
+    mixed = Workspace(spark, "test").save(corpus_pipeline.mix(spark, docs, ""))
+    encoded = corpus_pipeline.encode(spark, mixed, "").collect()
+    assert {(r.doc_id, r._row, r.spans) for r in encoded} == {(k, f"_row{k}", f"spans{k}") for k in range(4)}
+
+
+def test_the_same_table_is_mixed_alike_by_any_number_of_cores(spark, stored):
+    docs = stored([(k, f"s{k % 7 // 3}", "some words") for k in range(3000)], "doc_id long, source string, text string")
+    deal = lambda: sorted((r.doc.doc_id, r["pass"], r.block_order) for r in mixing.mix_sources(docs).collect())
+    first = deal()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        assert deal() == first
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_different_texts_stay_under_null_and_repeated_ids(stored):
     text = lambda name: " ".join(f"{name}{k}" for k in range(30))
     rows = [(None, text("a")), (None, text("b")), (None, text("b")), (7, text("c")), (7, text("d")), (7, text("e")), (8, text("e")), (None, text("e"))]
@@ -129,7 +156,7 @@ def test_later_copies_of_line_runs_go(stored):
     lines = ["a " * 30, "b " * 20, "c " * 10, "d " * 60, "", "  ", "e", "f " * 5, "g " * 25]
     make = lambda: "\n".join(rng.choice(lines) + rng.choice(["", "", "x"]) for _ in range(rng.randrange(14)))
     docs = stored([(rng.choice([None, *range(40)]), make() if rng.random() > 0.05 else None, 7) for _ in range(40)], "doc_id long, text string, line_no int")
-    rows = [(r.doc_id, r._row, r.text) for r in with_row_ids(docs).collect()]
+    rows = [(r.doc.doc_id, r._row, r.doc.text) for r in numbered(docs, Workspace(docs.sparkSession, "test")).collect()]
     gone = _later_copies(rows, 50)
     cut = lambda row, text: None if text is None else "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone[row])
     got = line_duplicates.without_repeated_lines(docs).select("doc.*", "deleted_lines").collect()
