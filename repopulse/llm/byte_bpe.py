@@ -10,7 +10,9 @@ is linear in the word's length, and the tokens are exactly those of merging by r
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -46,6 +48,7 @@ class ByteBPE:
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
         self.apart = Neighbours(self._rank, Remembered(self._halves))
+        self.shorter = Remembered(self._shorter)
         self.pieces = Remembered(self._encode_piece, REMEMBERED)
 
     def _rank(self, a: str, b: str) -> int:
@@ -62,32 +65,37 @@ class ByteBPE:
             return [self.ids[word]]
         # Neighbours that can all stand together are the one right encoding.
         taken = [token for _, token in self.automaton.iter_long(word)]
-        if not all(map(self.apart.__getitem__, zip(taken, taken[1:]))):
-            taken = self._backtrack(word)
+        for k, pair in enumerate(zip(taken, taken[1:]), 1):
+            if not self.apart[pair]:
+                taken = self._backtrack(word, taken[:k], taken[k])
+                break
         return [self.ids[token] for token in taken]
 
-    def _backtrack(self, word: str) -> list[str]:
-        at: list[list[str]] = [[] for _ in word]  # tokens that begin at each place, longest last
-        for end, token in self.automaton.iter(word):
-            at[end + 1 - len(token)].append(token)
-        taken: list[str] = []
-        place = 0
-        dead = set()
+    def _shorter(self, token: str) -> str | None:
+        """The next shorter token that a token begins with."""
+        return next((token[:k] for k in range(len(token) - 1, 0, -1) if token[:k] in self.ids), None)
+
+    def _backtrack(self, word: str, taken: list[str], token: str | None) -> list[str]:
+        """Go on from the tokens taken so far and the longest one at the next place."""
+        place, dead = sum(map(len, taken)), set()
         while place < len(word):
-            while at[place]:
-                token = at[place].pop()
-                if place + len(token) not in dead and (not taken or self.apart[taken[-1], token]):
-                    taken.append(token)
-                    place += len(token)
-                    break
-            else:
+            while token is not None and (place + len(token) in dead or taken and not self.apart[taken[-1], token]):
+                token = self.shorter[token]
+            if token is None:
                 dead.add(place)
-                place -= len(taken.pop())
+                last = taken.pop()
+                place -= len(last)
+                token = self.shorter[last]
+            else:
+                taken.append(token)
+                place += len(token)
+                if place < len(word):
+                    token = next(self.automaton.iter_long(word, place))[1]
         return taken
 
     def _encode_piece(self, piece: str) -> bytes:
         words = (match.encode().decode("latin-1") for match in self.split.findall(piece))
-        return np.array(list(chain.from_iterable(map(self.encode_word, words))), np.int32).tobytes()
+        return array("i", chain.from_iterable(map(self.encode_word, words))).tobytes()
 
     def encode(self, text: str | None) -> Iterator[np.ndarray]:
         """The ids of a text in order, in arrays of bounded length."""
@@ -101,7 +109,10 @@ class ByteBPE:
 @lru_cache(2)
 def codec(ranks: str) -> ByteBPE:
     """The codec of a rank file, built once in each Python process."""
-    return ByteBPE(ranks)
+    built = ByteBPE(ranks)
+    # Its vocabulary stays for good, so the garbage collector needn't go through it again and again.
+    gc.freeze()
+    return built
 
 
 def read_ranks(path: str) -> str:

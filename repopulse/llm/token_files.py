@@ -12,6 +12,7 @@ before each. Those bases are prefix sums over the shards, so no task waits for a
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -76,7 +77,10 @@ class _Encoder:
 
 @lru_cache(2)
 def _encoder(spec: str, dtype: str) -> _Encoder:
-    return _Encoder(spec, dtype)
+    built = _Encoder(spec, dtype)
+    # The garbage collector needn't go through what stays for good.
+    gc.freeze()
+    return built
 
 
 def _write_shards(folder: str, spec: str, dtype: str, end: bytes):

@@ -1,16 +1,19 @@
 """Tokenizers, shards and quality counts against the libraries and plain Python. All texts are made up for the test."""
 
+import base64
+import hashlib
 import os
 import random
 import re
 import unicodedata
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from repopulse.llm import byte_bpe, quality, sharding, token_counts, token_files
@@ -85,6 +88,19 @@ def test_encoded_documents_hold_the_ids_of_whole_texts(docs, texts):
     assert byte_bpe.encode_documents(docs.limit(0), ranks).columns == [*docs.columns, "token_ids"]
 
 
+def test_round_trip_digests_equal_those_of_the_library(docs, texts):
+    path = _file("byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    want = Counter()
+    for text in texts:
+        ids = library.encode_ordinary(text or "")
+        want[len(ids), digest(",".join(map(str, ids)).encode()), digest((text or "").encode())] += 1
+    assert Counter(tuple(r)[1:] for r in byte_bpe.round_trip_digests(docs, path).collect()) == want
+
+
 def test_parts_cover_a_batch_in_order():
     texts = pa.array(["ab", None, "", "abcdefgh", "c", "de"])
     assert list(part_rows(texts, 3)) == [(0, 3), (3, 1), (4, 2)]
