@@ -80,8 +80,9 @@ def calendar_columns(ts) -> list[Column]:
 
 
 # A full date, then a time of hours, minutes and seconds, the later ones optional, then an offset.
+# A point or a comma comes before fractions of a second.
 # A date alone is its midnight. Spark's parser accepts zone names, single digits and blanks too.
-ISO_TIME = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
+ISO_TIME = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}([.,]\d+)?)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 
 
 def parse_iso_time(text) -> Column:
@@ -92,6 +93,7 @@ def parse_iso_time(text) -> Column:
     text = _col(text)
     minutes = F.regexp_replace(text, r"^(.{10}[T ]\d{2})(?=Z|[+-]|$)", "$1:00")
     seconds = F.regexp_replace(minutes, r"^(.{10}[T ]\d{2}:\d{2})(?=Z|[+-]|$)", "$1:00")
+    seconds = F.replace(seconds, F.lit(","), F.lit("."))
     return F.when(text.rlike(ISO_TIME), seconds.try_cast("timestamp").cast("timestamp_ntz"))
 
 

@@ -150,6 +150,7 @@ def test_same_id_other_content_is_kept(spark):
 
 def test_iso_times(spark):
     cases = {
+        "2024-03-04T15:00:00,25Z": "2024-03-04 15:00:00.25",
         "2024-03-04T15:00Z": "2024-03-04 15:00:00", "2024-03-04T15+01": "2024-03-04 14:00:00", "2024-03-04": "2024-03-04 00:00:00",
         "2024-03-04T15:00:00.25-0830": "2024-03-04 23:30:00.25", "2024-03-04 15:00:00": "2024-03-04 15:00:00",
         "2024-03-04T15:00:00 PST": None, "2024-03-04T15:00:00 America/New_York": None, "2024-03-04T5:1:2Z": None,
