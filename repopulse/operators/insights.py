@@ -1,87 +1,95 @@
 """Headline findings and the numbers that the dashboard charts draw.
 
-Arg-max picks are ``min_by`` aggregates over grouped reports: one pass, one row, and a
-row of NULLs on an empty table. One-row results are combined as scalar subqueries.
+The counts behind the headlines come from one pass, which groups the events by every wanted
+column at once (grouping sets); contributors of repositories take a second. The leading value of a column is the least of its ordered
+counts, so nothing is sorted, and an empty table gives a row of NULLs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.expressions import pct, short_name, sql_pct, weekday_position
-from repopulse.operators.reports import (
-    COMPARE_PACKAGES_SQL,
-    basic_statistics,
-    compare_packages,
-    event_type_distribution,
-    hourly_pattern,
-    top_repositories,
-    weekday_pattern,
-)
+from repopulse.operators.reports import COMPARE_PACKAGES_SQL, compare_packages, days_spanned, event_type_distribution
 
 
-def _one_row(*frames: DataFrame) -> DataFrame:
-    """One row holding the columns of several one-row aggregates, each a scalar subquery."""
-    spark = frames[0].sparkSession
-    parts = [f.select(F.struct(*f.columns).alias("_s")).scalar().alias(f"_p{i}") for i, f in enumerate(frames)]
-    return spark.range(1).select(*parts).select(*[f"_p{i}.*" for i in range(len(frames))])
+def _headlines(events: DataFrame, *columns: str) -> Column:
+    """A scalar subquery: the total, the first and last time, and each column's leading value with its count.
+
+    Ties go to the lowest hour, the earliest weekday and the first name. Repositories without a name don't lead.
+    """
+    counts = events.groupingSets([*([F.col(c)] for c in columns), []], *columns).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in columns],
+        F.count(F.lit(1)).alias("n"),
+        F.min("created_at").alias("start_at"),
+        F.max("created_at").alias("end_at"),
+    )
+
+    def leader(c: str) -> Column:
+        order = weekday_position(c) if c == "day_of_week" else F.col(c)
+        named = F.col(c) != "" if c == "repo_name" else F.lit(True)
+        key = F.struct((-F.col("n")).alias("least"), order.isNull().alias("unknown"), order.alias("order"), F.col(c).alias("value"), F.col("n").alias("events"))
+        return F.min(F.when(F.col(f"by_{c}") & named, key)).alias(c)
+
+    # No group is larger than the one of all events.
+    total = F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("total_events")
+    row = counts.agg(total, F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at"), *map(leader, columns))
+    return row.select(F.struct(*row.columns)).scalar()
+
+
+def _top_repository(events: DataFrame) -> Column:
+    """A scalar subquery: the leading repository with its events and distinct contributors."""
+    # Counted by contributor first, a busy repository is spread over them.
+    pairs = events.filter(F.col("repo_name") != "").groupBy("repo_name", "actor_login").agg(F.count(F.lit(1)).alias("n"))
+    repos = pairs.groupBy("repo_name").agg(F.sum("n").alias("events"), F.count("actor_login").alias("contributors"))
+    key = F.struct((-F.col("events")).alias("least"), F.col("repo_name").alias("value"), F.col("events"), F.col("contributors"))
+    return repos.agg(F.min(key)).scalar()
+
+
+def _row(events: DataFrame, headlines: Column, **others: Column) -> DataFrame:
+    """One row with the headlines as columns."""
+    named = [column.alias(name) for name, column in others.items()]
+    return events.sparkSession.range(1).select(headlines.alias("h"), *named).select("h.*", *others)
+
+
+def _top_type() -> list[Column]:
+    count = F.col("event_type.events")
+    return [F.col("event_type.value").alias("top_event_type"), count.alias("top_event_count"), pct(count, "total_events").alias("top_event_percentage")]
+
+
+def _top_repo() -> list[Column]:
+    return [F.col("repo_name.value").alias("top_repo"), F.col("repo_name.events").alias("top_repo_events"), F.col("repo_name.contributors").alias("top_repo_contributors")]
+
+
+def _busiest_hour() -> list[Column]:
+    return [F.col("hour_of_day.value").cast("int").alias("busiest_hour"), F.col("hour_of_day.events").alias("busiest_hour_events")]
+
+
+def _busiest_day() -> list[Column]:
+    return [F.col("day_of_week.value").alias("busiest_day"), pct("day_of_week.events", "total_events").alias("busiest_day_percentage")]
 
 
 def peak_times(events: DataFrame) -> DataFrame:
     """Busiest hour (ties: lowest hour) and busiest weekday (ties: earliest), with counts and share."""
-    hourly = hourly_pattern(events)
-    h_key = F.struct(-F.col("event_count"), F.col("hour_of_day"))
-    hour = hourly.agg(
-        F.min_by("hour_of_day", h_key).cast("int").alias("busiest_hour"),
-        F.min_by("event_count", h_key).alias("busiest_hour_events"),
-    )
-    daily = weekday_pattern(events)
-    d_key = F.struct(-F.col("event_count"), weekday_position("day_of_week"))
-    day = daily.agg(
-        F.min_by("day_of_week", d_key).alias("busiest_day"),
-        F.min_by("percentage", d_key).alias("busiest_day_percentage"),
-    )
-    return _one_row(hour, day)
+    return _row(events, _headlines(events, "hour_of_day", "day_of_week")).select(*_busiest_hour(), *_busiest_day())
 
 
 def leaders(events: DataFrame) -> DataFrame:
     """Leading event type and leading named repository with their counts."""
-    # The least struct needs no order, so Catalyst drops the sorts of both reports.
-    types = event_type_distribution(events, top_n=None)
-    first = F.min(F.struct(-F.col("count"), F.col("event_type").isNull(), "event_type", "count", "percentage"))
-    top_type = types.agg(first.alias("t")).select(
-        F.col("t.event_type").alias("top_event_type"),
-        F.col("t.count").alias("top_event_count"),
-        F.col("t.percentage").alias("top_event_percentage"),
-    )
-    repos = top_repositories(events, top_n=None)
-    first = F.min(F.struct(-F.col("total_events"), "repo_name", "total_events", "unique_contributors"))
-    top_repo = repos.agg(first.alias("r")).select(
-        F.col("r.repo_name").alias("top_repo"),
-        F.col("r.total_events").alias("top_repo_events"),
-        F.col("r.unique_contributors").alias("top_repo_contributors"),
-    )
-    return _one_row(top_type, top_repo)
+    return _row(events, _headlines(events, "event_type"), repo_name=_top_repository(events)).select(*_top_type(), *_top_repo())
 
 
 def insights(events: DataFrame) -> DataFrame:
     """Scale, date span, leading type and repository, busiest hour and weekday in one row."""
-    stats = basic_statistics(events).select("total_events", F.col("days").alias("date_range_days"))
-    out = _one_row(stats, leaders(events), peak_times(events))
-    return out.select(
+    found = _headlines(events, "event_type", "hour_of_day", "day_of_week")
+    return _row(events, found, repo_name=_top_repository(events)).select(
         "total_events",
-        "date_range_days",
-        "top_event_type",
-        "top_event_count",
-        "top_event_percentage",
-        "busiest_hour",
-        "busiest_hour_events",
-        "top_repo",
-        "top_repo_events",
-        "top_repo_contributors",
-        "busiest_day",
-        "busiest_day_percentage",
+        days_spanned("start_at", "end_at").alias("date_range_days"),
+        *_top_type(),
+        *_busiest_hour(),
+        *_top_repo(),
+        *_busiest_day(),
     )
 
 
@@ -109,19 +117,18 @@ def package_composition(events: DataFrame, packages: DataFrame, as_of=None) -> D
 
 def dashboard_summary(events: DataFrame) -> DataFrame:
     """One-row dashboard: totals, date span, leading type and share, leading repository, peak hour."""
-    stats = basic_statistics(events).select("total_events", "start_at", "end_at")
-    out = _one_row(stats, leaders(events), peak_times(events))
-    hour = F.col("busiest_hour")
-    return out.select(
+    row = _row(events, _headlines(events, "event_type", "repo_name", "hour_of_day"))
+    hour = F.col("hour_of_day.value").cast("int")
+    return row.select(
         "total_events",
         F.to_date("start_at").alias("start_date"),
         F.to_date("end_at").alias("end_date"),
-        "top_event_type",
-        "top_event_percentage",
-        short_name("top_repo").alias("top_repo_short"),
-        "top_repo_events",
+        F.col("event_type.value").alias("top_event_type"),
+        pct("event_type.events", "total_events").alias("top_event_percentage"),
+        short_name("repo_name.value").alias("top_repo_short"),
+        F.col("repo_name.events").alias("top_repo_events"),
         F.when(hour.isNotNull(), F.format_string("%02d:00 UTC", hour)).alias("peak_hour_label"),
-        F.col("busiest_hour_events").alias("peak_hour_events"),
+        F.col("hour_of_day.events").alias("peak_hour_events"),
     )
 
 

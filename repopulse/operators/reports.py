@@ -32,6 +32,13 @@ def _micros(c: str) -> Column:
     return F.unix_micros(F.col(c).cast("timestamp"))
 
 
+def days_spanned(start: str, end: str) -> Column:
+    """Whole days of 24 hours between two time columns; 0 where either is NULL."""
+    span = _micros(end) - _micros(start)
+    day_us = F.lit(86_400_000_000)
+    return F.coalesce(((span - F.pmod(span, day_us)) / day_us).cast("long"), F.lit(0).cast("long"))
+
+
 # ---------------------------------------------------------------------------------------
 def basic_statistics(events: DataFrame) -> DataFrame:
     """Size, time bounds, whole days spanned and distinct repositories, actors, types and organisations."""
@@ -44,11 +51,8 @@ def basic_statistics(events: DataFrame) -> DataFrame:
         F.count_distinct("event_type").alias("event_types"),
         F.count_distinct("org_login").alias("organizations"),
     )
-    span = _micros("end_at") - _micros("start_at")
-    day_us = F.lit(86_400_000_000)
-    days = F.coalesce(((span - F.pmod(span, day_us)) / day_us).cast("long"), F.lit(0).cast("long"))
     return agg.select(
-        "total_events", "start_at", "end_at", days.alias("days"), "repositories", "actors", "event_types", "organizations"
+        "total_events", "start_at", "end_at", days_spanned("start_at", "end_at").alias("days"), "repositories", "actors", "event_types", "organizations"
     )
 
 
@@ -307,6 +311,23 @@ def package_list(spark, names=None) -> DataFrame:
 
 # Longer package lists are joined without a broadcast.
 BROADCAST_PACKAGES = 10_000
+# Characters of a package name that a repository name must share before the patterns are tried.
+KEY_LENGTH = 3
+
+
+def _package_key(package: str) -> Column:
+    """The start of a package name's longest plain piece; every repository name that matches holds it."""
+    # Wildcards, and characters whose lower case depends on their neighbours, end a piece.
+    pieces = F.split(F.lower(package), r"[%_\\]|[^ -~]")
+    longest = F.array_max(F.transform(pieces, lambda piece: F.struct(F.length(piece), piece.alias("piece"))))
+    return F.substring(longest["piece"], 1, KEY_LENGTH)
+
+
+def _parts(name: str, size: str) -> Column:
+    """The distinct parts of a name, in lower case, that have ``size`` characters."""
+    lowered, size = F.lower(name), F.col(size)
+    starts = F.sequence(F.lit(1), F.greatest(F.length(lowered) - size + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda at: F.substr(lowered, at, size)))
 
 
 def compare_packages(events: DataFrame, packages: DataFrame, as_of=None, span_days: int = 90, recent_days: int = 30) -> DataFrame:
@@ -315,9 +336,12 @@ def compare_packages(events: DataFrame, packages: DataFrame, as_of=None, span_da
     An event matches package ``p`` when ``lower(repo_name)`` is like ``%p%``, or
     ``repo_name`` is like ``%p-dev%`` or ``%plib%``; ``_`` and ``%`` in ``p`` are wildcards.
     Events are counted by repository, type and actor in a single scan before any name is matched.
+    Names meet only the packages whose key they hold, so long lists cost little more than short ones.
     """
     packages = packages.select("package_name").distinct()
-    patterns = F.broadcast(packages) if packages.count() <= BROADCAST_PACKAGES else packages
+    keyed = packages.withColumn("key", _package_key("package_name")).withColumn("size", F.length("key"))
+    sizes = keyed.agg(F.collect_set("size")).scalar()
+    patterns = F.broadcast(keyed) if packages.count() <= BROADCAST_PACKAGES else keyed
     p, name = F.col("package_name"), F.col("repo_name")
     match = (
         F.like(F.lower(name), F.concat(F.lit("%"), p, F.lit("%")))
@@ -326,7 +350,8 @@ def compare_packages(events: DataFrame, packages: DataFrame, as_of=None, span_da
     )
     recent = F.count_if(F.col("created_at") >= day_start(as_of, recent_days))
     counted = events.groupBy("repo_name", "event_type", "actor_login").agg(F.count(F.lit(1)).alias("n"), recent.alias("recent"))
-    matched = counted.join(patterns, match)
+    parts = counted.withColumn("size", F.explode(sizes)).withColumn("key", F.explode(_parts("repo_name", "size")))
+    matched = parts.join(patterns, ["size", "key"]).filter(match)
 
     def events_of(event_type: str) -> Column:
         return F.sum(F.when(F.col("event_type") == event_type, F.col("n")).otherwise(0))

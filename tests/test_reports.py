@@ -1,6 +1,7 @@
 """Reports over the event table against their DuckDB statements, plus edge cases built here."""
 
 import math
+import re
 from datetime import datetime, timedelta
 
 import duckdb
@@ -172,6 +173,23 @@ def test_packages_without_match_and_double_match(spark):
     assert [(r["metric"], r["value"], r["offset"]) for r in comp] == [("push_events", 1, 0), ("star_events", 1, 1), ("issue_events", 0, 2), ("pr_events", 0, 2)]
 
 
+def test_package_names_of_any_length_and_wildcards(spark):
+    names = ["A/Pandas-dev", "x/y", "", None, "o/NP-dev", "o/np_x", "o/nplib", "o/\u0130stanbul-dev", "o/k-means"]
+    events = _event(spark, [(str(k), "PushEvent", name, "a", datetime(2024, 1, 1)) for k, name in enumerate(names)])
+    packages = ["np", "NP", "n_x", "n%x", "%", "_", "", "pan_as", "Pandas", "y", "\u0130stanbul", "missing", "k-m"]
+
+    def like(name, pattern):
+        parts = {"%": ".*", "_": "."}
+        return re.fullmatch("".join(parts.get(c, re.escape(c)) for c in pattern), name, re.DOTALL) is not None
+
+    def matches(name, p):
+        return name is not None and (like(name.lower(), f"%{p}%") or like(name, f"%{p}-dev%") or like(name, f"%{p}lib%"))
+
+    compared = reports.compare_packages(events, reports.package_list(spark, packages), as_of="2024-04-30")
+    assert {r.package_name: r.total_events for r in compared.collect()} == {p: sum(matches(n, p) for n in names) for p in packages}
+    assert "NestedLoop" not in compared._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rounding_is_half_away_from_zero(spark):
     from pyspark.sql import functions as F
 

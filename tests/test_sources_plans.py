@@ -3,8 +3,10 @@
 import gzip
 import json
 import os
+import re
 from collections import Counter
 
+import pytest
 from brute import as_text, file_hour, kept_lines, reason, status
 from repopulse.operators import events, insights, reports, trends
 from repopulse.plans import ingest
@@ -159,6 +161,18 @@ def test_leaders_sort_nothing(spark, sf001):
     assert "rangepartitioning" not in _plan(insights.leaders(tables.stored_events(spark, sf001)))
 
 
+@pytest.mark.parametrize(("report", "most"), [(insights.insights, 2), (insights.leaders, 2), (insights.peak_times, 1), (insights.dashboard_summary, 1)])
+def test_headlines_share_one_pass(spark, sf001, capsys, report, most):
+    configure(spark)
+    df = report(tables.stored_events(spark, sf001))
+    df.collect()
+    capsys.readouterr()
+    df.explain("formatted")
+    # Every operator that runs has one numbered section; plans before adaptive changes and reused ones have none of their own.
+    final = capsys.readouterr().out
+    assert 1 <= len(re.findall(r"^\(\d+\) Scan parquet", final, re.MULTILINE)) <= most
+
+
 def test_package_comparison_scans_events_once(spark, sf001):
     configure(spark)
     ev = tables.stored_events(spark, sf001)
