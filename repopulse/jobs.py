@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from repopulse.operators import activity, approx, events, graph, insights, projects, reports, sessions, threads, trends
 from repopulse.operators.reports import REPORT_DATE
-from repopulse.plans import ingest
+from repopulse.plans import daily, ingest
 from repopulse.session import configure, materialize, new_run_dir
 from repopulse.sources import archive, feed, ledger, store, tables
 
@@ -200,6 +200,20 @@ def pull_request_cycle_times(spark, folder):
     return threads.pull_request_cycle_times(_threads(spark, folder))
 
 
+def thread_states(spark, folder):
+    """The current state of every issue and pull request, written as a table and read back."""
+    return materialize(threads.thread_states(_threads(spark, folder)), f"{new_run_dir(spark, 'threads')}/thread_states")
+
+
+def stream_unanswered_issues(spark, folder):
+    """Issues without a comment in the seven days after their opening, found as their events stream in."""
+    from repopulse.streaming.issue_stream import UnansweredIssues
+
+    stream = UnansweredIssues(spark, f"{folder.rstrip('/')}/thread_events.parquet", f"{new_run_dir(spark, 'issues')}/state")
+    stream.run()
+    return stream.alerts()
+
+
 def actor_sessions(spark, folder):
     return sessions.sessions(_events(spark, folder))
 
@@ -310,6 +324,16 @@ def ingest_archive_hours(spark, folder):
     return table.read()
 
 
+def refresh_daily_aggregates(spark, folder):
+    """The stored daily aggregates after a load of archive hours, which renews only the dates it touched."""
+    run = new_run_dir(spark, "daily")
+    table = _open_store(spark, folder, run)
+    stored = daily.DailyAggregates(spark, f"{run}/daily").create(table)
+    report = ingest.ingest_archive(spark, _lines(spark, folder), table, run, snapshot=False)
+    stored.refresh(table, report.upsert)
+    return stored.read(report.upsert.version)
+
+
 def upsert_change_summary(spark, folder):
     run = new_run_dir(spark, "ingest")
     table = _open_store(spark, folder, run)

@@ -1,4 +1,4 @@
-"""How issues and pull requests move on: response times, cycle times and the daily backlog.
+"""How issues and pull requests move on: their state, response times, cycle times and the daily backlog.
 
 A thread is a (repo_name, number). Rows whose payload holds no integer number belong to none.
 """
@@ -15,8 +15,8 @@ ISSUE, COMMENT, REVIEW = "IssuesEvent", "IssueCommentEvent", "PullRequestReviewE
 THREAD = ["repo_name", "number"]
 
 
-def _rows(events: DataFrame, types: list[str], number: Column) -> DataFrame:
-    """The numbered rows of some event types, with what the reports read from their payloads."""
+def _rows(events: DataFrame, types: list[str], number: Column, *others: Column) -> DataFrame:
+    """The numbered rows of some event types, with what the reports read from their payloads (``_p``)."""
     merged = F.try_variant_get("_p", "$.pull_request.merged", "variant")
     is_merged = (F.schema_of_variant(merged) == "BOOLEAN") & F.try_variant_get(merged, "$", "boolean")
     parsed = events.filter(F.col("event_type").isin(types)).withColumn("_p", parsed_payload())
@@ -28,6 +28,7 @@ def _rows(events: DataFrame, types: list[str], number: Column) -> DataFrame:
         number.alias("number"),
         F.try_variant_get("_p", "$.action", "string").alias("action"),
         F.coalesce(is_merged, F.lit(False)).alias("merged"),
+        *others,
     ).filter(F.col("number").isNotNull())
 
 
@@ -39,6 +40,41 @@ def _pull_number() -> Column:
     return F.coalesce(json_integer(F.col("_p"), "$.number"), json_integer(F.col("_p"), "$.pull_request.number"))
 
 
+def issue_steps(events: DataFrame) -> DataFrame:
+    """The openings of issues and the comments on them; ``opens`` tells which."""
+    rows = _rows(events, [ISSUE, COMMENT], _issue_number(), F.col("actor_login"))
+    opens = F.col("event_type") == ISSUE
+    return rows.filter(~opens | (F.col("action") == "opened")).withColumn("opens", opens)
+
+
+def thread_states(events: DataFrame) -> DataFrame:
+    """The current state of every issue and pull request, with its times, comments, reviews and participants.
+
+    The latest opening, closing or reopening decides; of those at one instant, the one with the
+    greatest event_id. Threads known only from comments or reviews have no state.
+    """
+    kind = F.col("event_type")
+    review = json_integer(F.col("_p"), "$.pull_request.number")
+    number = F.when(kind == PULL_REQUEST, _pull_number()).when(kind == REVIEW, review).otherwise(_issue_number())
+    on_pull = F.schema_of_variant(F.try_variant_get("_p", "$.issue.pull_request", "variant")).startswith("OBJECT")
+    of_pull = kind.isin(PULL_REQUEST, REVIEW) | ((kind == COMMENT) & F.coalesce(on_pull, F.lit(False)))
+    rows = _rows(events, [ISSUE, COMMENT, PULL_REQUEST, REVIEW], number, F.col("actor_login"), of_pull.alias("of_pull"))
+    turns = kind.isin(ISSUE, PULL_REQUEST) & F.col("action").isin("opened", "closed", "reopened")
+    folded = rows.groupBy(*THREAD).agg(
+        F.when(F.bool_or("of_pull"), "pull_request").otherwise("issue").alias("kind"),
+        F.max(F.when(turns, F.struct("created_at", "event_id", "action", "merged"))).alias("last"),
+        F.min(F.when(turns & (F.col("action") == "opened"), F.col("created_at"))).alias("opened_at"),
+        F.count_if(kind == COMMENT).alias("comments"),
+        F.count_if(kind == REVIEW).alias("reviews"),
+        F.count_distinct(F.when(F.col("actor_login") != "", F.col("actor_login"))).alias("participants"),
+        F.max("created_at").alias("last_event_at"),
+    )
+    closed = F.col("last.action") == "closed"
+    state = F.when(closed & F.col("last.merged"), "merged").when(closed, "closed").when(F.col("last").isNotNull(), "open")
+    closed_at = F.when(closed, F.col("last.created_at"))
+    return folded.select(*THREAD, "kind", state.alias("state"), "opened_at", closed_at.alias("closed_at"), "comments", "reviews", "participants", "last_event_at")
+
+
 def _opened(rows: DataFrame, event_type: str) -> DataFrame:
     """Each thread's earliest opening."""
     return rows.filter((F.col("event_type") == event_type) & (F.col("action") == "opened")).groupBy(*THREAD).agg(F.min("created_at").alias("opened_at"))
@@ -146,3 +182,29 @@ SELECT repo_name, count(*) AS opened, count(review) AS reviewed, count(merge) AS
        median(epoch(review) / 3600) AS median_review_hours, median(epoch(merge) / 3600) AS median_merge_hours
 FROM w GROUP BY repo_name
 """
+
+THREAD_STATES_SQL = """
+WITH p AS (
+  SELECT *, json_extract_string(payload, '$.action') AS action, json_extract(payload, '$.pull_request.merged') = 'true' AS merged,
+         json_type(payload, '$.issue.pull_request') = 'OBJECT' AS on_pull,
+         CASE WHEN json_type(payload, '$.issue.number') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(payload, '$.issue.number') AS BIGINT) END AS issue_no,
+         CASE WHEN json_type(payload, '$.pull_request.number') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(payload, '$.pull_request.number') AS BIGINT) END AS pull_no,
+         CASE WHEN json_type(payload, '$.number') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(payload, '$.number') AS BIGINT) END AS top_no
+  FROM thread_events WHERE json_valid(payload)),
+r AS (SELECT *, CASE event_type WHEN 'IssuesEvent' THEN issue_no WHEN 'IssueCommentEvent' THEN issue_no
+                WHEN 'PullRequestReviewEvent' THEN pull_no WHEN 'PullRequestEvent' THEN coalesce(top_no, pull_no) END AS number,
+             event_type IN ('IssuesEvent', 'PullRequestEvent') AND action IN ('opened', 'closed', 'reopened') AS turns FROM p),
+g AS (
+  SELECT repo_name, number,
+         bool_or(event_type LIKE 'PullRequest%' OR (event_type = 'IssueCommentEvent' AND coalesce(on_pull, false))) AS is_pull,
+         arg_max({'action': action, 'merged': coalesce(merged, false), 'at': created_at}, (created_at, event_id)) FILTER (WHERE turns) AS last,
+         min(created_at) FILTER (WHERE turns AND action = 'opened') AS opened_at,
+         count(*) FILTER (WHERE event_type = 'IssueCommentEvent') AS comments,
+         count(*) FILTER (WHERE event_type = 'PullRequestReviewEvent') AS reviews,
+         count(DISTINCT nullif(actor_login, '')) AS participants, max(created_at) AS last_event_at
+  FROM r WHERE number IS NOT NULL GROUP BY ALL)
+SELECT repo_name, number, CASE WHEN is_pull THEN 'pull_request' ELSE 'issue' END AS kind,
+       CASE WHEN last.action = 'closed' AND last.merged THEN 'merged' WHEN last.action = 'closed' THEN 'closed' WHEN last IS NOT NULL THEN 'open' END AS state,
+       opened_at, CASE WHEN last.action = 'closed' THEN last.at END AS closed_at, comments, reviews, participants, last_event_at
+FROM g
+"""

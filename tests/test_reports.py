@@ -38,6 +38,11 @@ CASES = [
     (activity.repo_name_case_conflicts, activity.REPO_NAME_CASE_CONFLICTS_SQL),
     (graph.contributor_overlap, graph.REPO_CONTRIBUTOR_OVERLAP_SQL),
     (sessions.sessions, sessions.ACTOR_SESSIONS_SQL),
+    (insights.peak_times, insights.PEAK_TIMES_SQL),
+    (insights.leaders, insights.LEADERS_SQL),
+    (insights.insights, insights.INSIGHTS_SQL),
+    (insights.dashboard_summary, insights.DASHBOARD_SUMMARY_SQL),
+    (insights.event_type_shares, insights.EVENT_TYPE_SHARES_SQL),
     (projects.release_cadence, projects.RELEASE_CADENCE_SQL),
     (lambda e: projects.fork_star_ratio(e, as_of="2024-02-20"), projects.fork_star_ratio_sql("2024-02-20")),
     (projects.contributor_churn_monthly, projects.CONTRIBUTOR_CHURN_MONTHLY_SQL),
@@ -46,6 +51,7 @@ THREAD_CASES = [
     (threads.issue_response_times, threads.ISSUE_RESPONSE_TIMES_SQL),
     (threads.issue_backlog_daily, threads.ISSUE_BACKLOG_DAILY_SQL),
     (threads.pull_request_cycle_times, threads.PULL_REQUEST_CYCLE_TIMES_SQL),
+    (threads.thread_states, threads.THREAD_STATES_SQL),
 ]
 
 
