@@ -209,7 +209,8 @@ def stream_unanswered_issues(spark, folder):
     """Issues without a comment in the seven days after their opening, found as their events stream in."""
     from repopulse.streaming.issue_stream import UnansweredIssues
 
-    stream = UnansweredIssues(spark, f"{folder.rstrip('/')}/thread_events.parquet", f"{new_run_dir(spark, 'issues')}/state")
+    # As a pattern, the path may name a single file, too.
+    stream = UnansweredIssues(spark, f"{folder.rstrip('/')}/thread_events.parquet*", f"{new_run_dir(spark, 'issues')}/state")
     stream.run()
     return stream.alerts()
 
