@@ -352,6 +352,15 @@ def ingest_repo_feed(spark, folder):
     return table.read()
 
 
+def backfill_archive_gaps(spark, folder):
+    """Feed events added to the event table for archive hours that never landed, after a load of those that did."""
+    run = new_run_dir(spark, "backfill")
+    table, lines = _open_store(spark, folder, run), _lines(spark, folder)
+    ingest.ingest_archive(spark, lines, table, run, snapshot=False)
+    pages, watch = (tables.read_table(spark, folder, name) for name in ("feed_pages", "watch_repos"))
+    return ingest.backfill_gaps(spark, lines, pages, watch, table, f"{run}/backfill")
+
+
 def repo_feed_select(spark, folder):
     watch = tables.read_table(spark, folder, "watch_repos")
     return feed.newest_stored(_events(spark, folder), watch)

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.expressions import calendar_columns
+from repopulse.functions.expressions import calendar_columns, file_hour
 from repopulse.functions.ranking import rank_in_groups
 from repopulse.operators.events import (
     ARCHIVE_ORDER,
@@ -129,6 +129,25 @@ def ingest_feed(spark: SparkSession, pages: DataFrame, watch: DataFrame, store:
     return store.upsert(to_table_rows(batch.drop(*FEED_ORDER), run_time()))
 
 
+def backfill_gaps(spark: SparkSession, lines: DataFrame, pages: DataFrame, watch: DataFrame, store: EventStore, run_dir: str) -> DataFrame:
+    """Fill archive hours that never landed with feed events that ``store`` doesn't have yet.
+
+    An hour is missing if it lies between the first and the last file hour of ``lines`` and no file has
+    it. Rows that ``store`` has stay as they are, so a second run adds nothing. Returns the added events with their
+    missing_hour.
+    """
+    configure(spark)
+    landed = lines.select(file_hour("file_name").alias("missing_hour")).distinct().filter("missing_hour is not null")
+    first, last = (landed.agg(bound("missing_hour")).scalar() for bound in (F.min, F.max))
+    found = last_arrivals(feed_events(pages, watch), "event_id", FEED_ORDER).drop(*FEED_ORDER)
+    hour = F.date_trunc("hour", "created_at").cast("timestamp_ntz")
+    missed = found.withColumn("missing_hour", hour).filter(F.col("missing_hour").between(first, last)).join(landed, "missing_hour", "left_anti")
+    new = missed.join(store.read().select("event_id"), "event_id", "left_anti")
+    added = materialize(to_table_rows(new, run_time(), "missing_hour"), f"{run_dir}/added")
+    store.upsert(added, ids=added.select("event_id", "month"))
+    return added.select("event_id", "event_type", "repo_name", "actor_login", "created_at", "missing_hour")
+
+
 # -- collection to a target ----------------------------------------------------------------
 def collect_to_target(archive_kept: DataFrame, feed_kept: DataFrame, n: int | None = 50_000) -> DataFrame:
     """At most ``n`` events: archive events first in arrival order, feed events fill the shortfall."""
@@ -232,6 +251,7 @@ def reprocess_events(spark: SparkSession, store: EventStore, run_dir: str) -> Da
 __all__ = [
     "LoadReport",
     "archive_batch",
+    "backfill_gaps",
     "collect_hours",
     "collect_to_target",
     "feed_batch",
