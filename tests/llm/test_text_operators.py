@@ -153,6 +153,20 @@ def test_jump_hash_is_even_and_consistent():
         before = after
 
 
+def test_jump_hash_equals_the_published_loop():
+    def shard_of(key, shards):
+        shard, ahead = -1, 0
+        while ahead < shards:
+            shard = ahead
+            key = (key * 2862933555777941757 + 1) % 2**64
+            ahead = int((shard + 1) * (2**31 / ((key >> 33) + 1)))
+        return shard
+
+    keys = [0, 1, 2**63, 2**64 - 1, *(random.Random(4).randrange(2**64) for _ in range(500))]
+    for shards in (1, 2, 8, 1000):
+        assert sharding.jump_hash(np.array(keys, np.uint64), shards).tolist() == [shard_of(k, shards) for k in keys]
+
+
 def test_surface_counts(spark):
     rng = random.Random(3)
     texts = [*ODD, *("".join(rng.choice(["a ", "b ", "c|", "d\n", "e$ ", "\n", "\x0b"]) for _ in range(rng.randrange(200))) for _ in range(60))]
