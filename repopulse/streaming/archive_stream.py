@@ -37,6 +37,8 @@ from repopulse.sources.archive import lines_from_scan
 from repopulse.sources.store import EventStore
 
 HOUR_US = 3600 * 1_000_000
+# A batch takes files up to this size, so that their number grows with the data and not with the files.
+BATCH_BYTES = 512 << 20
 
 KEPT_COLUMNS = [
     "file_name",
@@ -51,6 +53,11 @@ KEPT_COLUMNS = [
 ]
 
 
+def trigger_limit(files: int | None) -> dict[str, str]:
+    """Options of the file source: batches of so many files, or of BATCH_BYTES if None."""
+    return {"maxBytesPerTrigger": str(BATCH_BYTES)} if files is None else {"maxFilesPerTrigger": str(files)}
+
+
 def _us(c) -> F.Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.unix_micros(col.cast("timestamp"))
@@ -269,7 +276,7 @@ class ArchiveStream:
     store: EventStore | None = None
     consumers: list[Consumer] = field(default_factory=list)
     lateness_hours: int = 2
-    max_files_per_trigger: int = 64
+    max_files_per_trigger: int | None = None
 
     def __post_init__(self):
         configure(self.spark)
@@ -280,7 +287,7 @@ class ArchiveStream:
         # List collector folders and filter file names, rather than expanding a glob over
         # every file, which Spark would list with one task per file.
         raw = (
-            self.spark.readStream.option("maxFilesPerTrigger", self.max_files_per_trigger)
+            self.spark.readStream.options(**trigger_limit(self.max_files_per_trigger))
             .option("pathGlobFilter", "*.json.gz")
             .text(f"{self.landing.rstrip('/')}/*")
             .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"))

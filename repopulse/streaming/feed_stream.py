@@ -6,6 +6,8 @@ checkpointed state store, the first fetch (earliest fetched_at, then smallest re
 then page) and how many elements carried the id. In update mode each batch writes the ids
 whose state changed; the latest write per id is its current row, so a restart from the
 checkpoint continues without losing or repeating an id.
+
+A batch takes pages up to a size, not a number: pages are small, and every batch has a fixed cost.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from repopulse.session import configure
 from repopulse.sources.feed import page_elements
-from repopulse.streaming.archive_stream import StreamTables
+from repopulse.streaming.archive_stream import StreamTables, trigger_limit
 
 PAGE_SCHEMA = "repo_name string, page int, fetched_at timestamp_ntz, status_code int, body string"
 SEEN_SCHEMA = "event_id string, first_fetched_at timestamp_ntz, repo_name string, times_seen long, batch long"
@@ -37,7 +39,7 @@ def first_seen(events: DataFrame) -> DataFrame:
 
 
 class FeedDedupStream:
-    def __init__(self, spark: SparkSession, pages_dir: str, root: str, max_files_per_trigger: int = 16):
+    def __init__(self, spark: SparkSession, pages_dir: str, root: str, max_files_per_trigger: int | None = None):
         configure(spark)
         self.spark = spark
         self.pages_dir = pages_dir
@@ -50,7 +52,7 @@ class FeedDedupStream:
     def run(self, max_batches: int | None = None) -> None:
         pages = (
             self.spark.readStream.schema(PAGE_SCHEMA)
-            .option("maxFilesPerTrigger", self.max_files_per_trigger)
+            .options(**trigger_limit(self.max_files_per_trigger))
             .json(self.pages_dir)
         )
         agg = first_seen(feed_events(pages))
