@@ -13,6 +13,9 @@ are replaced by versions in another month. Files are never changed or removed, s
 failed load leaves the last committed version intact, readers always see whole loads,
 and earlier versions stay readable.
 
+Many small loads in a row, such as a stream's, append their rows instead: readers take the newest row of
+each event_id, and the months are rewritten once, when the appended rows are folded into them.
+
 A commit file is created with overwrite off, so of two loads racing for the same version
 one fails to commit instead of hiding the other's rows; loads are meant to run one at a time.
 """
@@ -75,7 +78,16 @@ class EventStore:
 
         With ``load_no``, that column tells which load wrote each row.
         """
-        head, columns, parts = self._commit(version), [*EVENT_COLUMNS, LOAD_NO] if load_no else EVENT_COLUMNS, []
+        head, columns = self._commit(version), [*EVENT_COLUMNS, LOAD_NO] if load_no else EVENT_COLUMNS
+        rows = self._settled(head, months)
+        if appended := head.get("appended"):
+            new, ids = self._newest(appended)
+            rows = rows.join(ids, "event_id", "left_anti").unionByName(new if months is None else new.filter(F.col("month").isin(months)))
+        return rows.select(*columns)
+
+    def _settled(self, head: dict, months: list[str] | None = None) -> DataFrame:
+        """The rows of a commit's months, without those appended since, with load_no."""
+        columns, parts = [*EVENT_COLUMNS, LOAD_NO], []
         live = {m: r for m, r in head["months"].items() if months is None or m in months}
         if live:
             paths = [f"{self.path}/run={run}/month={month}" for month, run in sorted(live.items())]
@@ -86,10 +98,16 @@ class EventStore:
                 rows = rows.filter(~F.col("month").isin(adopted["rewritten"]))
             parts.append(rows if months is None else rows.filter(F.col("month").isin(months)))
         if not parts:
-            empty = self.spark.createDataFrame([], EVENT_SCHEMA)
-            return empty.withColumn(LOAD_NO, F.lit(0)) if load_no else empty
+            return self.spark.createDataFrame([], EVENT_SCHEMA).withColumn(LOAD_NO, F.lit(0))
         return reduce(DataFrame.union, parts)
 
+    def _newest(self, runs: list[str]) -> tuple[DataFrame, DataFrame]:
+        """(rows, ids): the newest appended row of each event_id, and those event_ids."""
+        rows = self.spark.read.schema(_READ_SCHEMA).option("basePath", self.path).parquet(*[f"{self.path}/run={run}" for run in runs])
+        rows = rows.select(*EVENT_COLUMNS, LOAD_NO)
+        newest = rows.groupBy("event_id").agg(F.max(LOAD_NO).alias(LOAD_NO))
+        return (rows.join(newest, ["event_id", LOAD_NO], "left_semi") if len(runs) > 1 else rows), newest.select("event_id")
+
     # -- writing ---------------------------------------------------------------
     def create(self, initial: DataFrame | None = None) -> "EventStore":
         """Create the table if absent, empty or holding ``initial`` (rows with the event columns)."""
@@ -117,26 +135,45 @@ class EventStore:
         batch's months plus the months of replaced rows. Give ``ids``, the stored (event_id, month)
         of the batch, if it is read from stored tables; else the batch itself is stored first.
         """
-        head = self._commit()
-        before_version = head["version"]
-        before = self.read(before_version)
-        run_id = self._new_run_id()
+        self.fold()
+        head, run_id = self._commit(), self._new_run_id()
+        before = self.read(head["version"])
         if ids is None:
             ids = batch = materialize(batch.select(*EVENT_COLUMNS), f"{self.path}/_staging/run={run_id}")
+        load_no = head.get("loads", 0) + 1
+        months = self._replace(head, batch.select(*EVENT_COLUMNS, F.lit(load_no).alias(LOAD_NO)), ids, run_id, load_no)
+        return UpsertResult(head["version"] + 1, run_id, ids, before, months)
+
+    def append(self, batch: DataFrame) -> None:
+        """Like :meth:`upsert`, but write only the rows of ``batch``; :meth:`fold` rewrites the months later."""
+        head, run_id = self._commit(), self._new_run_id()
+        load_no = head.get("loads", 0) + 1
+        rows = batch.select(*EVENT_COLUMNS, F.lit(load_no).alias(LOAD_NO))
+        rows.write.partitionBy("month").parquet(f"{self.path}/run={run_id}")
+        self._write_commit(head["version"] + 1, run_id, head["months"], head.get("adopted"), load_no, [*head.get("appended", []), run_id])
+
+    def fold(self) -> None:
+        """Put appended rows, if there are any, in place of the rows that they replace."""
+        head = self._commit()
+        if appended := head.get("appended"):
+            rows, _ = self._newest(appended)
+            self._replace(head, rows, rows.select("event_id", "month"), self._new_run_id(), head["loads"])
+
+    def _replace(self, head: dict, batch: DataFrame, ids: DataFrame, run_id: str, loads: int) -> list[str]:
+        """Rewrite and commit the months that ``batch`` touches, and return them."""
         new_ids = ids.select("event_id")
         lo, hi = ids.agg(F.min("event_id"), F.max("event_id")).first()
         # Files are sorted by (month, event_id), so this range test lets Parquet statistics
         # skip row groups that cannot hold a batch id; the semi join still decides exactly.
-        stored_ids = before.select("event_id", "month").filter(F.col("event_id").between(lo, hi))
+        stored_ids = self._settled(head).select("event_id", "month").filter(F.col("event_id").between(lo, hi))
         moved_from = stored_ids.join(new_ids, "event_id", "left_semi").select("month")
         touched = ids.select("month").union(moved_from).distinct()
         months = sorted(r["month"] for r in touched.collect())
-        load_no = head.get("loads", 0) + 1
         if months:
-            kept = self.read(before_version, months, load_no=True).join(new_ids, "event_id", "left_anti")
-            self._write_rows(kept.unionByName(batch.select(*EVENT_COLUMNS, F.lit(load_no).alias(LOAD_NO))), run_id)
-        self._commit_months(head, run_id, months, load_no)
-        return UpsertResult(before_version + 1, run_id, ids, before, months)
+            kept = self._settled(head, months).join(new_ids, "event_id", "left_anti")
+            self._write_rows(kept.unionByName(batch), run_id)
+        self._commit_months(head, run_id, months, loads)
+        return months
 
     def rewrite(self, rows: DataFrame) -> None:
         """Put ``rows``, with the event columns and load_no, in place of the whole table."""
@@ -165,8 +202,8 @@ class EventStore:
         names = fs.list_names(self.spark, f"{self.path}/run={run_id}", True)
         return [n.split("=", 1)[1] for n in names if n.startswith("month=")]
 
-    def _write_commit(self, version: int, run_id: str, months: dict, adopted: dict | None = None, loads: int = 0) -> None:
-        body = {"version": version, "run": run_id, "committed_at": run_time().isoformat(), "months": months, "loads": loads, "adopted": adopted}
+    def _write_commit(self, version: int, run_id: str, months: dict, adopted: dict | None = None, loads: int = 0, appended: list[str] | None = None) -> None:
+        body = {"version": version, "run": run_id, "committed_at": run_time().isoformat(), "months": months, "loads": loads, "adopted": adopted, "appended": appended or []}
         fs.write_text(self.spark, f"{self._commit_dir()}/{version:010d}.json", json.dumps(body, sort_keys=True))
 
 

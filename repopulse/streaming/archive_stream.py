@@ -5,7 +5,8 @@ Hour files arrive in a landing folder in file-hour order. Each micro-batch (``fo
 1. numbers the lines of its files and gives every line a status; rejects go to quarantine;
 2. keeps the first arrival of each event content, across the whole stream, by checking a
    table of content keys already seen, kept by event day so a batch reads only its days;
-3. upserts the last arrival per event_id into the event table, if one is given;
+3. adds the last arrival per event_id to the event table, if one is given, where it hides the row
+   it replaces; a run that has taken all files then folds these rows into the table's months;
 4. records, per file hour, the latest event time, which sets each row's lateness threshold:
    the latest event time among rows of files of earlier hours;
 5. feeds the consumers: hourly type counts, late rows, a sliding-window leaderboard, daily
@@ -25,10 +26,10 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repopulse.operators.events import ARCHIVE_ORDER, accepted, assess_lines, dedup_content, last_arrivals, rejects
+from repopulse.operators.events import ARCHIVE_ORDER, assess_lines, dedup_content, last_arrivals, rejects
 from repopulse.operators.sessions import session_starts
 from repopulse.plans.ingest import to_table_rows
 from repopulse.session import configure, materialize, run_time
@@ -109,8 +110,8 @@ class StreamTables:
         found = self._attempts(spark, name)
         return [self.path(name, found[b]) for b in sorted(found) if before is None or b < before]
 
-    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.parquet(self.new_path(name, batch_id))
+    def write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        return materialize(df, self.new_path(name, batch_id))
 
     def read(self, spark: SparkSession, name: str, schema: str, before: int | None = None) -> DataFrame:
         paths = self.folders(spark, name, before)
@@ -183,8 +184,6 @@ class SlidingTopRepositories(Consumer):
 
     @staticmethod
     def result(outs: DataFrame, top_n: int = 5) -> DataFrame:
-        from pyspark.sql import Window
-
         sums = outs.groupBy("window_start", "repo_name").agg(F.sum("event_count").cast("long").alias("event_count"))
         w = Window.partitionBy("window_start").orderBy(F.desc("event_count"), F.asc("repo_name"))
         ranked = sums.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top_n)
@@ -247,17 +246,14 @@ class Sessions(Consumer):
     def step(self, rows, state, horizon_us):
         login = F.col("actor_login")
         new = rows.filter(login.isNotNull() & (login != "")).select("actor_login", "created_at", "repo_name")
-        merged = (new if state is None else new.unionByName(state)).checkpoint()
-        tagged = self._sessions(merged)
-        ends = tagged.groupBy("actor_login", "_session").agg(F.max("_us").alias("_end"))
+        tagged = self._sessions(new if state is None else new.unionByName(state))
         if horizon_us is None:
-            closed_keys = ends.limit(0)
-        else:
-            closed_keys = ends.filter(F.col("_end") + self.gap_minutes * 60 * 1_000_000 < F.lit(horizon_us))
-        closed = tagged.join(closed_keys.select("actor_login", "_session"), ["actor_login", "_session"], "left_semi")
-        still_open = tagged.join(closed_keys.select("actor_login", "_session"), ["actor_login", "_session"], "left_anti")
-        out = self._summarise(closed).drop("_session")
-        return out, still_open.select("actor_login", "created_at", "repo_name")
+            return self._summarise(tagged.limit(0)).drop("_session"), tagged.select("actor_login", "created_at", "repo_name")
+        ends = tagged.groupBy("actor_login", "_session").agg(F.max("_us").alias("_end"))
+        closed = F.col("_end") + self.gap_minutes * 60 * 1_000_000 < F.lit(horizon_us)
+        marked = tagged.join(ends.select("actor_login", "_session", closed.alias("_closed")), ["actor_login", "_session"]).checkpoint()
+        out = self._summarise(marked.filter("_closed")).drop("_session")
+        return out, marked.filter("not _closed").select("actor_login", "created_at", "repo_name")
 
     def finish(self, state):
         return self._summarise(self._sessions(state)).drop("_session")
@@ -303,6 +299,8 @@ class ArchiveStream:
         query = writer.option("checkpointLocation", self.tables.path("checkpoint")).foreachBatch(self._batch).start()
         if max_batches is None:
             query.awaitTermination()
+            if self.store is not None:
+                self.store.fold()
             return
         import time
 
@@ -314,30 +312,32 @@ class ArchiveStream:
         spark = self.spark
         configure(spark)
         t = self.tables
-        lines = lines_from_scan(batch)
-        assessed = materialize(assess_lines(lines), t.new_path("assessed", batch_id))
+        assessed = assess_lines(lines_from_scan(batch)).withColumn("row", F.monotonically_increasing_id())
+        if self.store is None:
+            # Only the event table needs the text and payload of accepted lines.
+            assessed = assessed.drop("payload").withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
+        assessed = materialize(assessed, t.new_path("assessed", batch_id))
         t.write(rejects(assessed), "quarantine", batch_id)
-        first = dedup_content(accepted(assessed))
+        # Which rows win is decided without their text.
+        events = assessed.filter("status = 'ok'")
+        first = dedup_content(events.select("content_key", *ARCHIVE_ORDER, "row", "event_id", "event_type", "repo_name", "actor_login", "created_at", "month"))
+        first = materialize(first, t.new_path("first", batch_id))
         fresh = materialize(first.join(self._seen(first, batch_id), "content_key", "left_anti"), t.new_path("fresh", batch_id))
         seen_rows = fresh.select("content_key", F.to_date("created_at").alias("day"))
-        seen_rows.write.partitionBy("day").parquet(t.new_path("seen", batch_id))
+        # In order of days, so that a task writes files for few of them.
+        seen_rows.repartitionByRange("day", "content_key").write.partitionBy("day").parquet(t.new_path("seen", batch_id))
         if self.store is not None:
-            self.store.upsert(to_table_rows(last_arrivals(fresh, "event_id", ARCHIVE_ORDER), run_time()))
+            last = last_arrivals(fresh.select("event_id", *ARCHIVE_ORDER, "row"), "event_id", ARCHIVE_ORDER).select("row")
+            self.store.append(to_table_rows(events.withColumnRenamed("line", "raw_event").join(last, "row", "left_semi"), run_time()))
         # Latest event time per file hour, over this batch and all earlier ones.
         t.write(fresh.groupBy("file_hour").agg(F.max("created_at").alias("max_created")), "hour_max", batch_id)
         maxima = t.read(spark, "hour_max", "file_hour timestamp_ntz, max_created timestamp_ntz", before=batch_id + 1)
-        maxima = maxima.groupBy("file_hour").agg(F.max("max_created").alias("max_created")).checkpoint()
-        hours = fresh.select("file_hour").distinct()
-        prior = (
-            hours.alias("h")
-            .join(F.broadcast(maxima.alias("m")), F.col("m.file_hour") < F.col("h.file_hour"), "left")
-            .groupBy(F.col("h.file_hour").alias("file_hour"))
-            .agg(F.max("m.max_created").alias("prior_max"))
-        )
-        kept = fresh.join(F.broadcast(prior), "file_hour").select(*KEPT_COLUMNS).checkpoint()
-        t.write(kept, "kept", batch_id)
-        last_hour = maxima.agg(F.max("file_hour")).first()[0]
-        horizon_base = maxima.filter(F.col("file_hour") < F.lit(last_hour)).agg(F.max("max_created")).first()[0] if last_hour else None
+        maxima = maxima.filter("file_hour is not null").groupBy("file_hour").agg(F.max("max_created").alias("max_created"))
+        # One row for each file hour reaches this window.
+        earlier = Window.orderBy("file_hour").rowsBetween(Window.unboundedPreceding, -1)
+        prior = materialize(maxima.select("file_hour", F.max("max_created").over(earlier).alias("prior_max")), t.new_path("prior", batch_id))
+        kept = t.write(fresh.join(F.broadcast(prior), "file_hour").select(*KEPT_COLUMNS), "kept", batch_id)
+        horizon_base = prior.agg(F.max_by("prior_max", "file_hour")).first()[0]
         late_threshold = _from_us(_us("prior_max") - self.lateness_hours * HOUR_US)
         late = kept.filter(F.col("prior_max").isNotNull() & (F.col("created_at") < late_threshold))
         t.write(late.select("file_name", "line_no", "event_id", "created_at", late_threshold.alias("threshold")), "late_rows", batch_id)

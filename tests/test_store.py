@@ -196,3 +196,23 @@ def test_rows_are_derived_anew_from_their_raw_events(spark, sf0001, scratch):
     assert first == want and not aside
     ingest.reprocess_events(spark, t, f"{scratch}/run2")
     assert got() == first
+
+
+def test_appended_rows_replace_stored_ones_before_and_after_they_are_folded_in(spark, scratch):
+    def rows(*events):
+        # Events made up for the test.
+        made = spark.createDataFrame(events, "event_id string, event_type string, month string")
+        return made.select(*[F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA])
+
+    table = store.EventStore(spark, f"{scratch}/events").create(rows(("a", "old", "2024-01"), ("b", "old", "2024-01"), ("c", "old", "2024-02")))
+    before = table._commit()["months"]
+    table.append(rows(("a", "first", "2024-02"), ("d", "first", "2024-03")))
+    table.append(rows(("a", "second", "2024-03")))
+    # Nothing but the new rows is written.
+    assert table._commit()["months"] == before
+    want = {("a", "second", "2024-03", 2), ("b", "old", "2024-01", 0), ("c", "old", "2024-02", 0), ("d", "first", "2024-03", 1)}
+    found = lambda **only: sorted(tuple(r) for r in table.read(load_no=True, **only).select("event_id", "event_type", "month", "load_no").collect())
+    assert found() == sorted(want)
+    assert found(months=["2024-02"]) == [("c", "old", "2024-02", 0)]
+    table.fold()
+    assert table._commit()["appended"] == [] and found() == sorted(want)
