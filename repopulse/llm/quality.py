@@ -12,13 +12,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repopulse.llm.tables import Workspace, with_row_ids
+from repopulse.llm.tables import Workspace, narrow_side, with_row_ids
 
 BLANKS = " \t\n\x0b\f\r"
 WINDOW = 8
 BUCKETS = 1 << 14
-# The trusted sample holds at most this many labelled documents.
-TRUSTED = 50_000
 # The share of trusted documents that the threshold may reject.
 TOLERANCE = 0.005
 SMOOTHING = 1.0
@@ -67,36 +65,41 @@ def _grams() -> Column:
 
 
 def _likeness(weights: list[float]) -> Column:
-    """The mean weight of a text's n-grams; 0 without words."""
+    """The mean weight of a text's n-grams, to four decimals; 0 without words."""
     table = F.split(F.lit(",".join(f"{w:.6f}" for w in weights)), ",").cast("array<double>")
     total = F.aggregate("grams", F.lit(0.0), lambda sum_, g: sum_ + F.coalesce(F.get(table, g), F.lit(0.0)))
-    return total / F.greatest(2 * F.size("words") - 1, F.lit(1))
+    return F.round(total / F.greatest(2 * F.size("words") - 1, F.lit(1)), 4)
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` as the column ``doc``, with the surface counts, ``likeness`` and ``kept``.
 
     ``docs`` has doc_id and text, ``labels`` doc_id, quality and toxic. Trusted are documents with
-    quality 1 that are not toxic, at most TRUSTED of them, in order of a hash of their ids. Half of
-    them make the trusted counts; the threshold is the likeness that all but TOLERANCE of the other half reach; every document at or above it
+    quality 1 that are not toxic. All of them make the trusted counts, and all of them the threshold: the
+    likeness that all but TOLERANCE of them reach, each half by the counts of the other, which don't
+    know its words. Likeness counts to four decimals. Every document at or above the threshold
     that the surface counts don't fail is kept. Without trusted documents, only those counts decide.
     A null or empty text has no words and fails. Repeated rows are judged alike.
     """
     work = Workspace(docs.sparkSession, "quality")
     good = labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
-    trusted = F.broadcast(work.save(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED)).withColumn("trusted", F.when(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0, 1)))
+    trusted = narrow_side(work.save(good.withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)))))
     texts = docs.select("doc_id", words(F.col("text")).alias("words"))
-    grams = texts.join(trusted, "doc_id", "left").select("trusted", F.explode(_grams()).alias("bucket")).filter("bucket is not null")
+    grams = texts.join(trusted, "doc_id", "left").select("half", F.explode(_grams()).alias("bucket")).filter("bucket is not null")
     # One row for each bucket, whatever the corpus holds.
-    counts = {r["bucket"]: r for r in grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("all"), F.count("trusted").alias("good")).collect()}
-    sums = {name: sum(r[name] for r in counts.values()) for name in ("all", "good")}
+    halves = [F.count_if(F.col("half") == half).alias(name) for half, name in enumerate(("even", "odd"))]
+    counts = {r["bucket"]: r.asDict() for r in grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("all"), F.count("half").alias("good"), *halves).collect()}
+    sums = {name: sum(r[name] for r in counts.values()) for name in ("all", "good", "even", "odd")}
     share = lambda name, k: ((counts[k][name] if k in counts else 0) + SMOOTHING) / (sums[name] + SMOOTHING * BUCKETS)
-    weights = [math.log(share("good", k) / share("all", k)) for k in range(BUCKETS)]
-    # The other half of the sample: documents whose own words the weights don't know.
-    sample = texts.join(trusted.filter("trusted is null"), "doc_id").withColumn("grams", _grams()).filter("size(words) >= 20").select(_likeness(weights).alias("likeness"))
-    least = sample.agg(F.percentile("likeness", F.lit(TOLERANCE))).first()[0] if sums["good"] else None
+    weights = {name: [math.log(share(name, k) / share("all", k)) for k in range(BUCKETS)] for name in ("good", "even", "odd")}
+    least = None
+    if sums["even"] and sums["odd"]:
+        held = docs.select("doc_id", "text").join(trusted, "doc_id").select("half", words(F.col("text")).alias("words"))
+        likeness = F.when(F.col("half") == 0, _likeness(weights["odd"])).otherwise(_likeness(weights["even"]))
+        # Rounded, they have few distinct values, however many documents there are.
+        least = held.withColumn("grams", _grams()).filter("size(words) >= 20").agg(F.percentile(likeness, F.lit(TOLERANCE))).first()[0]
     rows = docs.select(F.struct("*").alias("doc"), F.col("text"), words(F.col("text")).alias("words"))
-    scored = with_surface_counts(rows).withColumn("grams", _grams()).withColumn("likeness", _likeness(weights))
+    scored = with_surface_counts(rows).withColumn("grams", _grams()).withColumn("likeness", _likeness(weights["good"]))
     return scored.drop("text", "words", "grams").withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= F.lit(float("-inf") if least is None else least)))
 
 
