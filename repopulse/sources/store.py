@@ -36,6 +36,8 @@ from repopulse.session import materialize, run_time
 from repopulse.sources import fs
 
 LOAD_NO = "load_no"
+# At most this many keys of replaced rows are broadcast.
+REPLACED_ROWS = 1_000_000
 _READ_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(LOAD_NO, T.IntegerType()), T.StructField("run", T.StringType())])
 
 
@@ -101,10 +103,13 @@ class EventStore:
             return self.spark.createDataFrame([], EVENT_SCHEMA).withColumn(LOAD_NO, F.lit(0))
         return reduce(DataFrame.union, parts)
 
+    def _appended(self, runs: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(_READ_SCHEMA).option("basePath", self.path).parquet(*[f"{self.path}/run={run}" for run in runs])
+        return rows.select(*EVENT_COLUMNS, LOAD_NO)
+
     def _newest(self, runs: list[str]) -> tuple[DataFrame, DataFrame]:
         """(rows, ids): the newest appended row of each event_id, and those event_ids."""
-        rows = self.spark.read.schema(_READ_SCHEMA).option("basePath", self.path).parquet(*[f"{self.path}/run={run}" for run in runs])
-        rows = rows.select(*EVENT_COLUMNS, LOAD_NO)
+        rows = self._appended(runs)
         newest = rows.groupBy("event_id").agg(F.max(LOAD_NO).alias(LOAD_NO))
         return (rows.join(newest, ["event_id", LOAD_NO], "left_semi") if len(runs) > 1 else rows), newest.select("event_id")
 
@@ -149,15 +154,23 @@ class EventStore:
         head, run_id = self._commit(), self._new_run_id()
         load_no = head.get("loads", 0) + 1
         rows = batch.select(*EVENT_COLUMNS, F.lit(load_no).alias(LOAD_NO))
-        rows.write.partitionBy("month").parquet(f"{self.path}/run={run_id}")
+        rows.write.partitionBy("month").option("compression", "zstd").parquet(f"{self.path}/run={run_id}")
         self._write_commit(head["version"] + 1, run_id, head["months"], head.get("adopted"), load_no, [*head.get("appended", []), run_id])
 
     def fold(self) -> None:
         """Put appended rows, if there are any, in place of the rows that they replace."""
         head = self._commit()
         if appended := head.get("appended"):
-            rows, _ = self._newest(appended)
-            self._replace(head, rows, rows.select("event_id", "month"), self._new_run_id(), head["loads"])
+            run_id, rows = self._new_run_id(), self._appended(appended)
+            newest = rows.groupBy("event_id").agg(F.max(LOAD_NO).alias("newest"), F.min(LOAD_NO).alias("oldest")).filter("oldest < newest")
+            older = rows.select("event_id", LOAD_NO).join(newest, "event_id").filter(F.col(LOAD_NO) < F.col("newest")).select("event_id", LOAD_NO)
+            rows = self._without(rows, materialize(older, f"{self.path}/_staging/older={run_id}"))
+            self._replace(head, rows, rows.select("event_id", "month"), run_id, head["loads"])
+
+    @staticmethod
+    def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+        """``rows`` without those that have the keys of ``gone``, which is stored and small as a rule; then wide rows aren't shuffled."""
+        return rows.join(F.broadcast(gone) if gone.count() <= REPLACED_ROWS else gone, gone.columns, "left_anti")
 
     def _replace(self, head: dict, batch: DataFrame, ids: DataFrame, run_id: str, loads: int) -> list[str]:
         """Rewrite and commit the months that ``batch`` touches, and return them."""
@@ -166,12 +179,11 @@ class EventStore:
         # Files are sorted by (month, event_id), so this range test lets Parquet statistics
         # skip row groups that cannot hold a batch id; the semi join still decides exactly.
         stored_ids = self._settled(head).select("event_id", "month").filter(F.col("event_id").between(lo, hi))
-        moved_from = stored_ids.join(new_ids, "event_id", "left_semi").select("month")
-        touched = ids.select("month").union(moved_from).distinct()
+        replaced = materialize(stored_ids.join(new_ids, "event_id", "left_semi"), f"{self.path}/_staging/replaced={run_id}")
+        touched = ids.select("month").union(replaced.select("month")).distinct()
         months = sorted(r["month"] for r in touched.collect())
         if months:
-            kept = self._settled(head, months).join(new_ids, "event_id", "left_anti")
-            self._write_rows(kept.unionByName(batch), run_id)
+            self._write_rows(batch, run_id, self._without(self._settled(head, months), replaced.select("event_id")))
         self._commit_months(head, run_id, months, loads)
         return months
 
@@ -192,11 +204,15 @@ class EventStore:
     def _new_run_id(self) -> str:
         return run_time().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
-    def _write_rows(self, rows: DataFrame, run_id: str) -> None:
+    def _write_rows(self, rows: DataFrame, run_id: str, stored: DataFrame | None = None) -> None:
+        """Write ``rows``, and beside them rows that are ``stored`` already."""
         # Range partitioning by (month, event_id) balances files even when one month holds
-        # most rows, and keeps each task's output inside few months.
-        laid_out = rows.repartitionByRange("month", "event_id").sortWithinPartitions("month", "event_id")
-        laid_out.write.partitionBy("month").parquet(f"{self.path}/run={run_id}")
+        # most rows, and keeps each task's output inside few months. Stored rows lie like that.
+        laid_out = rows.repartitionByRange("month", "event_id")
+        if stored is not None:
+            laid_out = stored.unionByName(laid_out)
+        laid_out = laid_out.sortWithinPartitions("month", "event_id")
+        laid_out.write.partitionBy("month").option("compression", "zstd").parquet(f"{self.path}/run={run_id}")
 
     def _months_of_run(self, run_id: str) -> list[str]:
         names = fs.list_names(self.spark, f"{self.path}/run={run_id}", True)
