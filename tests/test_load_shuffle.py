@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from repopulse.plans import ingest
 from repopulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from repopulse.session import materialize
 from repopulse.sources.store import EventStore
 
 
@@ -45,3 +46,8 @@ def test_folding_keeps_the_newest_of_appended_rows(spark, scratch):
     table.fold()
     newest = {n: 0 for n in range(10, 15)} | {n: 1 for n in range(15, 18)} | {n: 3 for n in range(18, 23)}
     assert sorted((int(r.event_id), r.load_no) for r in table.read(load_no=True).collect()) == sorted(newest.items())
+
+
+def test_working_tables_are_packed_tightly(spark, scratch):
+    stored = materialize(spark.range(10), f"{scratch}/numbers")
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
