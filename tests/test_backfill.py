@@ -30,10 +30,13 @@ def test_gaps_are_filled_once_and_stored_rows_stay(spark, scratch):
     store = EventStore(spark, f"{scratch}/events").create()
     ingest.ingest_archive(spark, lines, store, f"{scratch}/load", snapshot=False)
     before = {tuple(r) for r in store.read().collect()}
+    files = set(store.read().inputFiles())
 
     added = ingest.backfill_gaps(spark, lines, pages, watch, store, f"{scratch}/first").collect()
     assert {(r.event_id, r.missing_hour.hour, r.created_at.minute) for r in added} == {("new", 11, 10), ("late", 14, 10)}
     after = store.read().select(*EVENT_COLUMNS).collect()
     assert before < {tuple(r) for r in after} and len(after) == len(before) + 2
+    # The month of the two new events isn't written again.
+    assert files < set(store.read().inputFiles())
     assert ingest.backfill_gaps(spark, lines, pages, watch, store, f"{scratch}/second").count() == 0
     assert {tuple(r) for r in store.read().collect()} == {tuple(r) for r in after}
