@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from repopulse.operators.events import ARCHIVE_ORDER, assess_lines, dedup_content, last_arrivals, rejects
 from repopulse.operators.sessions import session_starts
-from repopulse.plans.ingest import to_table_rows
+from repopulse.plans.ingest import numbered_rows, to_table_rows
 from repopulse.session import configure, materialize, run_time
 from repopulse.sources import fs
 from repopulse.sources.archive import lines_from_scan
@@ -328,7 +328,8 @@ class ArchiveStream:
         seen_rows.repartitionByRange("day", "content_key").write.partitionBy("day").parquet(t.new_path("seen", batch_id))
         if self.store is not None:
             last = last_arrivals(fresh.select("event_id", *ARCHIVE_ORDER, "row"), "event_id", ARCHIVE_ORDER).select("row")
-            self.store.append(to_table_rows(events.withColumnRenamed("line", "raw_event").join(last, "row", "left_semi"), run_time()))
+            won = numbered_rows(events, last, t.new_path("lost", batch_id))
+            self.store.append(to_table_rows(won.withColumnRenamed("line", "raw_event"), run_time()))
         # Latest event time per file hour, over this batch and all earlier ones.
         t.write(fresh.groupBy("file_hour").agg(F.max("created_at").alias("max_created")), "hour_max", batch_id)
         maxima = t.read(spark, "hour_max", "file_hour timestamp_ntz, max_created timestamp_ntz", before=batch_id + 1)
