@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from repopulse.operators.events import content_key
 from repopulse.plans import ingest
 from repopulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from repopulse.session import materialize
@@ -51,3 +52,8 @@ def test_folding_keeps_the_newest_of_appended_rows(spark, scratch):
 def test_working_tables_are_packed_tightly(spark, scratch):
     stored = materialize(spark.range(10), f"{scratch}/numbers")
     assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
+
+
+def test_an_event_is_printed_once_for_its_content_key(spark):
+    keyed = spark.range(1).select(content_key(F.parse_json(F.concat(F.lit('{"id":'), "id", F.lit("}")))))
+    assert keyed._jdf.queryExecution().optimizedPlan().toString().count("to_json") == 1
