@@ -208,7 +208,7 @@ class DailyActive(Consumer):
         )
 
     def step(self, rows, state, horizon_us):
-        new = rows.groupBy(F.to_date("created_at").alias("day"), "actor_login", "repo_name").agg(F.count(F.lit(1)).alias("n"))
+        new = rows.select(F.to_date("created_at").alias("day"), "actor_login", "repo_name", F.lit(1).cast("long").alias("n"))
         merged = new if state is None else new.unionByName(state)
         merged = merged.groupBy("day", "actor_login", "repo_name").agg(F.sum("n").cast("long").alias("n"))
         if horizon_us is None:

@@ -1,10 +1,11 @@
 """Batches of the archive stream. All events are made up for the test."""
 
 import json
+from datetime import date, datetime
 
 from repopulse.session import configure
 from repopulse.sources.archive import write_landed_files
-from repopulse.streaming.archive_stream import ArchiveStream
+from repopulse.streaming.archive_stream import ArchiveStream, DailyActive
 
 
 def test_many_small_hour_files_make_one_batch(spark, scratch):
@@ -17,3 +18,12 @@ def test_many_small_hour_files_make_one_batch(spark, scratch):
     stream.run()
     assert stream.tables.batches(spark, "seen") == [0]
     assert stream.kept().count() == len(lines)
+
+
+def test_active_days_are_added_up_in_one_shuffle(spark):
+    configure(spark)
+    rows = spark.createDataFrame([(datetime(2024, 4, 1, hour), "u", "a/b") for hour in (1, 2)], "created_at timestamp_ntz, actor_login string, repo_name string")
+    state = spark.createDataFrame([(date(2024, 4, 1), "u", "a/b", 3)], DailyActive.state_schema)
+    _, merged = DailyActive().step(rows, state, None)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in merged.collect()] == [(date(2024, 4, 1), "u", "a/b", 5)]
