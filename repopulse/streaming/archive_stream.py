@@ -29,6 +29,7 @@ from datetime import timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from repopulse.functions.expressions import file_hour
 from repopulse.operators.events import ARCHIVE_ORDER, assess_lines, dedup_content, last_arrivals, rejects
 from repopulse.operators.sessions import session_starts
 from repopulse.plans.ingest import numbered_rows, to_table_rows
@@ -41,17 +42,9 @@ HOUR_US = 3600 * 1_000_000
 # A batch takes files up to this size, so that their number grows with the data and not with the files.
 BATCH_BYTES = 512 << 20
 
-KEPT_COLUMNS = [
-    "file_name",
-    "line_no",
-    "file_hour",
-    "event_id",
-    "event_type",
-    "repo_name",
-    "actor_login",
-    "created_at",
-    "prior_max",
-]
+# What the consumers read of an event.
+EVENT_COLUMNS = ["event_id", "event_type", "repo_name", "actor_login", "created_at"]
+KEPT_COLUMNS = ["file_name", "line_no", "file_hour", *EVENT_COLUMNS, "prior_max"]
 
 
 def trigger_limit(files: int | None) -> dict[str, str]:
@@ -312,16 +305,21 @@ class ArchiveStream:
         spark = self.spark
         configure(spark)
         t = self.tables
-        assessed = assess_lines(lines_from_scan(batch)).withColumn("row", F.monotonically_increasing_id())
+        # The hour of a file is cheap to tell when the rows are read again.
+        assessed = assess_lines(lines_from_scan(batch)).drop("file_hour")
+        narrow = ["content_key", *EVENT_COLUMNS]
         if self.store is None:
-            # Only the event table needs the text and payload of accepted lines.
-            assessed = assessed.drop("payload").withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
+            # Only the event table needs the text of accepted lines and their other columns.
+            text = F.when(F.col("status") != "ok", F.col("line")).alias("line")
+            assessed = assessed.select("file_name", "line_no", text, "status", "reason", *narrow)
+        else:
+            assessed = assessed.withColumn("row", F.monotonically_increasing_id())
+            narrow.append("row")
         assessed = materialize(assessed, t.new_path("assessed", batch_id))
         t.write(rejects(assessed), "quarantine", batch_id)
         # Which rows win is decided without their text.
-        events = assessed.filter("status = 'ok'")
-        first = dedup_content(events.select("content_key", *ARCHIVE_ORDER, "row", "event_id", "event_type", "repo_name", "actor_login", "created_at", "month"))
-        first = materialize(first, t.new_path("first", batch_id))
+        events = assessed.filter("status = 'ok'").withColumn("file_hour", file_hour("file_name"))
+        first = materialize(dedup_content(events.select(*ARCHIVE_ORDER, *narrow)), t.new_path("first", batch_id))
         fresh = materialize(first.join(self._seen(first, batch_id), "content_key", "left_anti"), t.new_path("fresh", batch_id))
         seen_rows = fresh.select("content_key", F.to_date("created_at").alias("day"))
         # In order of days, so that a task writes files for few of them.

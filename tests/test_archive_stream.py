@@ -27,3 +27,21 @@ def test_active_days_are_added_up_in_one_shuffle(spark):
     _, merged = DailyActive().step(rows, state, None)
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [tuple(r) for r in merged.collect()] == [(date(2024, 4, 1), "u", "a/b", 5)]
+
+
+def landed_copies(spark, scratch):
+    """A stream without an event table over two hours, one file a batch; the second repeats the first one's event."""
+    configure(spark)
+    event = {"type": "PushEvent", "repo": {"name": "a/b"}, "actor": {"login": "u"}, "created_at": "2024-04-01T00:10:00Z"}
+    lines = [(f"landing/c0/2024-04-01-{hour}.json.gz", n + 1, json.dumps(event | {"id": name})) for hour, names in enumerate(["a", "abb"]) for n, name in enumerate(names)]
+    write_landed_files(spark.createDataFrame(lines, "file_name string, line_no int, line string"), scratch)
+    stream = ArchiveStream(spark, f"{scratch}/landing", f"{scratch}/state", max_files_per_trigger=1)
+    stream.run()
+    assert sorted(r.event_id for r in stream.kept().collect()) == ["a", "b"]
+    return stream
+
+
+def test_columns_of_the_event_table_are_not_worked_out_without_one(spark, scratch):
+    stream = landed_copies(spark, scratch)
+    columns = spark.read.parquet(*stream.tables.folders(spark, "assessed")).columns
+    assert not {"payload", "month", "day_of_week", "org_login"} & set(columns)
