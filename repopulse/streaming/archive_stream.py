@@ -319,8 +319,7 @@ class ArchiveStream:
         t.write(rejects(assessed), "quarantine", batch_id)
         # Which rows win is decided without their text.
         events = assessed.filter("status = 'ok'").withColumn("file_hour", file_hour("file_name"))
-        first = materialize(dedup_content(events.select(*ARCHIVE_ORDER, *narrow)), t.new_path("first", batch_id))
-        fresh = materialize(first.join(self._seen(first, batch_id), "content_key", "left_anti"), t.new_path("fresh", batch_id))
+        fresh = materialize(self._fresh(events.select(*ARCHIVE_ORDER, *narrow), batch_id), t.new_path("fresh", batch_id))
         seen_rows = fresh.select("content_key", F.to_date("created_at").alias("day"))
         # In order of days, so that a task writes files for few of them.
         seen_rows.repartitionByRange("day", "content_key").write.partitionBy("day").parquet(t.new_path("seen", batch_id))
@@ -354,21 +353,29 @@ class ArchiveStream:
             if c.state_schema and new_state is not None:
                 t.write(new_state, f"{c.name}/state", batch_id)
 
-    def _seen(self, first: DataFrame, batch_id: int) -> DataFrame:
-        """Content keys of earlier batches on the event days of this batch.
+    def _fresh(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The first arrival of each event content that no earlier batch has seen."""
+        seen = self._seen(events, batch_id)
+        if seen is None:
+            return dedup_content(events)
+        # A key seen earlier comes before all arrivals of this batch, so one shuffle finds both kinds of copies.
+        arrivals = events.withColumn("_new", F.lit(True)).unionByName(seen.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+        return dedup_content(arrivals, ["_new", *ARCHIVE_ORDER]).filter("_new").drop("_new")
+
+    def _seen(self, events: DataFrame, batch_id: int) -> DataFrame | None:
+        """Content keys of earlier batches on the event days of this batch, None if there are none.
 
         Copies share their created_at, so keys are kept by event day and a batch reads only
         the days it holds: the lookup grows with the active days, not with the stream.
         """
         t = self.tables
-        empty = self.spark.createDataFrame([], "content_key string")
         earlier = t.folders(self.spark, "seen", before=batch_id)
         if not earlier:
-            return empty
-        days = {f"day={r[0].isoformat()}" for r in first.select(F.to_date("created_at")).distinct().collect()}
+            return None
+        days = {f"day={r[0].isoformat()}" for r in events.select(F.to_date("created_at")).distinct().collect()}
         paths = [f"{folder}/{d}" for folder in earlier for d in fs.list_names(self.spark, folder, True) if d in days]
         if not paths:
-            return empty
+            return None
         return self.spark.read.schema("content_key string").parquet(*paths)
 
     # -- results ---------------------------------------------------------------------

@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime
 
 from repopulse.session import configure
+from repopulse.sources import fs
 from repopulse.sources.archive import write_landed_files
 from repopulse.streaming.archive_stream import ArchiveStream, DailyActive
 
@@ -45,3 +46,9 @@ def test_columns_of_the_event_table_are_not_worked_out_without_one(spark, scratc
     stream = landed_copies(spark, scratch)
     columns = spark.read.parquet(*stream.tables.folders(spark, "assessed")).columns
     assert not {"payload", "month", "day_of_week", "org_login"} & set(columns)
+
+
+def test_events_of_a_batch_are_written_once_to_find_copies(spark, scratch):
+    stream = landed_copies(spark, scratch)
+    keyed = [name for name in fs.list_names(spark, stream.root, True) if name not in ("checkpoint", "sources") and "content_key" in spark.read.parquet(*stream.tables.folders(spark, name)).columns]
+    assert keyed == ["assessed", "fresh", "seen"]
